@@ -20,8 +20,9 @@ _ITEMS_PER_TASK = 200_000
 
 def assign_clusters(items: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add each item's k-means ``cluster``, from 0 to ``k - 1``."""
-    count = items.count()
-    if count == 0:
+    count, varied = items.agg(F.count("*"), F.min("features") != F.max("features")).first()
+    if not varied:
+        # MLlib's k-means fails unless it can find two different centres.
         return items.withColumn("cluster", F.lit(0))
     # The starting centres are sampled by position, so the layout is made a function of the data.
     laid_out = items.repartition(max(4, math.ceil(count / _ITEMS_PER_TASK)), "item_id")
@@ -40,7 +41,7 @@ def cluster_means(assigned: DataFrame) -> DataFrame:
 
 def distances_to_means(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each item's ``cluster`` and its Euclidean ``distance`` to that cluster's mean."""
-    distance = F.sqrt(vectors.squared_distance("features", "mean", vector_length(means)))
+    distance = F.sqrt(vectors.squared_distance("features", "mean", vector_length(assigned)))
     return lookup(assigned, means, "cluster").select("item_id", "cluster", distance.alias("distance"))
 
 

@@ -1,13 +1,31 @@
 """Comparing Spark results with plain Python values and with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from cartweave.sources.tables import SCHEMAS, table_path
 
 
+def at_once(function, arguments):
+    """Map in a few threads. Small Spark jobs mostly wait, so this saves much of their time."""
+    with ThreadPoolExecutor(4) as pool:
+        return list(pool.map(function, arguments))
+
+
+def vectors_of(rows):
+    """A DataFrame or Arrow table of ids and vectors as a dict of NumPy arrays."""
+    return {key: np.array(vector, dtype=float) for key, vector in rows_of(rows)}
+
+
+def rms(errors):
+    """The root mean square of some numbers."""
+    return math.sqrt(np.mean(np.square(list(errors))))
+
+
 def run_sql(folder, sql):
     """Run DuckDB SQL over the tables in ``folder`` and return an Arrow table."""
     with duckdb.connect() as connection:
@@ -19,8 +37,8 @@ def run_sql(folder, sql):
 
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    columns = [column.to_pylist() for column in _as_table(result).columns]
+    return sorted(zip(*columns), key=_sort_key)
 
 
 def assert_rows(result, expected, tolerance=1e-9):
@@ -32,12 +50,16 @@ def assert_rows(result, expected, tolerance=1e-9):
 
 
 def assert_matches_sql(result, folder, sql):
-    """Assert that a DataFrame has the columns, types and rows of a SQL statement."""
-    actual, expected = result.toArrow(), run_sql(folder, sql)
+    """Assert that a result has the columns, types and rows of a SQL statement."""
+    actual, expected = _as_table(result), run_sql(folder, sql)
     assert _columns(actual) == _columns(expected)
     assert_rows(actual, rows_of(expected))
 
 
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _columns(table):
     def describe(kind):
         return f"list<{kind.value_type}>" if pa.types.is_list(kind) else str(kind)
@@ -57,5 +79,6 @@ def _close(got, wanted, tolerance):
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
         return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
     if isinstance(got, float) and wanted is not None:
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted
