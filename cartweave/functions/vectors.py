@@ -50,15 +50,6 @@ def vector_mean(vector: str, size: int) -> Column:
     return _array(f"avg({vector}[{i}])" for i in range(size))
 
 
-def gram_sum(vector: str, size: int, weight: str = "1") -> Column:
-    """Aggregate: the upper triangle, row by row, of the weighted sum of outer products."""
-    return _array(
-        f"sum({weight} * double({vector}[{i}]) * {vector}[{j}])"
-        for i in range(size)
-        for j in range(i, size)
-    )
-
-
 def vector_literal(values: Iterable[float]) -> Column:
     """A constant vector."""
     return _array(f"{float(value)!r}D" for value in values)

@@ -1,18 +1,20 @@
-"""An edge table laid out for algorithms that pass values along the edges many times."""
+"""The forms in which the algorithms take the graph's links."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.numbers import ceil_div, hash_bucket
+from cartweave.operators import dictionary
 from cartweave.operators.pairs import both_directions
-from cartweave.workspace import materialize
+from cartweave.operators.sharding import sharded_by
+from cartweave.workspace import checkpoint, materialize
 
-# A node's edges are never split into shards smaller than this.
-MIN_SHARD_EDGES = 50_000
+# The most nodes whose state, a few numbers each, is broadcast in every step of a loop.
+MAX_BROADCAST_NODES = 500_000
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 def without_self_links(links: DataFrame) -> DataFrame:
@@ -20,9 +22,20 @@ def without_self_links(links: DataFrame) -> DataFrame:
     return links.where(F.col("source_asin") != F.col("target_asin"))
 
 
+def numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An id dictionary in key order, and the links as ``(source, target)`` ids.
+
+    Loops shuffle and sort integers much faster than text.
+    """
+    links = materialize(links)
+    ids = dictionary.dense_ids(dictionary.linked_keys(links))
+    encoded = dictionary.encode_links(links, ids).selectExpr("user_id source", "item_id target")
+    return ids, materialize(encoded)
+
+
 def undirected_pairs(links: DataFrame) -> DataFrame:
-    """The distinct ``(low, high)`` pairs of different products linked in either direction."""
-    ends = ("source_asin", "target_asin")
+    """The distinct ``(low, high)`` pairs of different nodes in a two-column table of links."""
+    ends = links.columns
     pairs = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     return pairs.where("low <> high").distinct()
 
@@ -32,50 +45,16 @@ def neighbor_edges(pairs: DataFrame) -> DataFrame:
     return both_directions(pairs, ["low", "high"], ["node", "neighbor"])
 
 
-@dataclass(frozen=True)
-class Edges:
-    """Rows of ``(node, neighbor, ...)``, cached by node so that a loop never shuffles them."""
-
-    rows: DataFrame
-    sharded_nodes: DataFrame | None
-
-    def send(self, state: DataFrame) -> DataFrame:
-        """Join each row of ``state`` to every edge that leaves its ``node``."""
-        if self.sharded_nodes is None:
-            return self.rows.join(state.hint("merge"), "node")
-        every_shard = F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1)
-        copies = state.join(F.broadcast(self.sharded_nodes), "node", "left").select(
-            *state.columns, F.explode(every_shard).alias("shard")
-        )
-        return self.rows.join(copies.hint("merge"), ["node", "shard"]).drop("shard")
-
-
 @contextmanager
-def cached_edges(edges: DataFrame) -> Iterator[Edges]:
-    """Partition and cache ``edges`` for the duration of a loop.
+def message_passing(edges: DataFrame, node_count: int, combine: Combine) -> Iterator[Combine]:
+    """Yield a step that sends one row per ``source`` along ``edges`` and stores the outcome.
 
-    A node with more than one partition's share of the edges is split into shards. There are
-    fewer such nodes than partitions, which is what makes their list safe to broadcast.
+    ``combine`` reduces the messages by ``target``. The edges stay where they are cached: a small
+    state is broadcast to them and nothing is shuffled, and a large one is shuffled to them.
     """
-    edges = materialize(edges)
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_size = max(edges.count() // partitions, MIN_SHARD_EDGES)
-    sharded_nodes = materialize(
-        edges.groupBy("node")
-        .agg(ceil_div(F.count("*"), shard_size).alias("shards"))
-        .where(F.col("shards") > 1)
-    )
-    keys = ["node"]
-    if sharded_nodes.isEmpty():
-        sharded_nodes = None
+    if node_count <= MAX_BROADCAST_NODES:
+        with sharded_by(edges, "target") as table:
+            yield lambda state: checkpoint(combine(table.rows.join(F.broadcast(state), "source")))
     else:
-        keys.append("shard")
-        shard = hash_bucket(F.coalesce("shards", F.lit(1)), "neighbor").alias("shard")
-        edges = edges.join(F.broadcast(sharded_nodes), "node", "left").select(*edges.columns, shard)
-
-    rows = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
-    try:
-        rows.count()
-        yield Edges(rows, sharded_nodes)
-    finally:
-        rows.unpersist()
+        with sharded_by(edges, "source") as table:
+            yield lambda state: materialize(combine(table.join(state)))

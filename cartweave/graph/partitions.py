@@ -3,33 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.graph.edges import cached_edges, neighbor_edges, undirected_pairs
-from cartweave.operators.dictionary import linked_keys
+from cartweave.functions.kernels import local_leaders
+from cartweave.graph.edges import message_passing, neighbor_edges, numbered, undirected_pairs
+from cartweave.operators.dictionary import linked_keys, with_key
 from cartweave.operators.joins import lookup
+from cartweave.operators.sharding import task_count
 from cartweave.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 2
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked product's ``component``, named by its least key, and that component's size.
 
-    In each step every node merges into the neighbour, or itself, that a fresh hash puts first.
-    The graph shrinks by a constant factor whatever its diameter, so even a long chain takes a
-    logarithmic number of ever cheaper steps (Bögeholz, Brand and Todor, 2020).
+    In each step, tasks merge the nodes that their own share of the edges connects, and the next
+    step sees only the merged nodes that overlap. Leaders are drawn by a fresh hash each time, so
+    even a long chain shrinks by a constant factor per step (Bögeholz, Brand and Todor, 2020).
     """
-    links = materialize(links)
-    pairs, merges = materialize(undirected_pairs(links)), []
-    while not pairs.isEmpty():
-        leaders = materialize(_choose_leaders(pairs, step=len(merges)))
+    pairs, merges = materialize(links.toDF("low", "high")), []
+    while (remaining := pairs.count()) or not merges:
+        draws = [F.xxhash64(F.lit(len(merges)), end).alias(f"{end}_draw") for end in pairs.columns]
+        offers = materialize(
+            pairs.repartition(task_count(pairs.sparkSession, remaining), "low", "high")
+            .select("*", *draws)
+            .mapInArrow(local_leaders, "node string, offered string, draw bigint")
+        )
+        leaders = offers.groupBy("node").agg(F.expr("min(struct(draw, offered)).offered AS leader"))
         merges.append(leaders)
-        for end, name in (("low", "source_asin"), ("high", "target_asin")):
-            pairs = lookup(pairs, leaders.toDF(end, name), end)
-        pairs = materialize(undirected_pairs(pairs))
+        overlaps = lookup(offers, leaders, "node").select("offered", "leader")
+        pairs = materialize(undirected_pairs(overlaps))
 
     # Following the merges from the last, smallest step backwards touches each table once.
-    products = linked_keys(links).select(F.col("asin").alias("node"), F.col("asin").alias("leader"))
-    *earlier, roots = [products, *merges]
+    *earlier, roots = merges
     for leaders in reversed(earlier):
         followed = lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
@@ -40,33 +43,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup(roots, components, "root").drop("root")
 
 
-def _choose_leaders(pairs: DataFrame, step: int) -> DataFrame:
-    def ticket(key: str):
-        return F.struct(F.xxhash64(F.lit(step), key).alias("draw"), F.col(key).alias("key"))
-
-    first = F.least(F.min(ticket("neighbor")), ticket("node"))
-    return neighbor_edges(pairs).groupBy("node").agg(first.getField("key").alias("leader"))
-
-
 def label_communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's ``community`` by synchronous label propagation, and that community's size.
 
     In each iteration a product takes the most frequent label among itself and its neighbours,
     the least one on a tie (Raghavan, Albert and Kumara, 2007).
     """
-    neighbors = neighbor_edges(materialize(undirected_pairs(links)))
-    labels = neighbors.select("node", F.col("node").alias("label")).distinct()
-    with cached_edges(neighbors.union(labels)) as edges:
-        for remaining in reversed(range(iterations)):
-            labels = (
-                edges.send(labels)
-                .groupBy("neighbor", "label")
-                .agg(F.count("*").alias("votes"))
-                .groupBy(F.col("neighbor").alias("node"))
-                .agg(F.expr("min(struct(-votes, label)).label").alias("label"))
-            )
-            if remaining % _STEPS_PER_CHECKPOINT == 0:
-                labels = materialize(labels)
-    members = labels.toDF("asin", "community")
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return lookup(members, sizes, "community")
+    ids, links = numbered(links)
+    neighbors = neighbor_edges(undirected_pairs(links)).toDF("source", "target")
+    labels = neighbors.selectExpr("source", "source AS label").distinct()
+    with message_passing(neighbors.union(labels), ids.count(), _most_voted) as vote:
+        for _ in range(iterations):
+            labels = vote(labels)
+    sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
+    communities = with_key(sizes, ids, "label", "community")
+    members = with_key(labels, ids, "source", "asin")
+    return lookup(members, communities, "label").select("asin", "community", "community_size")
+
+
+def _most_voted(votes: DataFrame) -> DataFrame:
+    tally = votes.groupBy(F.col("target").alias("source"), "label").count()
+    return tally.groupBy("source").agg(F.expr("min(struct(-count, label)).label AS label"))

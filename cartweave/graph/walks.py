@@ -1,18 +1,18 @@
 """Where a shopper who follows links at random ends up. Links must be distinct."""
 
-from functools import reduce
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions import vectors
-from cartweave.graph.edges import Edges, cached_edges, without_self_links
-from cartweave.operators.dictionary import linked_keys
+from cartweave.functions.kernels import gram_matrix
+from cartweave.graph.edges import Combine, message_passing, numbered, without_self_links
+from cartweave.operators.dictionary import with_key
 from cartweave.operators.joins import lookup
+from cartweave.operators.sharding import sharded_by
 from cartweave.workspace import materialize
 
-_STEPS_PER_CYCLE = 12
+_STEPS_PER_CYCLE = 14
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -25,62 +25,57 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    links = materialize(links)
-    state = materialize(
-        linked_keys(links).selectExpr("asin AS node", "0D AS score", "1D AS residual")
-    )
-    steps = _step_chances(links, damping).toDF("node", "neighbor", "chance")
-    with cached_edges(steps) as edges:
+    ids, links = numbered(links)
+    state = ids.selectExpr("product_id AS source", "0D AS score", "1D AS residual")
+    with message_passing(_step_chances(links, damping), ids.count(), _inflow) as pass_on:
         while not state.where(F.abs("residual") > tolerance).isEmpty():
-            state = _pagerank_cycle(edges, state)
-    mean = state.agg(F.avg("score")).scalar()
-    return state.select(F.col("node").alias("asin"), (F.col("score") / mean).alias("score"))
+            state = _improve_scores(_flow_history(pass_on, state))
+    normalised = F.col("score") / state.agg(F.avg("score")).scalar()
+    return with_key(state, ids, "source", "asin").select("asin", normalised.alias("score"))
+
 
+def _inflow(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("target").agg(F.expr("sum(flow * chance)")).toDF("source", "flow")
 
-def _pagerank_cycle(edges: Edges, state: DataFrame) -> DataFrame:
-    """One cycle of restarted GMRES (Saad and Schultz, 1986).
 
-    The residual is passed along the links several times. Power iteration would add each of
-    these flows to the score once; weighting them to minimise the next residual needs well under
-    half as many passes.
+def _flow_history(pass_on: Combine, state: DataFrame) -> DataFrame:
+    """Pass the residual along the links several times, listing each node's ``flows`` in turn.
+
+    Adding a flow to the score lowers the residual by that flow less the next: its ``reliefs``.
     """
-    size = _STEPS_PER_CYCLE
-    flows = [state.select("node", F.col("residual").alias("flow"))]
-    for _ in range(size):
-        inflow = edges.send(flows[-1]).groupBy("neighbor").agg(F.expr("sum(flow * chance)"))
-        flows.append(materialize(inflow.toDF("node", "flow")))
-
-    numbered = [flow.selectExpr("*", f"{i} AS step", "0D AS score") for i, flow in enumerate(flows)]
-    numbered[0] = state.selectExpr("node", "residual AS flow", "0 AS step", "score")
-    flow_at = [f"sum(if(step = {i}, flow, 0))" for i in range(size + 1)]
-    reliefs = (f"{before} - {after}" for before, after in zip(flow_at, flow_at[1:]))
-    history = materialize(
-        reduce(DataFrame.union, numbered)
-        .groupBy("node")
-        .agg(
+    flow = state.selectExpr("source", "residual AS flow")
+    passes = state.selectExpr("source", "residual AS flow", "0 AS step", "score")
+    for step in range(1, _STEPS_PER_CYCLE + 1):
+        flow = pass_on(flow)
+        passes = passes.union(flow.selectExpr("source", "flow", str(step), "0D"))
+    flows = [f"sum(if(step = {step}, flow, 0))" for step in range(_STEPS_PER_CYCLE + 1)]
+    reliefs = (f"{before} - {after}" for before, after in zip(flows, [*flows[1:], 0]))
+    return materialize(
+        passes.groupBy("source").agg(
             F.sum("score").alias("score"),
-            F.expr(f"array({', '.join(flow_at)})").alias("flows"),
+            F.expr(f"array({', '.join(flows)})").alias("flows"),
             F.expr(f"array({', '.join(reliefs)})").alias("reliefs"),
         )
     )
-    return history.withColumn("weights", vectors.vector_literal(_flow_weights(history))).select(
-        "node",
-        (F.col("score") + vectors.dot("flows", "weights", size)).alias("score"),
-        (F.col("flows")[0] - vectors.dot("reliefs", "weights", size)).alias("residual"),
-    )
 
 
-def _flow_weights(history: DataFrame) -> np.ndarray:
-    """Least-squares weights, as a correction to the all-ones weights of power iteration."""
+def _improve_scores(history: DataFrame) -> DataFrame:
+    """Add the flows to the scores, weighted as in restarted GMRES (Saad and Schultz, 1986).
+
+    Power iteration weights every flow 1. Correcting those weights to minimise the next residual
+    reaches the tolerance in about a third as many passes.
+    """
     size = _STEPS_PER_CYCLE
-    columns = history.select(F.array_append("reliefs", F.col("flows")[size]).alias("columns"))
-    gram = np.zeros((size + 1, size + 1))
-    gram[np.triu_indices(size + 1)] = columns.agg(vectors.gram_sum("columns", size + 1)).first()[0]
-    gram += np.triu(gram, 1).T
+    gram = gram_matrix(history, "reliefs", size + 1)
     scale = np.sqrt(np.diag(gram)[:size])
     scale[scale == 0] = 1
     normal = gram[:size, :size] / np.outer(scale, scale)
-    return 1 + np.linalg.lstsq(normal, gram[:size, size] / scale, rcond=1e-13)[0] / scale
+    weights = 1 + np.linalg.lstsq(normal, gram[:size, size] / scale, rcond=1e-14)[0] / scale
+    return history.withColumn("weights", vectors.vector_literal(weights)).select(
+        "source",
+        (F.col("score") + vectors.dot("flows", "weights", size)).alias("score"),
+        (F.col("flows")[0] - vectors.dot("reliefs", "weights", size)).alias("residual"),
+    )
 
 
 def walk_endings(
@@ -93,25 +88,20 @@ def walk_endings(
     from every ending at once, and only while they are large enough to matter, which bounds the
     work per link (Andersen et al., 2007).
     """
-    links = materialize(without_self_links(links))
+    ids, links = numbered(without_self_links(links))
     move_chance = 1 - stop_chance
     max_pending = max_error * stop_chance / move_chance
-    ending = F.when(F.col("is_user"), stop_chance).otherwise(1.0)
-    state = materialize(
-        linked_keys(links).select(
-            F.col("asin").alias("node"),
-            F.col("asin").alias("ending"),
-            ending.alias("score"),
-            ending.alias("pending"),
-        )
-    )
+    ends_here = F.when(F.col("is_user"), stop_chance).otherwise(1.0)
+    state = ids.select("product_id", "product_id", ends_here, ends_here)
+    state = state.toDF("node", "ending", "score", "pending")
+
     # Pushing somewhat more than strictly needed spares a long tail of nearly idle iterations.
     is_pushed = F.col("pending") > max_pending / 2
-    steps_back = _step_chances(links, move_chance).toDF("neighbor", "node", "chance")
-    with cached_edges(steps_back) as edges:
+    arrived = F.col("pending") * F.col("chance")
+    steps_back = _step_chances(links, move_chance).withColumnRenamed("target", "node")
+    with sharded_by(steps_back, "node") as steps:
         while not state.where(F.col("pending") > max_pending).isEmpty():
-            arrived = F.col("pending") * F.col("chance")
-            pushed = edges.send(state.where(is_pushed)).select("neighbor", "ending", arrived, arrived)
+            pushed = steps.join(state.where(is_pushed)).select("source", "ending", arrived, arrived)
             kept = state.withColumn("pending", F.when(is_pushed, 0).otherwise(F.col("pending")))
             state = materialize(
                 kept.union(pushed)
@@ -119,12 +109,11 @@ def walk_endings(
                 .agg(F.sum("score").alias("score"), F.sum("pending").alias("pending"))
             )
     likely = state.where((F.col("node") != F.col("ending")) & (F.col("score") >= min_score))
-    return likely.select(F.col("node").alias("asin"), F.col("ending").alias("rec_asin"), "score")
+    keyed = with_key(with_key(likely, ids, "node", "asin"), ids, "ending", "rec_asin")
+    return keyed.select("asin", "rec_asin", "score")
 
 
 def _step_chances(links: DataFrame, move_chance: float) -> DataFrame:
-    """Each link with the chance that a walk at its source takes it next."""
-    degrees = links.groupBy("source_asin").count()
-    return lookup(links, degrees, "source_asin").select(
-        "source_asin", "target_asin", move_chance / F.col("count")
-    )
+    """Each link with the ``chance`` that a walk at its source takes it next."""
+    chances = links.groupBy("source").agg((move_chance / F.count("*")).alias("chance"))
+    return lookup(links, chances, "source")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions import vectors
+from cartweave.functions.kernels import gram_matrix
 from cartweave.functions.numbers import DEFAULT_SEED
 from cartweave.models.factors import vector_length
-from cartweave.models.kernels import unpack_symmetric
 from cartweave.operators.joins import lookup
 from cartweave.workspace import materialize
 
@@ -60,8 +60,7 @@ def principal_coordinates(items: DataFrame) -> DataFrame:
     centred = items.withColumn("mean", vectors.vector_literal(mean)).select(
         "item_id", vectors.subtract("features", "mean", size).alias("centred")
     )
-    scatter = unpack_symmetric(centred.agg(vectors.gram_sum("centred", size)).first()[0], size)
-    directions = np.linalg.eigh(scatter).eigenvectors.T[::-1]
+    directions = np.linalg.eigh(gram_matrix(centred, "centred", size)).eigenvectors.T[::-1]
     for name, direction in zip("xy", directions):
         largest = np.isclose(np.abs(direction), np.abs(direction).max(), rtol=1e-12, atol=0).argmax()
         axis = vectors.vector_literal(direction * np.sign(direction[largest]))

@@ -5,58 +5,37 @@ normal equations are plain sums over its ratings, so the ratings of a hot key ar
 tasks, and ids can be of any type and number.
 """
 
-from functools import partial
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions import vectors
+from cartweave.functions import kernels
+from cartweave.functions.kernels import Batches, from_matrix, sum_runs, to_matrix, unpack_symmetric
 from cartweave.functions.numbers import seeded_uniform
 from cartweave.models.factors import FactorModel
-from cartweave.models.kernels import solve_ridge, unpack_symmetric
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
 from cartweave.operators.joins import lookup
+from cartweave.operators.sharding import ShardedTable, sharded_by
 from cartweave.workspace import materialize
 
-_OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
-
 
-def solve_side(
-    ratings: DataFrame, side: str, fixed: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
+def fold_in(
+    ratings: DataFrame, items: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The best ``(side, rating_count, features)`` given the other side's ``fixed`` vectors.
-
-    ``side`` is ``user_id`` or ``item_id``. Ratings without a fixed vector are ignored.
-    """
-    size, weight, target = settings.rank, "1", "rating"
-    base = np.zeros((size, size))
-    if settings.implicit:
-        weight = f"{float(settings.alpha)!r}D * rating"
-        target = f"(1 + {weight})"
-        base = unpack_symmetric(fixed.agg(vectors.gram_sum("features", size)).first()[0], size)
-
-    sums = (
-        lookup(ratings, fixed, _OTHER_SIDE[side])
-        .groupBy(side)
-        .agg(
-            F.count("*").alias("rating_count"),
-            vectors.gram_sum("features", size, weight).alias("gram"),
-            vectors.vector_sum("features", size, target).alias("target"),
-        )
-    )
-    solve = F.arrow_udf(partial(solve_ridge, base=base), "array<double>", F.ArrowUDFType.SCALAR)
-    ridge = F.col("rating_count") * settings.penalty
-    return sums.select(side, "rating_count", solve("gram", "target", ridge).alias("features"))
+    """Each user's best ``(user_id, rating_count, features)`` for the given item vectors."""
+    with sharded_by(ratings, "user_id") as by_user:
+        return materialize(_solve(by_user, items, settings))
 
 
 def alternate(
     ratings: DataFrame, users: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
 ) -> FactorModel:
     """Train from the given user vectors, solving items and then users in each iteration."""
-    for _ in range(settings.iterations):
-        items = materialize(solve_side(ratings, "item_id", users, settings).drop("rating_count"))
-        users = materialize(solve_side(ratings, "user_id", items, settings).drop("rating_count"))
+    with sharded_by(ratings, "user_id") as by_user, sharded_by(ratings, "item_id") as by_item:
+        for _ in range(settings.iterations):
+            items = materialize(_solve(by_item, users, settings).drop("rating_count"))
+            users = materialize(_solve(by_user, items, settings).drop("rating_count"))
     return FactorModel(users, items)
 
 
@@ -68,24 +47,21 @@ def refresh(
     sweeps: int = 2,
 ) -> FactorModel:
     """Re-solve the users and items of the ``arrived`` rows against all their ``ratings``."""
-    touched = {side: arrived.select(side).distinct() for side in _OTHER_SIDE}
-    history = {
-        side: materialize(lookup(ratings, ids, side, "left_semi")) for side, ids in touched.items()
-    }
-    untouched = {
-        side: table.join(touched[side], side, "left_anti")
-        for side, table in (("user_id", model.users), ("item_id", model.items))
-    }
-
-    def updated(side: str, fixed: DataFrame) -> DataFrame:
-        solved = solve_side(history[side], side, fixed, settings).drop("rating_count")
-        return materialize(untouched[side].union(solved))
+    touched = {side: arrived.select(side).distinct() for side in ("user_id", "item_id")}
+
+    def history(side: str):
+        return sharded_by(lookup(ratings, touched[side], side, "left_semi"), side)
+
+    def updated(stored: DataFrame, rated: ShardedTable, fixed: DataFrame) -> DataFrame:
+        untouched = stored.join(touched[rated.key], rated.key, "left_anti")
+        return materialize(untouched.union(_solve(rated, fixed, settings).drop("rating_count")))
 
     new_items = touched["item_id"].join(model.items, "item_id", "left_anti")
     items = model.items.union(starting_vectors(new_items, settings))
-    for _ in range(sweeps):
-        users = updated("user_id", items)
-        items = updated("item_id", users)
+    with history("user_id") as by_user, history("item_id") as by_item:
+        for _ in range(sweeps):
+            users = updated(model.users, by_user, items)
+            items = updated(model.items, by_item, users)
     return FactorModel(users, items)
 
 
@@ -93,3 +69,43 @@ def starting_vectors(ids: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -
     """Add small positive ``features``, fixed by the seed and the id, to a table of ids."""
     draws = (seeded_uniform(settings.seed, *ids.columns, F.lit(i)) for i in range(settings.rank))
     return ids.withColumn("features", F.array(*draws))
+
+
+def _solve(rated: ShardedTable, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    """The best vector for each key of ``rated``, given the other side's ``fixed`` vectors."""
+    # The closures below go to the executors, so they hold plain values rather than the settings.
+    size, penalty = settings.rank, settings.penalty
+    implicit, alpha = settings.implicit, settings.alpha
+    unrated = kernels.gram_matrix(fixed, "features", size) if implicit else 0
+
+    def terms(batch: pa.RecordBatch) -> pa.RecordBatch:
+        other, rating = to_matrix(batch["features"]), np.asarray(batch["rating"])[:, None]
+        weight, target = (alpha * rating, 1 + alpha * rating) if implicit else (1, rating)
+        gram = [weight * other[:, [i]] * other[:, i:] for i in range(size)]
+        sums = np.hstack([np.ones_like(rating), target * other, *gram])
+        return pa.record_batch({"key": batch["key"], "sums": from_matrix(sums)})
+
+    def solution(batch: pa.RecordBatch) -> pa.RecordBatch:
+        count, target, gram = np.split(to_matrix(batch["sums"]), [1, 1 + size], axis=1)
+        system = unpack_symmetric(gram, size) + unrated + penalty * count[..., None] * np.eye(size)
+        features = from_matrix(np.linalg.solve(system, target[..., None])[..., 0])
+        counts = count[:, 0].astype(np.int64)
+        return pa.record_batch({"key": batch["key"], "rating_count": counts, "features": features})
+
+    def add_up(batches: Batches) -> Batches:
+        return sum_runs(map(terms, batches))
+
+    joined = rated.arrange(lookup(rated.rows, fixed, fixed.columns[0]))
+    joined = joined.selectExpr(f"{rated.key} AS key", "double(rating) AS rating", "features")
+    key = f"key {joined.schema['key'].dataType.simpleString()}"
+    schema = f"{key}, rating_count bigint, features array<double>"
+    if rated.hot_keys is None:
+        solved = joined.mapInArrow(lambda batches: map(solution, add_up(batches)), schema)
+    else:
+        solved = (
+            joined.mapInArrow(add_up, f"{key}, sums array<double>")
+            .repartition(rated.partitions, "key")
+            .sortWithinPartitions("key")
+            .mapInArrow(lambda batches: map(solution, sum_runs(batches)), schema)
+        )
+    return solved.withColumnRenamed("key", rated.key)

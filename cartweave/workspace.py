@@ -56,6 +56,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of a loop's state. Quicker than :func:`materialize`, but without sizes."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in a new folder, and remove that folder afterwards.
