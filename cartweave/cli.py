@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartweave import jobs, plans
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
 from cartweave.session import build_session
-from cartweave.sources import text_files
+from cartweave.sources import filesystem, text_files
 from cartweave.sources.tables import write_table
 from cartweave.workspace import scratch_scope
 
@@ -131,6 +131,8 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run one query and store its rows as the table 'result'"""
+    if filesystem.same_path(spark, args.input, args.output):
+        raise ValueError("the output folder must not be the folder of input tables")
     query = find_queries()[args.name]
     stores_tables = "output_dir" in inspect.signature(query).parameters
     options = {"output_dir": args.output} if stores_tables else {}

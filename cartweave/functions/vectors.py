@@ -10,11 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def component(vector: str, index: int) -> Column:
-    """One component of a vector."""
-    return F.expr(f"double({vector}[{index}])")
-
-
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two vectors, summed from the first component to the last."""
     return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
@@ -45,9 +40,9 @@ def vector_sum(vector: str, size: int, weight: str = "1") -> Column:
     return _array(f"sum({weight} * double({vector}[{i}]))" for i in range(size))
 
 
-def vector_mean(vector: str, size: int) -> Column:
-    """Aggregate: the mean vector."""
-    return _array(f"avg({vector}[{i}])" for i in range(size))
+def componentwise(aggregate: str, vector: str, size: int) -> Column:
+    """Aggregate: a SQL function such as ``avg`` or ``max``, applied to each component."""
+    return _array(f"{aggregate}({vector}[{i}])" for i in range(size))
 
 
 def vector_literal(values: Iterable[float]) -> Column:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from cartweave.functions import vectors
 from cartweave.functions.text import missing_to_null
 from cartweave.operators.joins import lookup
+from cartweave.operators.ratings import TRAIN, in_split, with_split
 from cartweave.workspace import materialize
 
 TEXT = ("title", "product_group")
+COLD = "cold"
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,8 @@ class ContentModel:
         Each pass moves a term's offset by the mean error of its products. ``shrinkage`` counts
         as that many further products without error, which keeps rare words from overfitting.
         """
-        count, mean = products.agg(F.count("*"), vectors.vector_mean("features", size)).first()
+        mean_vector = vectors.componentwise("avg", "features", size)
+        count, mean = products.agg(F.count("*"), mean_vector).first()
         no_offsets = products.sparkSession.createDataFrame([], "term string, offset array<double>")
         model = cls(mean if count else [0.0] * size, no_offsets.limit(0))
         for _ in range(passes):
@@ -68,6 +71,19 @@ class ContentModel:
         return shifted.select(*products.columns, predicted)
 
 
+def catalog_vectors(catalog: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    """Predict ``(asin, split, features)`` for a whole catalog from ``known (asin, features)``.
+
+    A fifth of the known products are left out of training as ``test``, so that the predictions
+    can be judged. Products without a known vector are ``cold``.
+    """
+    products = with_split(catalog.join(known, "asin", "left"), ["asin"])
+    products = materialize(products.withColumn("split", F.nvl2("features", "split", F.lit(COLD))))
+    predicted = ContentModel.fit(in_split(products, TRAIN), size).predict(products)
+    features = F.col("predicted").cast("array<float>").alias("features")
+    return materialize(predicted.select("asin", "split", features))
+
+
 def _with_terms(texts: DataFrame) -> DataFrame:
     title = F.coalesce(F.lower(missing_to_null("title")), F.lit(""))
     words = F.array_distinct(F.regexp_extract_all(title, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))

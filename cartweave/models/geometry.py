@@ -35,14 +35,15 @@ def assign_clusters(items: DataFrame, k: int = 10, seed: int = DEFAULT_SEED) ->
 
 def cluster_means(assigned: DataFrame) -> DataFrame:
     """Each cluster's ``size`` and ``mean`` vector."""
-    mean = vectors.vector_mean("features", vector_length(assigned))
+    mean = vectors.componentwise("avg", "features", vector_length(assigned))
     return assigned.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("mean"))
 
 
 def distances_to_means(assigned: DataFrame, means: DataFrame) -> DataFrame:
     """Each item's ``cluster`` and its Euclidean ``distance`` to that cluster's mean."""
     distance = F.sqrt(vectors.squared_distance("features", "mean", vector_length(assigned)))
-    return lookup(assigned, means, "cluster").select("item_id", "cluster", distance.alias("distance"))
+    with_means = lookup(assigned, means, "cluster")
+    return with_means.select("item_id", "cluster", distance.alias("distance"))
 
 
 def principal_coordinates(items: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def principal_coordinates(items: DataFrame) -> DataFrame:
     runs.
     """
     size = vector_length(items)
-    count, mean = items.agg(F.count("*"), vectors.vector_mean("features", size)).first()
+    count, mean = items.agg(F.count("*"), vectors.componentwise("avg", "features", size)).first()
     if count == 0:
         return items.selectExpr("item_id", "0D AS x", "0D AS y")
     if size < 2:
@@ -62,7 +63,7 @@ def principal_coordinates(items: DataFrame) -> DataFrame:
     )
     directions = np.linalg.eigh(gram_matrix(centred, "centred", size)).eigenvectors.T[::-1]
     for name, direction in zip("xy", directions):
-        largest = np.isclose(np.abs(direction), np.abs(direction).max(), rtol=1e-12, atol=0).argmax()
+        largest = np.argmax(np.abs(direction) > np.abs(direction).max() - 1e-12)
         axis = vectors.vector_literal(direction * np.sign(direction[largest]))
         centred = centred.withColumn("axis", axis)
         centred = centred.withColumn(name, vectors.dot("centred", "axis", size))

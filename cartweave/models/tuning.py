@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
@@ -38,7 +37,7 @@ def cross_validate(
 ) -> list[Trial]:
     """Try every rank with every penalty on the same folds. A pair's rows share one fold."""
     dealt = materialize(ratings.withColumn("fold", hash_bucket(folds, F.lit(base.seed), *CELL)))
-    grid = [replace(base, rank=rank, penalty=penalty) for rank, penalty in product(ranks, penalties)]
+    grid = [replace(base, rank=rank, penalty=penalty) for rank in ranks for penalty in penalties]
 
     def fold_error(settings: AlsSettings, fold: int) -> Row:
         model = als.fit(dealt.where(F.col("fold") != fold), settings)

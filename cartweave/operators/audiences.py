@@ -64,10 +64,11 @@ def _colliding_products(audience: DataFrame, min_customers: int, bands: int) ->
 
     Those are two different customers, so one customer who buys everything cannot fill a bucket.
     """
-    hashes = [f"xxhash64({band}, customer_code)" for band in range(bands)]
+    hashes = [f"xxhash64(customer, {band})" for band in range(bands)]
     bucket_ids = ", ".join(f"xxhash64(min({value}), max({value}))" for value in hashes)
     signatures = materialize(
-        audience.groupBy("asin")
+        audience.select("asin", F.xxhash64("customer_code").alias("customer"))
+        .groupBy("asin")
         .agg(F.count("*").alias("size"), F.expr(f"array({bucket_ids})").alias("buckets"))
         .where(F.col("size") >= min_customers)
     )

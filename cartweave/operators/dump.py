@@ -64,7 +64,8 @@ def rest_after(text: Column, label: str) -> Column:
 
 def similar_in(text: Column) -> Column:
     """The tokens after the count of a similar line; null for a line that lists none."""
-    return F.when(text.rlike(_SIMILAR_PREFIX), tokens(F.regexp_replace(text, _SIMILAR_PREFIX, "")))
+    lists_keys = text.startswith(SIMILAR_LABEL) & text.rlike(_SIMILAR_PREFIX)
+    return F.when(lists_keys, tokens(F.regexp_replace(text, _SIMILAR_PREFIX, "")))
 
 
 def assemble_blocks(block_lines: DataFrame, *extra: Column) -> DataFrame:

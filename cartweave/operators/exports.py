@@ -94,10 +94,12 @@ def full_shelves(catalog: DataFrame, served: DataFrame, sales: DataFrame, k: int
         .groupBy("product_group")
         .agg(ranked_list("asin").alias("best_sellers"))
     )
-    products = lookup(catalog.join(from_model, "asin", "left"), best_sellers, "product_group", "left")
+    products = catalog.join(from_model, "asin", "left")
+    products = lookup(products, best_sellers, "product_group", "left")
 
     first = F.coalesce("from_model", F.array())
-    fallback = F.array_except(F.coalesce("best_sellers", F.array()), F.concat(first, F.array("asin")))
+    skipped = F.array_append(first, F.col("asin"))
+    fallback = F.array_except(F.coalesce("best_sellers", F.array()), skipped)
     shelf = F.slice(F.concat(first, fallback), 1, k)
     return products.select("*", F.posexplode(shelf).alias("index", "rec_asin")).select(
         "asin",

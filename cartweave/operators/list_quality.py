@@ -141,14 +141,14 @@ def backtest(purchases: DataFrame, holdout: timedelta = HOLDOUT, k: int = 10) ->
     history = members.where("NOT held_out").select("order_id", "asin")
     cases = members.where("held_out AND basket_size > 1").select("order_id", "asin")
 
-    partners = baskets.top_partners(history, k).select("asin", "rec_asin")
+    partners = baskets.Partners(history).most_shared(k).select("asin", "rec_asin")
     most_sold = history.groupBy("asin").count().orderBy(F.desc("count"), "asin").limit(k + 1)
     best_sellers = F.lit([row.asin for row in most_sold.collect()]).cast("array<string>")
     other_best_sellers = F.slice(F.array_except(best_sellers, F.array("asin")), 1, k)
 
-    copurchase = lookup(cases, partners, "asin", "left")
-    bestseller = cases.withColumn("rec_asin", F.explode_outer(other_best_sellers))
-    return _hit_rate("copurchase", copurchase, cases).union(_hit_rate("bestseller", bestseller, cases))
+    copurchase = _hit_rate("copurchase", lookup(cases, partners, "asin", "left"), cases)
+    best_sellers_shown = cases.withColumn("rec_asin", F.explode_outer(other_best_sellers))
+    return copurchase.union(_hit_rate("bestseller", best_sellers_shown, cases))
 
 
 def _hit_rate(method: str, shown: DataFrame, cases: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building, splitting, describing and cleaning rating matrices ``(user_id, item_id, rating)``."""
+"""Building, splitting and describing rating matrices ``(user_id, item_id, rating)``."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.numbers import DEFAULT_SEED, is_finite, seeded_uniform
 from cartweave.operators.joins import lookup
-from cartweave.workspace import materialize
 
 CELL = ("user_id", "item_id")
 TRAIN = "train"
@@ -58,7 +57,7 @@ def profile(ratings: DataFrame) -> DataFrame:
         F.count_if(~is_finite("rating")).alias("unusable"),
     )
     histogram = (
-        cells.select(_both_sides(), "rated", "unusable")
+        cells.select(both_sides(), "rated", "unusable")
         .groupBy("side", "id")
         .agg(F.count_if("rated").alias("degree"), F.sum("unusable").alias("unusable"))
         .groupBy("side", "degree")
@@ -90,22 +89,6 @@ def profile(ratings: DataFrame) -> DataFrame:
     )
 
 
-def dense_core(ratings: DataFrame, min_partners: int = 5) -> DataFrame:
-    """The largest set of cells in which every user and item has ``min_partners`` cells.
-
-    Thin users and items are peeled off until none is left. A cell's rating is its mean.
-    """
-    cells = materialize(usable(ratings).groupBy(*CELL).agg(F.avg("rating").alias("rating")))
-    while True:
-        degrees = cells.select(_both_sides()).groupBy("side", "id").count()
-        thin = materialize(degrees.where(F.col("count") < min_partners))
-        if thin.isEmpty():
-            return cells
-        for side in ("user", "item"):
-            ids = thin.where(F.col("side") == side).select(F.col("id").alias(f"{side}_id"))
-            cells = lookup(cells, ids, f"{side}_id", "left_anti")
-        cells = materialize(cells)
-
-
-def _both_sides() -> Column:
+def both_sides() -> Column:
+    """Generator: a cell's user and its item, each as a row of ``(side, id)``."""
     return F.expr("stack(2, 'user', user_id, 'item', item_id)").alias("side", "id")

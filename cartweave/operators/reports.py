@@ -102,7 +102,7 @@ def score_cells(rows: DataFrame) -> DataFrame:
 
 
 def score_vectors(rows: DataFrame) -> DataFrame:
-    """The sparse score matrix with one row per user: ascending ``item_ids`` and their ``scores``."""
+    """The sparse score matrix with one row per user: ascending ``item_ids`` and ``scores``."""
     cells = F.sort_array(F.collect_list(F.struct("item_id", "score"))).alias("cells")
     vectors = score_cells(rows).groupBy("user_id").agg(cells)
     return vectors.selectExpr("user_id", "cells.item_id AS item_ids", "cells.score AS scores")

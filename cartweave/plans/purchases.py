@@ -52,7 +52,7 @@ FROM rules JOIN sold ON asin = consequent WHERE support >= 5 AND confidence >= 0
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs in at least one basket in 5,000, found without counting the rare products' pairs."""
+    """The pairs in at least one basket in 5,000, found without pairing the rare products."""
     return baskets.frequent_pairs(baskets.basket_lines(read_table(spark, data_dir, "purchases")))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartweave.graph.core import dense_core
 from cartweave.operators import baskets, feed, ratings
 from cartweave.plans.inputs import BASKET_CTES, FEED_CTES
 from cartweave.sources.tables import read_table, write_table
@@ -90,7 +91,7 @@ FROM degrees GROUP BY side
 
 def dense_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of the matrix in which every user and item has at least five partners."""
-    return ratings.dense_core(read_table(spark, data_dir, "ratings"))
+    return dense_core(read_table(spark, data_dir, "ratings"))
 
 
 DENSE_CORE_SQL = """
@@ -99,8 +100,8 @@ WITH RECURSIVE peeled(user_id, item_id, rating, settled) AS (
   UNION ALL
   SELECT user_id, item_id, rating, bool_and(dense) OVER ()
   FROM (
-    SELECT *,
-      least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY item_id)) >= 5 AS dense
+    SELECT *, count(*) OVER (PARTITION BY user_id) >= 5
+      AND count(*) OVER (PARTITION BY item_id) >= 5 AS dense
     FROM peeled WHERE NOT settled)
   QUALIFY dense)
 SELECT user_id, item_id, rating FROM peeled WHERE settled

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same location."""
+    return hadoop_path(spark, first)[1].equals(hadoop_path(spark, second)[1])
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless something is at ``path``."""
     if not exists(spark, path):

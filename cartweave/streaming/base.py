@@ -5,7 +5,10 @@ before that id. A batch that Spark repeats after a failure therefore changes not
 sets a watermark, because late rows must count however late they are.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartweave.sources.versioned_table import Merge, VersionedTable, upsert_by
 from cartweave.workspace import materialize, scratch_scope
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and resumes from what is there."""
@@ -33,16 +38,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last committed batch."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start the job with a ``DataStreamWriter.trigger``, such as ``processingTime``."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start the job with a ``DataStreamWriter.trigger``, such as ``processingTime``.
+
+        ``partitions`` is the number of state partitions, by default the session's number of
+        shuffle partitions. Spark fixes it at a job's first start.
+        """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        with _shuffle_partitions(stream.sparkSession, partitions):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
 
     def _table(self, name: str, schema: str, merge: Merge | None = None) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, merge)
@@ -74,3 +84,16 @@ class UpsertJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Override the setting just long enough for a starting query to take its copy."""
+    setting = "spark.sql.shuffle.partitions"
+    with _starting:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

@@ -28,7 +28,9 @@ class DumpIngestJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.links = self._table("links", "file_name string, source_asin string, target_asin string")
+        self.links = self._table(
+            "links", "file_name string, source_asin string, target_asin string"
+        )
         self.catalog = self._table(
             "catalog",
             "asin string, title string, product_group string, file_name string, block bigint, "

@@ -50,8 +50,9 @@ class PairCountsJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The range lets Parquet skip the files of older orders.
-        in_range = F.col("order_id").between(*batch.agg(F.min("order_id"), F.max("order_id")).first())
-        stored = self.members.read(before=batch_id).where(in_range)
+        lowest, highest = batch.agg(F.min("order_id"), F.max("order_id")).first()
+        stored = self.members.read(before=batch_id)
+        stored = stored.where(F.col("order_id").between(lowest, highest))
         stored = lookup(stored, batch.select("order_id").distinct(), "order_id", "left_semi")
         members = materialize(
             stored.withColumn("known", F.lit(True))

@@ -56,21 +56,9 @@ class SessionsJob(StreamJob):
         return journeys.customer_lines(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pieces = self._store(journeys.session_pieces(batch, self.gap))
-        customers = pieces.select("customer_code").distinct()
-        stored = lookup(self.sessions.read(before=batch_id), customers, "customer_code", "left_semi")
-        stored = stored.withColumn("stored_start", F.col("session_start"))
-        merged = journeys.merge_sessions(
-            stored.unionByName(pieces, allowMissingColumns=True),
-            F.collect_list("stored_start").alias("stored_starts"),
-            F.bool_or(F.isnull("stored_start")).alias("changed"),
-            gap=self.gap,
-        )
-        changed = materialize(merged.where("changed").drop("changed"))
-        absorbed_starts = F.array_remove("stored_starts", F.col("session_start"))
-        absorbed = changed.select("customer_code", F.explode(absorbed_starts).alias("session_start"))
-        changes = changed.drop("stored_starts").unionByName(absorbed, allowMissingColumns=True)
-        self.sessions.commit(changes, batch_id)
+        arrived = self._store(batch)
+        stored = _of_customers_in(arrived, self.sessions.read(before=batch_id))
+        self.sessions.commit(journeys.session_changes(stored, arrived, self.gap), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -96,7 +84,9 @@ class ConversionsJob(StreamJob):
             "lines", "purchase_id bigint, customer_code string, asin string, time bigint"
         )
         self.conversions = self._table(
-            "conversions", "purchase_id bigint, trigger_id bigint, rank int", upsert_by("purchase_id")
+            "conversions",
+            "purchase_id bigint, trigger_id bigint, rank int",
+            upsert_by("purchase_id"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -109,12 +99,15 @@ class ConversionsJob(StreamJob):
         if earliest is None:
             return
         nearby = F.col("time").between(earliest - micros(self.window), latest + micros(self.window))
-        customers = arrived.select("customer_code").distinct()
-        stored = self.lines.read(before=batch_id).where(nearby)
-        context = lookup(stored, customers, "customer_code", "left_semi").unionByName(arrived)
-        found = journeys.conversions(materialize(context), self.served, self.window)
+        stored = _of_customers_in(arrived, self.lines.read(before=batch_id).where(nearby))
+        context = materialize(stored.unionByName(arrived))
+        found = journeys.conversions(context, self.served, self.window)
         self.lines.commit(arrived, batch_id)
         self.conversions.commit(found.where(F.col("time") >= earliest).drop("time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.conversions.read()
+
+
+def _of_customers_in(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(stored, arrived.select("customer_code").distinct(), "customer_code", "left_semi")

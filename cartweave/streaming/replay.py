@@ -1,36 +1,44 @@
 """Backfilling a stream job from a stored table.
 
-The rows are delivered unchanged to an inbox in the job's folder, in several parts, and the job
-is restarted from its checkpoint after each. A rerun delivers only what is still missing.
+The rows are copied unchanged to an inbox in the job's folder, and streamed from there in several
+micro-batches, with state partitions sized for the table. A rerun carries on from the job's
+checkpoint.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartweave.functions.numbers import hash_bucket
+from cartweave.operators.sharding import task_count
 from cartweave.sources import filesystem, text_files
 from cartweave.streaming.base import StreamJob
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Stream a table through ``job`` in no particular order, and return the job's result."""
-    inbox = f"{job.folder}/inbox"
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-    for delivery in range(deliveries):
-        part = rows.where(hash_bucket(deliveries, *rows.columns) == delivery)
-        write = part.write.mode("overwrite").parquet
-        filesystem.write_once(job.spark, f"{inbox}/delivery-{delivery}", write)
-        job.catch_up(reader.parquet(inbox))
+def replay_rows(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
+    """Stream a table through ``job``, and return the job's result."""
+    spark, inbox, count = job.spark, f"{job.folder}/inbox", rows.count()
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(count / batches))
+    filesystem.write_once(spark, inbox, writer.mode("overwrite").parquet)
+
+    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, files // batches))
+    job.catch_up(reader.schema(rows.schema).parquet(inbox), task_count(spark, count))
     return job.result()
 
 
-def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Stream a line table through ``job`` as whole text files, and return the job's result."""
-    inbox = f"{job.folder}/inbox"
-    for delivery in range(deliveries):
-        part = lines.where(hash_bucket(deliveries, "file_name") == delivery)
-        write = partial(text_files.write_lines, part)
-        filesystem.write_once(job.spark, f"{inbox}/delivery-{delivery}", write)
-        job.catch_up(text_files.scan_files(job.spark, inbox, streaming=True))
+def replay_files(job: StreamJob, lines: DataFrame, batches: int = 3) -> DataFrame:
+    """Stream a line table through ``job`` as text files, and return the job's result.
+
+    The parts of a split file must arrive together, so the job catches up between deliveries.
+    """
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    for delivery in range(batches):
+        files = lines.where(hash_bucket(batches, "file_name") == delivery)
+        write = partial(text_files.write_lines, files)
+        filesystem.write_once(spark, f"{inbox}/delivery-{delivery}", write)
+        # A delivery that an earlier run began may be partial, and is completed before reading on.
+        if not filesystem.exists(spark, f"{inbox}/delivery-{delivery + 1}"):
+            job.catch_up(text_files.scan_files(spark, inbox, streaming=True))
     return job.result()

@@ -18,20 +18,20 @@ from cartweave.sources.tables import SCHEMAS, table_path
 START = datetime(2024, 3, 10, tzinfo=timezone.utc)
 
 # The last two of the first seven sort one way by code point and the other way in UTF-16.
-KEYS = ["0000000001", "b1", "B1", "N/A", "é", "Ａ", "\U0001f600", *(f"K{n}" for n in range(17))]
+KEYS = ["0000000001", "b1", "B1", "N/A", "é", "\uff21", "\U0001f600", *(f"K{n}" for n in range(17))]
 IDS = [-(2**63), -7, 0, 2**31, 2**62, *range(10, 200, 10)]
-TITLES = [None, "", "N/A", "None", " padded ", 'Say "hi", \\ bye', "Alpha", "alpha", "é", "é"]
+TITLES = [None, "", "N/A", "None", " padded ", 'Say "hi", \\ bye', "Alpha", "alpha", "e\u0301", "é"]
 GROUPS = [None, "", "N/A", "Book", "Book", "Book", "book", "DVD"]
 NUMBERS = [None, math.nan, math.inf, -math.inf, 1.0, 1.5, 2.0, 3.0, 3.5, 4.0, 4.5, 5.0]
 FILE_NAMES = ["a.txt", "B.txt", "_hidden", ".dot", "100% é+~*[x]:y=z.gz", "007", "part-1"]
 
 DUMP_LINES = [
-    *["Id: 1", "Id:", "　Id:2", "Id: 3", "id: 4", "see Id: 5", "", " \t", "# header"],
+    *["Id: 1", "Id:", "\u3000Id:2", "Id: 3", "id: 4", "see Id: 5", "", " \t", "# header"],
     *["ASIN: {0}", "ASIN: {0}", "\xa0ASIN:{0}\x1f{1}", "ASIN:", "ASIN: \x85", "asin: {0}"],
-    *["  title: One two ", "title:", "title: group: Id: x", "title:​Zero\x00", "group:"],
+    *["  title: One\u2028two ", "title:", "title: group: Id: x", "title:\u200bZero\x00", "group:"],
     *["  group: Book", "group:\x1cDVD\x1d", "similar: 0", "similar:", "similar: x {0}"],
-    *["similar: 3 {0}  {1}\t{2}", "similar:2 {0} {0}", "similar: 01 {1}", "similar: 2{0} {1}"],
-    *["similar: ٣ {0}", "|A[1]|B[2]|C[3]", " |A[1]||B[2]|", "|", "| |x y", "A|B"],
+    *["similar: 3 {0}  {1}\t{2}", "similar:2\u2003{0} {0}", "similar: 01 {1}", "similar: 2{0} {1}"],
+    *["similar: \u0663 {0}", "|A[1]|B[2]|C[3]", " |A[1]||B[2]|", "|", "| |x\u2029y", "A|B"],
     "2020-2-29 customer: {0} rating: 5 votes: 000000009 helpful: 10",
     "1900-01-01\xa0customer:\tC2  rating: 1 votes: 0 helpful: 0\x85",
     "2021-2-29 customer: C1 rating: 5 votes: 1 helpful: 1",
@@ -46,8 +46,8 @@ EXPORT_LINES = [
     *[HEADER, "", " ", HEADER + " ", "1,2,007,Alpha,Book,0.5", '"1","-2","",Alpha,DVD,"9.1e-01"'],
     *['1,2,A,"Beta, ""2""",N/A,', '1,2,A,"""",,N/A', '1,2,A,"N/A",None,"N/A"', "1,2,A, x\\,NA,-1"],
     *["9223372036854775807,-9223372036854775808,A,null,n/a,1E3", "9223372036854775808,1,A,T,G,1"],
-    *["000000000000000000000001,2,A,T\x00 ,G,1", "+1,2,A,T,G,1", "1.0,2,A,T,G,1", ",2,A,T,G,1"],
-    *["1,2,A,T,G,NaN", "1,2,A,T,G,1e999", "1,2,A,T,G,1d", "1,2,A,T,G, 1", "1,2,A,T,G,1 "],
+    *["000000000000000000000001,2,A,T\x00\u2028,G,1", "+1,2,A,T,G,1", "1.0,2,A,T,G,1", ",2,A,T,G,1"],
+    *["1,2,A,T,G,NaN", "1,2,A,T,G,1e999", "1,2,A,T,G,1d", "1,2,A,T,G, 1", "1,2,A,T,G,1\u2028"],
     *['1,2,A,9" Mix,G,1', '1,2,A,"cut,G,1', '1,2,A,"T"x,G,1', "1,2,A,T,G", "1,2,A,T,G,1,"],
 ]
 
@@ -104,12 +104,14 @@ def odd_rows(seed=0):
         return number, order, customer, pick(any_key), pick([None, -1, 2, 2**31 - 1]), instant()
 
     record_ids = rng.sample(range(-(2**18), 2**18), 90)
+    visits = [(number, *described(), similar(), instant()) for number in record_ids]
+    ratings = [(pick(IDS), pick(IDS), pick(NUMBERS), instant()) for _ in range(330)]
     return {
         "dump_lines": lines(DUMP_LINES, 150),
         "export_lines": lines(EXPORT_LINES, 40),
-        "product_records": redelivered([(n, *described(), similar(), instant()) for n in record_ids]),
+        "product_records": redelivered(visits),
         "purchases": redelivered([purchase(number) for number in range(600)]),
-        "ratings": redelivered([(pick(IDS), pick(IDS), pick(NUMBERS), instant()) for _ in range(330)]),
+        "ratings": redelivered(ratings),
         "product_ids": list(zip(rng.sample(IDS, 20), rng.sample(KEYS, 20))),
         "user_factors": factors(),
         "item_factors": factors(),

@@ -77,7 +77,8 @@ def _sort_key(value):
 
 def _close(got, wanted, tolerance):
     if isinstance(got, (tuple, list)) and isinstance(wanted, (tuple, list)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        parts = zip(got, wanted)
+        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in parts)
     if isinstance(got, float) and wanted is not None:
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -31,7 +31,8 @@ def test_the_split_is_fair_and_stored_whole(spark, folder, tmp_path):
         assert abs((part.split == "test").sum() - 0.2 * len(part)) <= 2 * math.sqrt(len(part)) + 5
 
     stored = {split: read_saved(spark, tmp_path, split) for split in ("train", "test")}
-    assert_rows(stored["train"].union(stored["test"]), rows_of(read_table(spark, folder, "ratings")))
+    everything = rows_of(read_table(spark, folder, "ratings"))
+    assert_rows(stored["train"].union(stored["test"]), everything)
     for split, rows in stored.items():
         pairs = frame[frame.split == split].drop(columns="split")
         assert_rows(rows.groupBy(*ratings.CELL).count(), pairs.itertuples(index=False))

@@ -72,6 +72,15 @@ def test_a_basket_with_a_billion_pairs_is_not_expanded(spark):
     assert_rows(shelves, [*((f"{n:05d}", 49_999) for n in range(10)), ("00010", 10)])
 
 
+def test_chosen_pairs_are_counted_through_hubs(spark, monkeypatch):
+    monkeypatch.setattr(hubs, "HUB_PATHS", 10)
+    rows = [(order, asin) for order, basket in enumerate(["abcd", "abef", "ab"]) for asin in basket]
+    partners = baskets.Partners(spark.createDataFrame(rows, ["order_id", "asin"]))
+    expected = [("b", "a", 3), ("c", "d", 1), ("c", "e", 0), ("a", "z", 0)]
+    chosen = spark.createDataFrame([row[:2] for row in expected], ["asin", "rec_asin"])
+    assert_rows(partners.count(chosen, "together"), expected)
+
+
 def test_tiled_baskets_give_every_pair_once(spark, skewed_dir, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_SIZE", 16)
     statements = {

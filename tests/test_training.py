@@ -84,7 +84,8 @@ def test_a_trained_model_is_optimal_accurate_and_repeatable(spark, data_dir, tmp
         return FactorModel.load(spark, tmp_path / name)
 
     model, again = at_once(train, ["first", "second"])
-    users, items, ratings = vectors_of(model.users), vectors_of(model.items), finite_ratings(data_dir)
+    users, items = vectors_of(model.users), vectors_of(model.items)
+    ratings = finite_ratings(data_dir)
     assert_same_vectors(users, best_user_vectors(ratings, items), 1e-3)
     assert_same_vectors(items, vectors_of(again.items), 1e-3)
     error = rms(rating - users[user] @ items[item] for user, item, rating in ratings)
