@@ -62,55 +62,3 @@ def sum_runs(batches: Batches) -> Batches:
             yield summed[:-1]
     if open_run is not None:
         yield open_run
-
-
-def local_leaders(batches: Batches) -> Batches:
-    """For each node in a task's edges, the node of least draw that those edges connect it to.
-
-    Reads ``(low, high, low_draw, high_draw)`` and yields ``(node, offered, draw)``.
-    """
-    held = list(batches)
-    if not held:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("low", "high") for batch in held])
-    draws = np.concatenate([batch[end] for end in ("low_draw", "high_draw") for batch in held])
-    by_draw = draws.argsort()
-    nodes = ends.take(by_draw).unique()
-    codes = np.asarray(pc.index_in(ends, nodes))
-    node_draws = np.empty(len(nodes), dtype=np.int64)
-    node_draws[codes] = draws
-
-    leader, edges = np.arange(len(nodes)), codes.reshape(2, -1)
-    while edges.size:
-        np.minimum.at(leader, edges.max(axis=0), edges.min(axis=0))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-        edges = leader[edges]
-        edges = edges[:, edges[0] != edges[1]]
-    offers = {"node": nodes, "offered": nodes.take(leader), "draw": node_draws[leader]}
-    yield pa.record_batch(offers)
-
-
-def peel_locally(batches: Batches, min_degree: int) -> Batches:
-    """Remove a task's cells that have a thin end until none has, and yield those ``(side, id)``.
-
-    A cell carries ``user_degree`` and ``item_degree``, which are null for an end that is safe.
-    """
-    held = list(batches)
-    if not held:
-        return
-    cells, sides = pa.Table.from_batches(held), []
-    for side in ("user", "item"):
-        ids, first, node = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
-        sides.append((side, ids, node, np.asarray(cells[f"{side}_degree"], dtype=float)[first]))
-
-    alive, lost = np.ones(len(cells), dtype=bool), None
-    while lost is None or lost.any():
-        lost = alive & np.any([degree[node] < min_degree for *_, node, degree in sides], axis=0)
-        alive &= ~lost
-        for *_, node, degree in sides:
-            np.subtract.at(degree, node[lost], 1)
-    for side, ids, _, degree in sides:
-        thin = ids[degree < min_degree]
-        if len(thin):
-            yield pa.record_batch({"side": pa.repeat(side, len(thin)), "id": thin})

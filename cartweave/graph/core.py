@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.kernels import peel_locally
+from cartweave.graph.kernels import peel_locally
 from cartweave.operators.joins import lookup
 from cartweave.operators.ratings import CELL, both_sides, usable
 from cartweave.operators.sharding import task_count

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.functions.kernels import local_leaders
 from cartweave.graph.edges import message_passing, neighbor_edges, numbered, undirected_pairs
+from cartweave.graph.kernels import local_leaders
 from cartweave.operators.dictionary import with_key
 from cartweave.operators.joins import lookup
 from cartweave.operators.sharding import task_count

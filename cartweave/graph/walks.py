@@ -35,7 +35,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
 
 def _inflow(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("target").agg(F.expr("sum(flow * chance)")).toDF("source", "flow")
+    return messages.groupBy(F.col("target").alias("source")).agg(
+        F.expr("max(step) + 1 AS step"), F.expr("sum(flow * chance) AS flow")
+    )
 
 
 def _flow_history(pass_on: Combine, state: DataFrame) -> DataFrame:
@@ -43,20 +45,17 @@ def _flow_history(pass_on: Combine, state: DataFrame) -> DataFrame:
 
     Adding a flow to the score lowers the residual by that flow less the next: its ``reliefs``.
     """
-    flow = state.selectExpr("source", "residual AS flow")
-    passes = state.selectExpr("source", "residual AS flow", "0 AS step", "score")
-    for step in range(1, _STEPS_PER_CYCLE + 1):
+    passes = flow = state.selectExpr("source", "0 AS step", "residual AS flow")
+    for _ in range(_STEPS_PER_CYCLE):
         flow = pass_on(flow)
-        passes = passes.union(flow.selectExpr("source", "flow", str(step), "0D"))
+        passes = passes.union(flow)
     flows = [f"sum(if(step = {step}, flow, 0))" for step in range(_STEPS_PER_CYCLE + 1)]
     reliefs = (f"{before} - {after}" for before, after in zip(flows, [*flows[1:], 0]))
-    return materialize(
-        passes.groupBy("source").agg(
-            F.sum("score").alias("score"),
-            F.expr(f"array({', '.join(flows)})").alias("flows"),
-            F.expr(f"array({', '.join(reliefs)})").alias("reliefs"),
-        )
+    history = passes.groupBy("source").agg(
+        F.expr(f"array({', '.join(flows)}) AS flows"),
+        F.expr(f"array({', '.join(reliefs)}) AS reliefs"),
     )
+    return materialize(history.join(state, "source"))
 
 
 def _improve_scores(history: DataFrame) -> DataFrame:

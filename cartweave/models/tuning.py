@@ -15,6 +15,7 @@ from cartweave.models import als
 from cartweave.models.evaluation import error_summary
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
 from cartweave.operators.ratings import CELL
+from cartweave.sources.tables import small_table
 from cartweave.workspace import materialize
 
 
@@ -69,7 +70,8 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
         (t.settings.rank, t.settings.penalty, t.rated_rows, t.scored_rows, t.rmse, t is best)
         for t in trials
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         rows,
         "model_rank int, penalty double, rated_rows bigint, scored_rows bigint, "
         "cv_rmse double, is_best boolean",

@@ -40,7 +40,7 @@ def similar_audiences(
     qualifies. With the defaults, a pair at the threshold is missed with a chance below 0.4%.
     """
     audience = materialize(purchases.select("asin", "customer_code").dropna().distinct())
-    candidates = (
+    candidates = materialize(
         _colliding_products(audience, min_customers, bands)
         .where(F.col("smaller_size") / F.col("larger_size") >= min_jaccard)
         .distinct()

@@ -23,7 +23,7 @@ def block_issues(lines: DataFrame) -> DataFrame:
     listed = tokens(dump.rest_after(F.col("text"), dump.SIMILAR_LABEL))
     miscounted = ~F.get(listed, 0).eqNullSafe((F.array_size(listed) - 1).cast("string"))
     blocks = dump.assemble_blocks(
-        dump.assign_blocks(lines),
+        dump.assign_blocks(dump.lines_beginning(lines, dump.FIELD_LABELS)),
         F.count("asin").alias("key_lines"),
         F.bool_or(miscounted).alias("miscounted"),
     )
@@ -41,10 +41,14 @@ def block_issues(lines: DataFrame) -> DataFrame:
     issues = F.when(F.isnotnull("asin"), F.array_compact(F.array(*failed))).when(
         F.col("block") != dump.HEADER_BLOCK, F.array(F.lit("no_key"))
     )
-    checked = materialize(blocks.select(*dump.BLOCK, "first_line", "asin", issues.alias("issues")))
+    checked = materialize(blocks.select(*dump.BLOCK, "asin", issues.alias("issues")))
 
-    own = checked.select("file_name", "first_line", F.explode("issues").alias("issue"), "asin")
-    return own.unionByName(_superseded(checked.where(F.isnotnull("asin"))))
+    own = checked.select(*dump.BLOCK, F.explode("issues").alias("issue"), "asin")
+    found = own.unionByName(_superseded(checked.where(F.isnotnull("asin"))))
+    file_starts = lines.groupBy("file_name").agg(F.min("line_no").alias("file_start"))
+    return lookup(found, file_starts, "file_name").select(
+        "file_name", F.greatest("block", "file_start").alias("first_line"), "issue", "asin"
+    )
 
 
 def _superseded(records: DataFrame) -> DataFrame:
@@ -57,5 +61,5 @@ def _superseded(records: DataFrame) -> DataFrame:
     return (
         lookup(records, repeated, "asin")
         .where(position < F.col("last"))
-        .select("file_name", "first_line", F.lit("superseded").alias("issue"), "asin")
+        .select(*dump.BLOCK, F.lit("superseded").alias("issue"), "asin")
     )

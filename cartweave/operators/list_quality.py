@@ -1,21 +1,14 @@
-"""How good recommendation lists are: ranking metrics, coverage, churn and a backtest."""
+"""How good recommendation lists are: ranking metrics, coverage and churn."""
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartweave.functions.times import micros
-from cartweave.operators import baskets
 from cartweave.operators.exports import flatten_lists
-from cartweave.operators.joins import lookup
 from cartweave.operators.ratings import CELL, usable
-from cartweave.workspace import materialize
-
-HOLDOUT = timedelta(weeks=4)
 
 
 def ranking_metrics(
@@ -112,56 +105,3 @@ def churn(lists: DataFrame, exported: DataFrame) -> DataFrame:
         )
         .withColumn("overlap", F.expr("try_divide(kept, kept + added + dropped)"))
     )
-
-
-def mark_held_out(rows: DataFrame, holdout: timedelta = HOLDOUT) -> DataFrame:
-    """Add ``held_out``: whether ``ordered_at`` is at most ``holdout`` before the latest one."""
-    time = F.unix_micros("ordered_at")
-    latest = rows.agg(F.max(time)).first()[0] or 0
-    return rows.withColumn("held_out", time >= latest - micros(holdout))
-
-
-def dated_baskets(purchases: DataFrame, holdout: timedelta = HOLDOUT) -> DataFrame:
-    """Distinct ``(order_id, asin, basket_size, held_out)``; a basket dates from its first line."""
-    lines = purchases.select("order_id", "asin", "ordered_at").dropna()
-    first_time = F.min("ordered_at").alias("ordered_at")
-    members = materialize(lines.groupBy("order_id", "asin").agg(first_time))
-    orders = materialize(members.groupBy("order_id").agg(first_time, F.count("*").alias("size")))
-    orders = mark_held_out(orders, holdout).selectExpr("order_id", "size basket_size", "held_out")
-    return materialize(lookup(members.drop("ordered_at"), orders, "order_id"))
-
-
-def backtest(purchases: DataFrame, holdout: timedelta = HOLDOUT, k: int = 10) -> DataFrame:
-    """Compare co-purchase lists with best sellers on the baskets of the last ``holdout``.
-
-    Both kinds of list are built from earlier baskets only. A case is a product in a later basket
-    of two or more, and a hit is a case whose list holds another product of that basket.
-    """
-    members = dated_baskets(purchases, holdout)
-    history = members.where("NOT held_out").select("order_id", "asin")
-    cases = members.where("held_out AND basket_size > 1").select("order_id", "asin")
-
-    partners = baskets.Partners(history).most_shared(k).select("asin", "rec_asin")
-    most_sold = history.groupBy("asin").count().orderBy(F.desc("count"), "asin").limit(k + 1)
-    best_sellers = F.lit([row.asin for row in most_sold.collect()]).cast("array<string>")
-    other_best_sellers = F.slice(F.array_except(best_sellers, F.array("asin")), 1, k)
-
-    copurchase = _hit_rate("copurchase", lookup(cases, partners, "asin", "left"), cases)
-    best_sellers_shown = cases.withColumn("rec_asin", F.explode_outer(other_best_sellers))
-    return copurchase.union(_hit_rate("bestseller", best_sellers_shown, cases))
-
-
-def _hit_rate(method: str, shown: DataFrame, cases: DataFrame) -> DataFrame:
-    bought = cases.toDF("order_id", "rec_asin").withColumn("bought", F.lit(True))
-    return (
-        shown.join(bought, ["order_id", "rec_asin"], "left")
-        .groupBy("order_id", "asin")
-        .agg(F.expr("count(rec_asin) > 0 AS served"), F.expr("count(bought) > 0 AS hit"))
-        .agg(
-            F.lit(method).alias("method"),
-            F.count("*").alias("cases"),
-            F.count_if("served").alias("served"),
-            F.count_if("hit").alias("hits"),
-        )
-        .withColumn("hit_rate", F.try_divide("hits", "cases"))
-    )

@@ -66,8 +66,8 @@ def top_titles(rows: DataFrame, order: Column, k: int = 10) -> DataFrame:
 
 
 def rows_of_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
-    """The rows whose title is among ``titles``, for drilling down from a report."""
-    return lookup(rows, titles.select("title"), "title", "left_semi")
+    """The rows whose title is in a :func:`top_titles` report, for drilling down from it."""
+    return lookup(rows, titles.select("Title").toDF("title"), "title", "left_semi")
 
 
 def sample_scores(rows: DataFrame, size: int = 1000, seed: int = DEFAULT_SEED) -> DataFrame:

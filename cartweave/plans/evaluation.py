@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartweave.functions.numbers import finite_or_null
 from cartweave.models import evaluation
 from cartweave.models.factors import FactorModel
-from cartweave.operators import list_quality
+from cartweave.operators import holdout, list_quality
 from cartweave.plans.inputs import FEED_CTES, SCORED_CTE, SERVED_CTES, feed_catalog, usable_ratings
 from cartweave.sources.tables import read_table
 
@@ -129,7 +129,7 @@ FROM sets
 
 def copurchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether co-purchase lists predict the last four weeks' baskets better than best sellers."""
-    return list_quality.backtest(read_table(spark, data_dir, "purchases"))
+    return holdout.backtest(read_table(spark, data_dir, "purchases"))
 
 
 BACKTEST_SQL = """

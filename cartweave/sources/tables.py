@@ -1,6 +1,11 @@
 """The shop's Parquet tables. A table called ``name`` lives at ``<folder>/<name>.parquet``."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _LINES = "file_name string, line_no bigint, line_text string"
 
@@ -44,6 +49,13 @@ def read_saved(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few local rows as a DataFrame that needs no Python worker to read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of any earlier one of that name, and return what was written."""
     path = table_path(folder, name)

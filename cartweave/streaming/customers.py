@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.functions.times import micros
@@ -57,7 +57,11 @@ class SessionsJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._store(batch)
-        stored = _of_customers_in(arrived, self.sessions.read(before=batch_id))
+        spans = _time_spans(arrived.withColumn("time", F.unix_micros("ordered_at")))
+        in_reach = (F.unix_micros("session_end") >= F.col("earliest") - micros(self.gap)) & (
+            F.unix_micros("session_start") <= F.col("latest") + micros(self.gap)
+        )
+        stored = _within(self.sessions.read(before=batch_id), spans, in_reach)
         self.sessions.commit(journeys.session_changes(stored, arrived, self.gap), batch_id)
 
     def result(self) -> DataFrame:
@@ -67,8 +71,8 @@ class SessionsJob(StreamJob):
 class ConversionsJob(StreamJob):
     """Purchases that follow a recommendation in ``served``, the rows of ``exports.keyed_lists``.
 
-    A batch can change the answer only for its own customers, from its earliest line to one
-    window after its latest, and only those lines are worked out again.
+    A batch can change the answer only for its own customers, from their earliest new line to one
+    window after their latest, and only those lines are worked out again.
     """
 
     def __init__(
@@ -98,16 +102,27 @@ class ConversionsJob(StreamJob):
         earliest, latest = arrived.agg(F.min("time"), F.max("time")).first()
         if earliest is None:
             return
-        nearby = F.col("time").between(earliest - micros(self.window), latest + micros(self.window))
-        stored = _of_customers_in(arrived, self.lines.read(before=batch_id).where(nearby))
-        context = materialize(stored.unionByName(arrived))
+        time, window, spans = F.col("time"), micros(self.window), _time_spans(arrived)
+        # The range of the whole batch lets Parquet skip the files of other weeks.
+        stored = self.lines.read(before=batch_id)
+        stored = stored.where(time.between(earliest - window, latest + window))
+        in_reach = time.between(F.col("earliest") - window, F.col("latest") + window)
+        context = materialize(_within(stored, spans, in_reach).unionByName(arrived))
+
         found = journeys.conversions(context, self.served, self.window)
+        complete = _within(found, spans, time >= F.col("earliest"))
         self.lines.commit(arrived, batch_id)
-        self.conversions.commit(found.where(F.col("time") >= earliest).drop("time"), batch_id)
+        self.conversions.commit(complete.drop("customer_code", "time"), batch_id)
 
     def result(self) -> DataFrame:
         return self.conversions.read()
 
 
-def _of_customers_in(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(stored, arrived.select("customer_code").distinct(), "customer_code", "left_semi")
+def _time_spans(lines: DataFrame) -> DataFrame:
+    extremes = F.min("time").alias("earliest"), F.max("time").alias("latest")
+    return lines.groupBy("customer_code").agg(*extremes)
+
+
+def _within(rows: DataFrame, spans: DataFrame, condition: Column) -> DataFrame:
+    """The rows that meet a condition on their customer's ``earliest`` and ``latest`` new line."""
+    return lookup(rows, spans, "customer_code").where(condition).select(*rows.columns)

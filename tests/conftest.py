@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         # The tests are many short jobs, so they are tuned for start-up rather than throughput.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
         .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.useIdInClassName", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -9,7 +9,7 @@ from cartweave.models import als, least_squares, tuning
 from cartweave.models.blend import Blend, Signals
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
-from cartweave.operators.list_quality import dated_baskets
+from cartweave.operators.holdout import dated_baskets
 from cartweave.plans import inputs, training
 from cartweave.plans.dump import REVIEWS_SQL
 from cartweave.plans.ratings import COPURCHASE_RATINGS_SQL
