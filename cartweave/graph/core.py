@@ -45,7 +45,7 @@ def _follow_cascades(cells: DataFrame, weak: DataFrame, min_partners: int) -> Da
     for side in _SIDES:
         cells = lookup(cells, _one_side(weak, side), f"{side}_id", "left")
     exposed = cells.where("user_degree IS NOT NULL OR item_degree IS NOT NULL")
-    tasks = task_count(cells.sparkSession, weak.agg(F.sum("degree")).first()[0])
+    tasks = task_count(cells.sparkSession, weak.agg(F.sum("degree")).first()[0], at_least=1)
     peel = partial(peel_locally, min_degree=min_partners)
     thin = exposed.repartition(tasks, *CELL).mapInArrow(peel, weak.drop("degree").schema)
     return thin.distinct()

@@ -21,8 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     pairs, merges = materialize(links.toDF("low", "high")), []
     while (remaining := pairs.count()) or not merges:
         draws = [F.xxhash64(F.lit(len(merges)), end).alias(f"{end}_draw") for end in pairs.columns]
+        # Once few overlaps are left, one task can finish them in a single step.
+        tasks = task_count(pairs.sparkSession, remaining, at_least=1 if merges else 2)
         offers = materialize(
-            pairs.repartition(task_count(pairs.sparkSession, remaining), "low", "high")
+            pairs.repartition(tasks, "low", "high")
             .select("*", *draws)
             .mapInArrow(local_leaders, "node string, offered string, draw bigint")
         )

@@ -72,9 +72,8 @@ def link_changes(records: DataFrame) -> DataFrame:
     """The targets ``added`` or ``removed`` by each visit, against the product's previous one."""
     targets = F.array_distinct(listed_keys()).alias("targets")
     visits = records.where(has_text("asin")).select("asin", "record_id", "crawled_at", targets)
-    # A visit delivered twice follows its own copy, so the repeat shows no change.
     compared = greatest_before(
-        visits,
+        visits.distinct(),
         keys=["asin"],
         order=["record_id"],
         chunk=F.shiftright("record_id", CHUNK_BITS),

@@ -16,10 +16,10 @@ MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, at_least: int = 2) -> int:
     """How many tasks should share ``rows`` rows."""
     one_per_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
-    return max(1, one_per_core, math.ceil(rows / MAX_TASK_ROWS))
+    return max(at_least, one_per_core, math.ceil(rows / MAX_TASK_ROWS))
 
 
 @dataclass(frozen=True)

@@ -4,8 +4,10 @@ A commit writes only the rows that changed, to a folder of its own, so its cost
 of the change and a failure cannot damage what is already stored. Reading merges the commits.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +16,7 @@ from cartweave.sources import filesystem
 
 VERSION = "table_version"
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_SEGMENT_NAME = re.compile(r"(?P<first>\d+)-(?P<last>\d+)\.(?P<level>\d+)")
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -40,20 +41,32 @@ def sum_by(*keys: str) -> Merge:
     return merge
 
 
+class _Segment(NamedTuple):
+    """A folder with the commits ``first`` to ``last``, compacted ``level`` times."""
+
+    last: int
+    level: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first:010d}-{self.last:010d}.{self.level}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table with a single writer.
 
-    ``merge`` combines the rows of several commits; without it, commits simply append. A merging
-    table stores a snapshot after every ``snapshot_every`` commits, which bounds the work of a
-    read. Folders older than the last snapshot are left for a retention policy to expire.
+    ``merge`` combines the rows of consecutive commits; without it, commits simply append. Every
+    ``compact_every`` folders of one level are merged into one of the next, so a read opens
+    logarithmically many. The folders that this replaces are left for a retention policy.
     """
 
     spark: SparkSession
     path: str
     schema: str
     merge: Merge | None = None
-    snapshot_every: int = 20
+    compact_every: int = 10
 
     def commit(self, rows: DataFrame, version: int | None = None) -> bool:
         """Store ``rows`` as ``version``, by default the next one.
@@ -61,43 +74,42 @@ class VersionedTable:
         Returns false, and changes nothing, if that version is already stored. This is what makes
         a repeated micro-batch harmless.
         """
-        if version is None:
-            version = self.next_version()
-        written = self._write(rows, version, _CHANGES)
-        if self.merge and len(self._current_folders(version + 1)) > self.snapshot_every:
-            self._write(self.read(before=version + 1), version, _SNAPSHOT)
-        return written
+        segments = self._segments()
+        next_version = segments[0].last + 1 if segments else 0
+        version = next_version if version is None else version
+        if version < next_version:
+            return False
+        segments.insert(0, self._write(rows, _Segment(version, 0, version)))
+
+        count = self.compact_every
+        while len(segments) >= count and segments[0].level >= segments[count - 1].level:
+            compacted = _Segment(version, segments[0].level + 1, segments[count - 1].first)
+            segments[:count] = [self._write(self._merged(segments[:count]), compacted)]
+        return True
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version."""
-        folders = [f"{self.path}/{name}" for name in self._current_folders(before)]
+        return self._merged(self._segments(before))
+
+    def _merged(self, segments: list[_Segment]) -> DataFrame:
+        folders = [f"{self.path}/{segment.name}" for segment in segments]
         rows = self.spark.read.schema(f"{self.schema}, {VERSION} bigint").parquet(*folders)
         return (self.merge(rows) if self.merge else rows).drop(VERSION)
 
-    def next_version(self) -> int:
-        """One more than the last stored version; 0 for a new table."""
-        folders = self._current_folders()
-        return _version_of(folders[0]) + 1 if folders else 0
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> bool:
-        writer = rows.withColumn(VERSION, F.lit(version).cast("bigint")).write.mode("overwrite")
-        folder = f"{self.path}/{version:010d}.{kind}"
-        return filesystem.write_once(self.spark, folder, writer.parquet)
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """The complete folders back to the last snapshot, newest first."""
-        folders = []
-        for name in reversed(filesystem.list_names(self.spark, self.path)):
-            if not name.endswith((_CHANGES, _SNAPSHOT)):
-                continue
-            if before is not None and _version_of(name) >= before:
-                continue
-            if filesystem.is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(name)
-                if name.endswith(_SNAPSHOT):
-                    break
-        return folders
-
-
-def _version_of(folder_name: str) -> int:
-    return int(folder_name.partition(".")[0])
+    def _write(self, rows: DataFrame, segment: _Segment) -> _Segment:
+        writer = rows.withColumn(VERSION, F.lit(segment.last).cast("bigint")).write
+        folder = f"{self.path}/{segment.name}"
+        filesystem.write_once(self.spark, folder, writer.mode("overwrite").parquet)
+        return segment
+
+    def _segments(self, before: int | None = None) -> list[_Segment]:
+        """The fewest complete folders that hold every commit once, newest first."""
+        matches = map(_SEGMENT_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
+        found = [_Segment(*(int(m[field]) for field in _Segment._fields)) for m in matches if m]
+        chosen = []
+        for segment in sorted(found, reverse=True):
+            is_wanted = before is None or segment.last < before
+            if is_wanted and filesystem.is_complete(self.spark, f"{self.path}/{segment.name}"):
+                chosen.append(segment)
+                before = segment.first
+        return chosen

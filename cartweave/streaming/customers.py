@@ -44,12 +44,11 @@ class SessionsJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = journeys.SESSION_GAP):
         super().__init__(spark, folder)
         self.gap = gap
-        latest = upsert_by("customer_code", "session_start")
         self.sessions = self._table(
             "sessions",
             "customer_code string, session_start timestamp, session_end timestamp, "
             "purchase_lines bigint, asins array<string>",
-            merge=lambda changes: latest(changes).where(F.isnotnull("purchase_lines")),
+            upsert_by("customer_code", "session_start"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,11 +60,14 @@ class SessionsJob(StreamJob):
         in_reach = (F.unix_micros("session_end") >= F.col("earliest") - micros(self.gap)) & (
             F.unix_micros("session_start") <= F.col("latest") + micros(self.gap)
         )
-        stored = _within(self.sessions.read(before=batch_id), spans, in_reach)
+        stored = _within(self._current(before=batch_id), spans, in_reach)
         self.sessions.commit(journeys.session_changes(stored, arrived, self.gap), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self._current()
+
+    def _current(self, before: int | None = None) -> DataFrame:
+        return self.sessions.read(before).where(F.isnotnull("purchase_lines"))
 
 
 class ConversionsJob(StreamJob):
