@@ -31,7 +31,8 @@ class FactorModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FactorModel":
         """Read the model that :meth:`save` wrote to ``folder``."""
-        return cls(read_saved(spark, folder, USER_TABLE), read_saved(spark, folder, ITEM_TABLE))
+        users = read_saved(spark, folder, USER_TABLE).select("user_id", "features")
+        return cls(users, read_saved(spark, folder, ITEM_TABLE).select("item_id", "features"))
 
     @classmethod
     def empty(cls, ratings: DataFrame) -> "FactorModel":

@@ -10,24 +10,30 @@ from cartweave.operators.joins import lookup
 from cartweave.operators.pairs import pairs_within
 from cartweave.workspace import materialize
 
+# A sketch is exact up to 2**13 customers, and off by about 1% beyond that.
+SKETCH_BITS = 13
 
-def quarterly_sketches(purchases: DataFrame, precision_bits: int = 13) -> DataFrame:
-    """One HyperLogLog ``sketch`` per product and UTC quarter; 13 bits give about 1% error."""
+
+def quarterly_sketches(purchases: DataFrame) -> DataFrame:
+    """One theta ``sketch`` of the customers per product and UTC quarter.
+
+    Unlike HyperLogLog's, its estimate does not depend on the order of the rows.
+    """
     lines = purchases.dropna(subset=["customer_code", "asin", "ordered_at"])
     # The sketch would skip an empty string, so it is fed the hash of the code.
-    sketch = F.hll_sketch_agg(F.xxhash64("customer_code"), precision_bits).alias("sketch")
+    sketch = F.theta_sketch_agg(F.xxhash64("customer_code"), SKETCH_BITS).alias("sketch")
     return lines.groupBy("asin", utc_quarter("ordered_at").alias("period")).agg(sketch)
 
 
 def buyers_by_quarter(sketches: DataFrame) -> DataFrame:
     """Estimate the ``buyers`` of each product in each quarter."""
-    return sketches.select("asin", "period", F.hll_sketch_estimate("sketch").alias("buyers"))
+    return sketches.select("asin", "period", F.theta_sketch_estimate("sketch").alias("buyers"))
 
 
 def buyers_over(sketches: DataFrame, quarters: Sequence[str] | None = None) -> DataFrame:
     """Estimate each product's ``buyers`` over some or all quarters, each customer counted once."""
     chosen = sketches if quarters is None else sketches.where(F.col("period").isin(*quarters))
-    buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    buyers = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
     return chosen.groupBy("asin").agg(buyers.alias("buyers"))
 
 

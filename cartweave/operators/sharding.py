@@ -14,6 +14,8 @@ from cartweave.workspace import materialize
 # A task gets at least enough rows to be worth starting, and no more than it can sort in memory.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
+# The most tasks for a stage whose tasks stream their work rather than hold it.
+MAX_TASKS = 100_000
 
 
 def task_count(spark: SparkSession, rows: int, at_least: int = 2) -> int:

@@ -42,7 +42,8 @@ class StreamJob(ABC):
         """Start the job with a ``DataStreamWriter.trigger``, such as ``processingTime``.
 
         ``partitions`` is the number of state partitions, by default the session's number of
-        shuffle partitions. Spark fixes it at a job's first start.
+        shuffle partitions. Spark fixes it at a job's first start, and takes it from that session
+        setting, which is therefore overridden while the query starts.
         """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:

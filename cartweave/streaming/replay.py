@@ -1,8 +1,8 @@
 """Backfilling a stream job from a stored table.
 
-The rows are copied unchanged to an inbox in the job's folder, and streamed from there in several
-micro-batches, with state partitions sized for the table. A rerun carries on from the job's
-checkpoint.
+The rows are copied, once and unchanged, to an inbox in the job's folder, and streamed from there in
+several micro-batches. A rerun carries on with that copy from the job's checkpoint; later rows reach
+the job by being written to its inbox.
 """
 
 import math

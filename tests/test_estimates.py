@@ -108,6 +108,21 @@ def test_buyer_estimates_are_close_for_any_set_of_quarters(spark, folder, tmp_pa
     np.testing.assert_allclose([row[2] for row in found], [row[2] for row in exact], rtol=0.05)
 
 
+def test_a_large_audience_gets_one_estimate_despite_repeats_and_order(spark):
+    lines = spark.range(200_000).selectExpr(
+        "'A' AS asin", "string(id % 70000) AS customer_code", "timestamp(id * 150) AS ordered_at"
+    )
+
+    def estimates(rows):
+        sketches = audiences.quarterly_sketches(rows)
+        overall = audiences.buyers_over(sketches)
+        return rows_of(overall), rows_of(audiences.buyers_by_quarter(sketches))
+
+    in_order = estimates(lines.coalesce(1))
+    assert in_order == estimates(lines.union(lines).repartition(5))
+    assert in_order[0] == [("A", pytest.approx(70_000, rel=0.05))]
+
+
 def test_similar_audiences_are_exact_and_nearly_complete(spark, folder):
     sql = """
         WITH audience AS (
