@@ -13,6 +13,17 @@ from cartweave.functions.kernels import Batches
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def merge_leaders(leader: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given those so far and a 2-by-n array of further edges."""
+    leader, edges = leader.copy(), leader[edges]
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(leader, edges.max(axis=0), edges.min(axis=0))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+        edges = leader[edges]
+    return leader
+
+
 def local_leaders(batches: Batches) -> Batches:
     """For each node in a task's edges, the node of least draw that those edges connect it to.
 
@@ -29,13 +40,7 @@ def local_leaders(batches: Batches) -> Batches:
     node_draws = np.empty(len(nodes), dtype=np.int64)
     node_draws[codes] = draws
 
-    leader, edges = np.arange(len(nodes)), codes.reshape(2, -1)
-    while edges.size:
-        np.minimum.at(leader, edges.max(axis=0), edges.min(axis=0))
-        while (leader[leader] != leader).any():
-            leader = leader[leader]
-        edges = leader[edges]
-        edges = edges[:, edges[0] != edges[1]]
+    leader = merge_leaders(np.arange(len(nodes)), codes.reshape(2, -1))
     offers = {"node": nodes, "offered": nodes.take(leader), "draw": node_draws[leader]}
     yield pa.record_batch(offers)
 

@@ -11,34 +11,43 @@ from cartweave.operators.sharding import task_count
 from cartweave.workspace import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked product's ``component``, named by its least key, and that component's size.
+def component_roots(links: DataFrame) -> DataFrame:
+    """For each ``node`` in a two-column table of links, the ``root`` that its component shares.
 
     In each step, tasks merge the nodes that their own share of the edges connects, and the next
     step sees only the merged nodes that overlap. Leaders are drawn by a fresh hash each time, so
     even a long chain shrinks by a constant factor per step (Bögeholz, Brand and Todor, 2020).
     """
     pairs, merges = materialize(links.toDF("low", "high")), []
-    while (remaining := pairs.count()) or not merges:
+    offered = pairs.selectExpr("low node", "high offered", "0L draw").schema.toNullable()
+    remaining = pairs.count()
+    while remaining or not merges:
         draws = [F.xxhash64(F.lit(len(merges)), end).alias(f"{end}_draw") for end in pairs.columns]
         # Once few overlaps are left, one task can finish them in a single step.
         tasks = task_count(pairs.sparkSession, remaining, at_least=1 if merges else 2)
         offers = materialize(
-            pairs.repartition(tasks, "low", "high")
-            .select("*", *draws)
-            .mapInArrow(local_leaders, "node string, offered string, draw bigint")
+            pairs.repartition(tasks).select("*", *draws).mapInArrow(local_leaders, offered)
         )
+        if tasks == 1:
+            merges.append(offers.selectExpr("node", "offered AS leader"))
+            break
         leaders = offers.groupBy("node").agg(F.expr("min(struct(draw, offered)).offered AS leader"))
         merges.append(leaders)
         overlaps = lookup(offers, leaders, "node").select("offered", "leader")
         pairs = materialize(undirected_pairs(overlaps))
+        remaining = pairs.count()
 
     # Following the merges from the last, smallest step backwards touches each table once.
     *earlier, roots = merges
     for leaders in reversed(earlier):
         followed = lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
         roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
-    roots = materialize(roots.toDF("asin", "root"))
+    return materialize(roots.toDF("node", "root"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked product's ``component``, named by its least key, and that component's size."""
+    roots = component_roots(links).toDF("asin", "root")
     components = roots.groupBy("root").agg(
         F.min("asin").alias("component"), F.count("*").alias("component_size")
     )

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from cartweave.sources.filesystem import hadoop_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,13 +55,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _own_folders[table] = path
+    return table
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of a loop's state. Quicker than :func:`materialize`, but without sizes."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    table = rows.checkpoint()
+    _own_folders[table] = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    return table
+
+
+def discard(*tables: DataFrame | None) -> None:
+    """Remove the files of tables that :func:`materialize` or :func:`checkpoint` returned.
+
+    Any other DataFrame, even one derived from these, is left alone.
+    """
+    for table in tables:
+        if table is not None and (folder := _own_folders.pop(table, None)):
+            filesystem, location = hadoop_path(table.sparkSession, folder)
+            filesystem.delete(location, True)
 
 
 @contextmanager
