@@ -69,7 +69,7 @@ def _filtered_odds(odds: np.ndarray, bonds: np.ndarray) -> np.ndarray:
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, iterations: int
 ) -> np.ndarray:
-    """The minimum of a convex function that returns its value and gradient, by L-BFGS."""
+    """A minimum of a smooth function that returns its value and gradient, by L-BFGS."""
     point, history = start, deque(maxlen=8)
     value, gradient = objective(point)
     for _ in range(iterations):

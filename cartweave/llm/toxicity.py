@@ -31,6 +31,7 @@ _UNSEEN, _BIAS, _TRANSITION, _FIRST_FEATURE = range(4)
 
 # Until documents say otherwise, one token at even odds makes a document's odds even.
 _DEFAULT_SCALE = np.array([2 * np.log(4), 2.0])
+_WRONG_LABELS = 0.02
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,7 @@ class Training:
     min_lift: float = 8.0
     min_evidence: float = 10.0
     penalty: float = 0.2
-    iterations: int = 40
+    iterations: int = 30
 
 
 @dataclass(frozen=True)
@@ -247,12 +248,14 @@ def _fit_field(words: Words, tags: np.ndarray, training: Training) -> ToxicityMo
 
 
 def _fit_scale(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression of the document labels on the evidence."""
+    """Logistic regression of the document labels on the evidence, allowing for wrong labels."""
+    signs = np.where(toxic, 1.0, -1.0)
 
     def objective(scale: np.ndarray) -> tuple[float, np.ndarray]:
-        logits, drift = evidence @ scale, scale - _DEFAULT_SCALE
-        loss = np.logaddexp(0, logits).sum() - logits[toxic].sum() + drift @ drift / 20
-        return loss, (_logistic(logits) - toxic) @ evidence + drift / 10
+        agrees, drift = _logistic(signs * (evidence @ scale)), scale - _DEFAULT_SCALE
+        likelihood = _WRONG_LABELS + (1 - 2 * _WRONG_LABELS) * agrees
+        slopes = (1 - 2 * _WRONG_LABELS) * agrees * (1 - agrees) * signs / likelihood
+        return drift @ drift / 20 - np.log(likelihood).sum(), drift / 10 - slopes @ evidence
 
     return crf.minimise(objective, _DEFAULT_SCALE, iterations=100)
 
