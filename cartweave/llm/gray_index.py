@@ -53,26 +53,26 @@ def link_codes(codes: np.ndarray, others: np.ndarray | None, ends: list[int]) ->
         height += 1
     trees = [_build(side, height) for side in sides]
     offset = 0 if others is None else len(codes)
-    leaders = np.arange(sum(map(len, sides)))
+    everyone = np.concatenate(sides)
+    # Most of a dense cluster is connected by its neighbours in Gray order alone.
+    close = np.flatnonzero(np.bitwise_count(everyone[:-1] ^ everyone[1:]) < len(ends))
+    leaders, found, groups = np.arange(len(everyone)), [np.array([close, close + 1])], []
 
-    pending, found, groups = [(height, np.zeros((2, 1), np.int64))], [], None
+    pending = [(height, np.zeros((2, 1), np.int64))]
     while pending:
+        if not groups or sum(links.shape[1] for links in found) > len(leaders):
+            leaders, found = merge_leaders(leaders, np.hstack(found)), []
+            groups = [_common_leaders(part, height) for part in (leaders[: len(codes)], leaders[offset:])]
         level, pairs = pending.pop()
         pairs = _within_budget(pairs, trees[0][level], trees[-1][level], ends)
-        if groups:
-            left, right = groups[0][level][pairs[0]], groups[-1][level][pairs[1]]
-            pairs = pairs[:, (left != right) | (left < 0)]
+        left, right = groups[0][level][pairs[0]], groups[1][level][pairs[1]]
+        pairs = pairs[:, (left != right) | (left < 0)]
         if level:
             sizes = [len(trees[side][level - 1].ones) for side in (0, -1)]
             pending += [(level - 1, part) for part in _children(pairs, sizes, others is None)]
-        else:
-            pairs[1] += offset
-            found.append(pairs[:, pairs[0] != pairs[1]])
-        if found and (not pending or sum(links.shape[1] for links in found) > len(leaders)):
-            leaders, found = merge_leaders(leaders, np.hstack(found)), []
-            groups = [_common_leaders(side, height) for side in np.split(leaders, [offset])]
-            groups = groups[-len(sides) :]
-    return leaders
+        elif pairs.size:
+            found.append(pairs + [[0], [offset]])
+    return merge_leaders(leaders, np.hstack(found)) if found else leaders
 
 
 def _build(codes: np.ndarray, height: int) -> list[_Level]:
