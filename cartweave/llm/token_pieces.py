@@ -94,7 +94,8 @@ def sharded_pieces(
     """Every document's ids and end id in pieces of at most ``capacity``, one shard per partition.
 
     Shards hold about ``shard_bytes`` of text each, so their number grows with the corpus. Pieces
-    are dealt by a hash of their own, which spreads long documents, copies and repeated rows.
+    are dealt by a hash of their own, which spreads long documents, copies and repeated rows. Only
+    the shards of rows that are equal in id and text can depend on the input's partitioning.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
