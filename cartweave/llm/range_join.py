@@ -7,7 +7,6 @@ and is never compared pair by pair; that is where a crowd of near copies ends up
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.functions.kernels import to_matrix
-from cartweave.functions.numbers import ceil_div, hash_bucket
+from cartweave.functions.numbers import DEFAULT_SEED, ceil_div, hash_bucket, seeded_uniform
 from cartweave.graph.kernels import merge_leaders
 from cartweave.graph.partitions import component_roots
 from cartweave.operators.joins import lookup
-from cartweave.operators.ordering import top_per_group
 from cartweave.workspace import materialize
 
 TILE_ROWS = 16_384
@@ -27,7 +25,7 @@ TILE_ROWS = 16_384
 # Bounds are widened by this much, so that floating-point error never loses or invents a link.
 _SLACK = 1e-9
 _BLOCK_CELLS = 1 << 21
-_SLICE_CELLS = 1 << 20
+_SLICE_CELLS = 1 << 19
 _CELL = ["space", "cell", "core"]
 
 
@@ -46,7 +44,7 @@ def near_duplicate_vectors(
     null id links but names no component and is not kept. No rows give none, and other columns are
     ignored.
 
-    A label has up to ``max_pivots`` sampled pivots, and a task compares at most about
+    A label gets up to about ``max_pivots`` sampled pivots, and a task compares at most about
     ``tile_rows`` vectors with as many. Neither changes the result.
     """
     if not -1 <= min_cosine <= 1:
@@ -82,15 +80,15 @@ def near_duplicate_vectors(
 
 def _route(nodes: DataFrame, min_cosine: float, max_pivots: int) -> DataFrame:
     """One row for each cell in which a node is ``resident`` or that it visits."""
-    size = F.count("*")
-    wanted = F.least(F.ceil(F.sqrt(size) / 8) + 1, F.lit(max_pivots))
-    # A space is routed in slices, so that no task weighs too many vectors against the pivots.
+    size, draw = F.count("*"), seeded_uniform(DEFAULT_SEED, "embedding")
+    wanted = F.least(F.ceil(F.sqrt(size) / 8) + 2, F.lit(max_pivots))
     spaces = nodes.groupBy("space").agg(
-        wanted.alias("pivots"), ceil_div(size * wanted, _SLICE_CELLS).alias("slices")
+        F.greatest(wanted / size, F.min(draw)).alias("pivot_share"),
+        # A space is routed in slices, so that no task weighs too many vectors against the pivots.
+        ceil_div(size * wanted, _SLICE_CELLS).alias("slices"),
     )
-    drawn = top_per_group(nodes, ["space"], [F.xxhash64("embedding"), "node"], max_pivots)
-    drawn = materialize(drawn.join(spaces, "space").where("rank <= pivots"))
-    pivots = drawn.select("space", "rank", "embedding", _each_below("slices").alias("slice"))
+    drawn = materialize(lookup(nodes, spaces, "space").where(draw <= F.col("pivot_share")))
+    pivots = drawn.select("space", "node", "embedding", _each_below("slices").alias("slice"))
     members = nodes.drop("least_id")
     sliced = lookup(members, spaces, "space").select(
         *members.columns, hash_bucket(F.col("slices"), "node").cast("bigint").alias("slice")
@@ -102,7 +100,7 @@ def _route(nodes: DataFrame, min_cosine: float, max_pivots: int) -> DataFrame:
 
 def _route_slice(min_cosine: float, members: pa.Table, drawn: pa.Table) -> pa.Table:
     radius = math.sqrt(2 - 2 * min_cosine)
-    pivots = _unit(drawn.sort_by("rank")["embedding"])
+    pivots = _unit(drawn.sort_by("node")["embedding"])
     # A pivot close to an earlier one would split a crowd of near copies between two cells.
     pivots = pivots[~np.tril(pivots @ pivots.T >= min_cosine - _SLACK, -1).any(axis=1)]
     cosines = _unit(members["embedding"]) @ pivots.T
@@ -175,8 +173,10 @@ def _join_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
 
 def _link_cores(routed: DataFrame) -> DataFrame:
     members = routed.where("core AND resident").drop("embedding")
-    totals = members.groupBy(*_CELL).agg(F.sum("copies").alias("all"), F.min("node").alias("leader"))
-    linked = lookup(members, totals, _CELL).withColumn("links", F.col("all") - F.col("copies"))
+    totals = members.groupBy(*_CELL).agg(
+        F.sum("copies").alias("total"), F.min("node").alias("leader")
+    )
+    linked = lookup(members, totals, _CELL).withColumn("links", F.col("total") - F.col("copies"))
     return linked.where("links > 0").select("node", "links", "leader")
 
 
