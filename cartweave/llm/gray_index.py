@@ -62,7 +62,8 @@ def link_codes(codes: np.ndarray, others: np.ndarray | None, ends: list[int]) ->
     while pending:
         if not groups or sum(links.shape[1] for links in found) > len(leaders):
             leaders, found = merge_leaders(leaders, np.hstack(found)), []
-            groups = [_common_leaders(part, height) for part in (leaders[: len(codes)], leaders[offset:])]
+            by_side = leaders[: len(codes)], leaders[offset:]
+            groups = [_common_leaders(side, height) for side in by_side]
         level, pairs = pending.pop()
         pairs = _within_budget(pairs, trees[0][level], trees[-1][level], ends)
         left, right = groups[0][level][pairs[0]], groups[1][level][pairs[1]]

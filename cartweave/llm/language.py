@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.llm import transitions
-from cartweave.llm.arrays import bounds_of, owners, ranges, row_sums, structs, to_bytes
+from cartweave.llm.arrays import bounds_of, owners, ranges, structs, to_bytes
 from cartweave.llm.columns import map_text, whole_text, with_fields
 from cartweave.operators.ordering import top_per_group
 from cartweave.workspace import materialize
@@ -134,8 +134,8 @@ def fit(labelled: DataFrame, max_passages: int = 500, max_languages: int = 200)
     rows = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     rows = rows.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
     rows = rows.withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(rows.select("label", "draw").distinct(), ["label"], ["draw"], max_passages)
-    drawn = materialize(drawn)
+    draws = rows.select("label", "draw").distinct()
+    drawn = materialize(top_per_group(draws, ["label"], ["draw"], max_passages))
     languages = drawn.where("rank = 1").count()
     if languages > max_languages:
         raise ValueError(f"the labels name {languages} languages; at most {max_languages} fit")

@@ -86,27 +86,25 @@ class TemplateIndex:
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """Each text's matches in order. Of overlapping ones, the best aligned stays."""
-        words, found = folded_words(texts), [[] for _ in range(len(texts))]
+        words, found = folded_words(texts), []
         codes = np.asarray(pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1))
         for text, template, diagonal in self._candidates(words):
             wanted = self.words.codes[slice(*self.words.bounds[template : template + 2])]
             band = self._band_for(template)
             at = np.arange(diagonal - band, diagonal + len(wanted) + band)
             inside = (at >= words.bounds[text]) & (at < words.bounds[text + 1])
-            seen = np.where(inside, codes[words.codes.take(at, mode="clip")], -1)
-            score, matched, first, after = align(wanted, seen)
-            if matched >= self.needed[template]:
-                found[text].append((-score, len(wanted), template, at[first], at[after - 1], matched))
-
-        taken, kept = np.zeros(len(words.codes), bool), [[] for _ in found]
-        for alignments, chosen in zip(found, kept):
-            for _, length, template, first, last, matched in sorted(alignments):
-                if not taken[first : last + 1].any():
-                    taken[first : last + 1] = True
-                    span = words.starts[first], words.ends[last]
-                    chosen.append((self.names[template], template, *span, matched, matched / length))
-            chosen.sort(key=lambda match: match[2])
-        return pa.array(kept, _MATCHES)
+            best = align(wanted, np.where(inside, codes[words.codes.take(at, mode="clip")], -1))
+            if best.matched >= self.needed[template]:
+                rank = (-best.score, len(wanted), template)
+                found.append((*rank, text, at[best.first], at[best.after - 1], best.matched))
+
+        taken, kept = np.zeros(len(words.codes), bool), [{} for _ in range(len(texts))]
+        for _, length, template, text, first, last, matched in sorted(found):
+            if not taken[first : last + 1].any():
+                taken[first : last + 1] = True
+                name, span = self.names[template], (words.starts[first], words.ends[last])
+                kept[text][span] = (name, template, *span, matched, matched / length)
+        return pa.array([[by_span[span] for span in sorted(by_span)] for by_span in kept], _MATCHES)
 
     def _band_for(self, template: int | np.ndarray) -> np.ndarray:
         return np.minimum(self.band, self.lengths[template] // 3)
@@ -117,7 +115,8 @@ class TemplateIndex:
         first = np.searchsorted(self.hashes, hashes)
         counts = np.searchsorted(self.hashes, hashes, "right") - first
         postings, text = ranges(first, counts), np.repeat(text, counts)
-        template, diagonal = self.templates[postings], np.repeat(at, counts) - self.offsets[postings]
+        template = self.templates[postings]
+        diagonal = np.repeat(at, counts) - self.offsets[postings]
 
         # One line holds the diagonals of all texts and templates, with more than a band between.
         margin = self.lengths.max(initial=0) + 2 * self.band

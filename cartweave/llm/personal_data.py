@@ -121,7 +121,7 @@ def redact(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
 def score_graph(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
     """The trusted ``(pattern, confidence)`` and the discovered ``(instance, score)``.
 
-    ``edges`` has a row for each distinct ``pattern`` and ``instance``, and says if it is a ``seed``.
+    ``edges`` has one row per ``pattern`` and ``instance``, and says whether that is a ``seed``.
     """
     if settings.iterations < 1:
         raise ValueError("iterations must be at least 1")
@@ -158,8 +158,8 @@ def _with_spans(docs: DataFrame, name: str, settings: Bootstrap) -> DataFrame:
     mentions = materialize(texts.select("digest", F.inline_outer(_mentions(F.col("text")))))
     mentions = mentions.where("kind IS NOT NULL")
     is_seed = F.col("kind") != DISCOVERED
-    edges = mentions.select(F.explode("patterns").alias("pattern"), "instance", is_seed.alias("seed"))
-    edges = edges.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
+    edges = mentions.withColumn("pattern", F.explode("patterns"))
+    edges = edges.groupBy("pattern", "instance").agg(F.max(is_seed).alias("seed"))
     _, scores = score_graph(materialize(edges), settings)
 
     seeds = mentions.where(is_seed).withColumn("score", F.lit(1.0))

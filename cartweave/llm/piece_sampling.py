@@ -20,6 +20,7 @@ from cartweave.llm.arrays import bounded_slices, bounds_of, from_bytes, lists, r
 from cartweave.llm.columns import map_text
 
 _SPACE_MARK = "▁"
+_UNKNOWN = "\ufffd".encode()
 _CHUNK_BYTES = 1 << 20
 _CHANCE_BITS = 32
 
@@ -48,14 +49,14 @@ class PieceModel:
         its merges, and Zipf's law turns the ranks into probabilities.
         """
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         if not all(model.is_byte(byte_ids.tolist())):
             raise ValueError(f"{path} has no byte fallback, so it cannot encode every text")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = [i for i in range(len(model)) if not any(kind(i) for kind in special)]
 
         surfaces = [b""] * len(model)
-        surfaces[model.unk_id()] = "�".encode()
+        surfaces[model.unk_id()] = _UNKNOWN
         for byte, piece in enumerate(byte_ids):
             surfaces[piece] = bytes([byte])
         edges, ends = [{}], []
@@ -115,11 +116,12 @@ def decoded(ids: Column | str, model: PieceModel) -> Column:
 def _spell(model: PieceModel, rows: pa.Array) -> pa.Array:
     ids = np.asarray(rows.flatten().fill_null(-1))
     pieces = model.surfaces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(model.surfaces))))
-    data, piece_bounds = to_bytes(pieces.fill_null("�".encode()))
+    data, piece_bounds = to_bytes(pieces.fill_null(_UNKNOWN))
     counts = np.asarray(pc.list_value_length(rows).fill_null(0))
     texts = from_bytes(data, piece_bounds[bounds_of(counts)]).cast(pa.binary())
     if model.adds_space:
-        texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        trimmed = pc.binary_replace_slice(texts, 0, 1, "")
+        texts = pc.if_else(pc.starts_with(texts, " "), trimmed, texts)
     return pc.if_else(rows.is_valid(), texts, None)
 
 
@@ -229,7 +231,7 @@ def _matches(
         deeper = depth[nodes] > length
         nodes, states = nodes[deeper], states[deeper]
     raw = np.flatnonzero(~has_piece[character[last]])
-    found.append((raw, model.byte_ids[data[last[raw]]].astype(np.int32), np.ones(len(raw), np.int32)))
+    found.append((raw, model.byte_ids[data[last[raw]]], np.ones(len(raw), np.int32)))
     nodes, pieces, lengths = map(np.concatenate, zip(*found))
     order = np.argsort(nodes, kind="stable")
     return nodes[order], pieces[order], lengths[order]

@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's personal data: counts by kind, a digest of the seeds' spans, and all spans."""
+    """Every document's personal data: counts by kind, a digest of the seeds, and all spans."""
     found = personal_data.find(_documents(spark, data_dir))
 
     def listed(kind: str) -> Column:
@@ -99,7 +99,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """A sampled SentencePiece segmentation of every document, and whether it decodes to the text."""
+    """A sampled SentencePiece segmentation of every document, and whether it decodes exactly."""
     model = piece_sampling.PieceModel.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
     return piece_sampling.encode(_documents(spark, data_dir), model).select(
         "doc_id",

@@ -176,7 +176,8 @@ def _block_pairs(blocks: DataFrame, max_distance: int) -> DataFrame:
     share a top segment with which both begin or end.
     """
     rotations = range(max_distance + 1)
-    shifts = F.lit([[64 - end for end in gray_index.segment_ends(max_distance, r)] for r in rotations])
+    ends = [gray_index.segment_ends(max_distance, rotation) for rotation in rotations]
+    shifts = F.lit([[64 - end for end in own] for own in ends])
     tops = "array(shiftrightunsigned(first, shifts[0]), shiftrightunsigned(last, shifts[0]))"
     nodes = blocks.withColumn("shifts", shifts[F.col("rotation")])
     nodes = nodes.withColumn("top", F.explode(F.array_distinct(F.expr(tops))))

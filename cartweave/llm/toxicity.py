@@ -133,7 +133,9 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     distinct = texts.groupBy("label", "text").agg(F.max("spans").alias("spans"))
     size, draw = F.octet_length("text"), F.xxhash64("text", "label")
     taken = F.sum(size).over(Window.partitionBy("label").orderBy(size, draw))
-    sized = distinct.withColumns({"taken": taken, "draw": draw})
+    # One id may stand for many texts.
+    bounded = top_per_group(distinct, ["label"], [draw], training.max_texts)
+    sized = bounded.withColumns({"taken": taken, "draw": draw})
     return sized.where(F.col("taken").between(1, training.max_bytes))
 
 
@@ -180,7 +182,8 @@ def _tags_from_labels(words: Words, toxic: np.ndarray, training: Training) -> np
     """
     in_toxic, fresh = toxic[owners(words.bounds)], _in_fresh_wording(words.codes)
     size = len(words.vocabulary)
-    bad, good = (np.bincount(words.codes[fresh & side], None, size) for side in (in_toxic, ~in_toxic))
+    bad = np.bincount(words.codes[fresh & in_toxic], minlength=size)
+    good = np.bincount(words.codes[fresh & ~in_toxic], minlength=size)
     marked = np.zeros(size, bool)
     if bad.any() and good.any():
         share = bad.sum() / (bad.sum() + good.sum())

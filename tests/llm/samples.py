@@ -32,9 +32,9 @@ ODD_TEXTS = [
     "Two  WORDS",
     " leading and trailing \n",
     "a b c a b c a b c\na b c a b c a b c\n \n \n",
-    "ÉCOLE École école İstanbul ΟΔΟΣ straße é ́x",
-    "no break   and other　 spaces\x85 \x1c end\x00nul\x00a,",
-    "😀 emoji 👩‍👩‍👧 漢字かな ▁marked▁ \U0010ffff ﻿",
+    "ÉCOLE École école İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
+    "no\u00a0break\u00a0  and\u2028other\u3000 spaces\x85 \x1c end\x00nul\x00a,",
+    "😀 emoji 👩\u200d👩\u200d👧 漢字かな ▁marked▁ \U0010ffff \ufeff",
     "it's we'll <|endoftext|> <s> </s> <unk> <0x41> x.y,z!w a...b",
     "### $$$ <b>50% & more</b> | * |",
     "12345 67.89",

@@ -11,7 +11,11 @@ from cartweave.sources.tables import read_saved, small_table
 from tests.llm.samples import ODD_ROWS, ODD_TEXTS, prose
 
 # The syllables of three languages made up for the tests.
-SYLLABLES = {"aa": ["ka", "mi", "tor", "u"], "bb": ["sch", "ö", "ne", "pf"], "cc": ["да", "жи", "ло"]}
+SYLLABLES = {
+    "aa": ["ka", "mi", "tor", "u"],
+    "bb": ["sch", "ö", "ne", "pf"],
+    "cc": ["да", "жи", "ло"],
+}
 LABELLED = "lang string, text string"
 
 

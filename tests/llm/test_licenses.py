@@ -48,7 +48,8 @@ def test_alignment_equals_the_textbook_recurrence_within_the_band(band):
 
 
 def test_every_template_is_found_as_itself(index):
-    found = matches(index, *(f"{prose(1, 20)} {text.upper()} {prose(2, 9)}" for _, text in TEMPLATES))
+    texts = [f"{prose(1, 20)} {text.upper()} {prose(2, 9)}" for _, text in TEMPLATES]
+    found = matches(index, *texts)
     assert [[(m["license"], m["coverage"]) for m in row] for row in found] == [
         [(name, 1.0)] for name, _ in TEMPLATES
     ]

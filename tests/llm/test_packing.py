@@ -15,7 +15,7 @@ from cartweave.sources.tables import read_saved
 from tests.llm.samples import ODD_ROWS, prose
 from tests.support import rows_of
 
-CHARACTERS = "aZ9é́ßΣ漢😀's.,!|<  \n\t  \x85\x1c\x00"
+CHARACTERS = "aZ9é\u0301ßΣ漢😀's.,!|<  \n\t\u00a0\u2028\x85\x1c\x00"
 ROWS = [
     *ODD_ROWS,
     *((100 + i, prose(i, 1 + i * 7 % 150)) for i in range(200)),
@@ -106,7 +106,8 @@ def test_matrices_hold_every_id_with_its_segments_and_positions(documents, token
         matrices = token_matrices.Matrices.of(table)
         assert matrices.input_ids.shape == matrices.position_ids.shape == (len(table), 128)
         cells += matrices.input_ids.size
-        for row, ids, positions in zip(table.to_pylist(), matrices.input_ids, matrices.position_ids):
+        rows = zip(table.to_pylist(), matrices.input_ids, matrices.position_ids)
+        for row, ids, positions in rows:
             bounds = row["cu_seqlens"]
             assert (bounds[0], bounds[-1]) == (0, row["n_tokens"])
             assert set(ids[bounds[-1] :]) <= {7} and not positions[bounds[-1] :].any()

@@ -70,7 +70,7 @@ def test_broken_ids_decode_to_replacement_characters(spark, model):
     half_a_character = int(model.byte_ids[0xC3])
     rows = [([1, 2],), ([0, None, -5, 10**6],), ([half_a_character],), (None,)]
     texts = small_table(spark, rows, "ids array<int>").select(piece_sampling.decoded("ids", model))
-    assert_rows(texts, [("",), ("�" * 4,), ("�",), (None,)])
+    assert_rows(texts, [("",), ("\ufffd" * 4,), ("\ufffd",), (None,)])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "")]])

@@ -74,5 +74,6 @@ def test_no_rows_give_none(documents):
 def test_the_query_matches_brute_force(spark, data_dir):
     ids, texts = zip(*read_saved(spark, data_dir, "documents").select("doc_id", "text").collect())
     codes = [simhash_of(text) for text in texts]
-    expected = zip(ids, map("{:016x}".format, codes), least_reachable(within_distance(codes, 4), ids))
+    names = least_reachable(within_distance(codes, 4), ids)
+    expected = zip(ids, map("{:016x}".format, codes), names)
     assert_rows(queries.simhash_groups(spark, data_dir), expected)
