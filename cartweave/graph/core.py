@@ -6,49 +6,77 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartweave.functions.numbers import ceil_div, hash_bucket
 from cartweave.graph.kernels import peel_locally
+from cartweave.graph.partitions import component_roots
+from cartweave.operators import sharding
 from cartweave.operators.joins import lookup
 from cartweave.operators.ratings import CELL, both_sides, usable
-from cartweave.operators.sharding import task_count
-from cartweave.workspace import materialize
+from cartweave.workspace import discard, materialize, materialize_step
 
 # Most matrices settle within this many passes. After that, each pass follows its cascades.
 PLAIN_PASSES = 5
 
 _SIDES = ("user", "item")
+_NODE = ["side", "id"]
 
 
 def dense_core(ratings: DataFrame, min_partners: int = 5) -> DataFrame:
     """The largest set of cells in which every user and item has ``min_partners`` cells.
 
-    Thin users and items are peeled off until none is left. A cell's rating is its mean.
+    Thin users and items are peeled off until none is left. The cells are written once; each pass
+    only takes the peeled nodes' cells off a table of degrees. A cell's rating is its mean.
     """
     cells = materialize(usable(ratings).groupBy(*CELL).agg(F.avg("rating").alias("rating")))
+    ends = cells.select(both_sides())
+    alive = materialize(ends.groupBy(*_NODE).agg(F.count("*").alias("degree")))
     for finished_passes in count():
-        degrees = cells.select(both_sides()).groupBy("side", "id").agg(F.count("*").alias("degree"))
-        weak = materialize(degrees.where(F.col("degree") < 2 * min_partners))
-        thin = weak.where(F.col("degree") < min_partners)
-        if thin.isEmpty():
-            return cells
-        if finished_passes >= PLAIN_PASSES:
-            thin = materialize(_follow_cascades(cells, weak, min_partners))
-        for side in _SIDES:
-            cells = lookup(cells, _one_side(thin, side), f"{side}_id", "left_anti")
-        cells = materialize(cells)
+        if alive.where(F.col("degree") < min_partners).isEmpty():
+            break
+        peel = partial(_peel, alive, cells, min_partners, finished_passes)
+        alive, earlier = materialize_step(ratings.sparkSession, peel), alive
+        discard(earlier)
+    for side in _SIDES:
+        cells = lookup(cells, _one_side(alive, side), f"{side}_id", "left_semi")
+    return cells
+
+
+def _peel(alive: DataFrame, cells: DataFrame, min_partners: int, finished_passes: int) -> DataFrame:
+    """Remove the thin nodes, and take their cells off the degrees of the others."""
+    thin = alive.where(F.col("degree") < min_partners).select(*_NODE)
+    if finished_passes >= PLAIN_PASSES:
+        # The longer a cascade lasts, the stronger the nodes that it may yet bring down.
+        weak = alive.where(F.col("degree") < min_partners * (2 + finished_passes - PLAIN_PASSES))
+        thin = thin.union(_follow_cascades(cells, weak, min_partners)).distinct()
+    thin = materialize(thin)
+    of_users, of_items = (
+        lookup(cells, _one_side(thin, side), f"{side}_id", "left_semi") for side in _SIDES
+    )
+    partners = of_users.selectExpr("'item' AS side", "item_id AS id")
+    losses = partners.union(of_items.selectExpr("'user'", "user_id")).groupBy(*_NODE).count()
+    remaining = alive.join(thin, _NODE, "left_anti").join(losses, _NODE, "left")
+    return remaining.selectExpr(*_NODE, "degree - coalesce(count, 0) AS degree")
 
 
 def _follow_cascades(cells: DataFrame, weak: DataFrame, min_partners: int) -> DataFrame:
-    """The nodes that turn thin when each task keeps peeling its share of the weak nodes' cells.
+    """The nodes that turn thin when each connected group of weak nodes is peeled by one task.
 
-    A task sees only some of a node's losses, so it never removes a node of the core.
+    A group too large for a task is split. A task then sees only some of a node's losses, so it
+    still never removes a node of the core.
     """
     for side in _SIDES:
-        cells = lookup(cells, _one_side(weak, side), f"{side}_id", "left")
-    exposed = cells.where("user_degree IS NOT NULL OR item_degree IS NOT NULL")
-    tasks = task_count(cells.sparkSession, weak.agg(F.sum("degree")).first()[0], at_least=1)
-    peel = partial(peel_locally, min_degree=min_partners)
-    thin = exposed.repartition(tasks, *CELL).mapInArrow(peel, weak.drop("degree").schema)
-    return thin.distinct()
+        cells = lookup(cells, _one_side(weak, side), f"{side}_id")
+    names = {side: F.concat(F.lit(side), F.col(f"{side}_id").cast("string")) for side in _SIDES}
+    exposed = materialize(cells.drop("rating").withColumns(names))
+    rooted = lookup(exposed, component_roots(exposed.select(*_SIDES)).toDF("user", "root"), "user")
+    needed = ceil_div(F.count("*"), sharding.MAX_TASK_ROWS)
+    parts = rooted.groupBy("root").agg(needed.alias("parts"))
+    tasks = sharding.task_count(cells.sparkSession, exposed.count(), at_least=1)
+    part = hash_bucket(F.col("parts"), "user")
+    dealt = lookup(rooted, parts, "root").repartition(tasks, "root", part)
+    return dealt.select(*CELL, "user_degree", "item_degree").mapInArrow(
+        partial(peel_locally, min_degree=min_partners), weak.select(*_NODE).schema
+    )
 
 
 def _one_side(nodes: DataFrame, side: str) -> DataFrame:

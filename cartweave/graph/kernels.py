@@ -48,23 +48,28 @@ def local_leaders(batches: Batches) -> Batches:
 def peel_locally(batches: Batches, min_degree: int) -> Batches:
     """Remove a task's cells that have a thin end until none has, and yield those ``(side, id)``.
 
-    A cell carries ``user_degree`` and ``item_degree``, which are null for an end that is safe.
+    A cell carries ``user_degree`` and ``item_degree``. Each cell is visited at most twice.
     """
     held = list(batches)
     if not held:
         return
-    cells, sides = pa.Table.from_batches(held), []
+    cells, sides, ends, degrees = pa.Table.from_batches(held), [], [], []
     for side in ("user", "item"):
         ids, first, node = np.unique(cells[f"{side}_id"], return_index=True, return_inverse=True)
-        sides.append((side, ids, node, np.asarray(cells[f"{side}_degree"], dtype=float)[first]))
+        sides.append((side, ids, len(degrees)))
+        ends.append(node + len(degrees))
+        degrees += np.asarray(cells[f"{side}_degree"])[first].tolist()
+    own, partners = np.concatenate(ends), np.concatenate(ends[::-1])
+    partners, bounds = partners[own.argsort()], np.r_[0, np.bincount(own).cumsum()]
 
-    alive, lost = np.ones(len(cells), dtype=bool), None
-    while lost is None or lost.any():
-        lost = alive & np.any([degree[node] < min_degree for *_, node, degree in sides], axis=0)
-        alive &= ~lost
-        for *_, node, degree in sides:
-            np.subtract.at(degree, node[lost], 1)
-    for side, ids, _, degree in sides:
-        thin = ids[degree < min_degree]
+    frontier = [node for node, degree in enumerate(degrees) if degree < min_degree]
+    while frontier:
+        node = frontier.pop()
+        for partner in partners[bounds[node] : bounds[node + 1]].tolist():
+            degrees[partner] -= 1
+            if degrees[partner] == min_degree - 1:
+                frontier.append(partner)
+    for side, ids, first in sides:
+        thin = ids[np.array(degrees[first : first + len(ids)]) < min_degree]
         if len(thin):
             yield pa.record_batch({"side": pa.repeat(side, len(thin)), "id": thin})

@@ -8,7 +8,7 @@ from cartweave.graph.kernels import local_leaders
 from cartweave.operators.dictionary import with_key
 from cartweave.operators.joins import lookup
 from cartweave.operators.sharding import task_count
-from cartweave.workspace import materialize
+from cartweave.workspace import discard, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -28,6 +28,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         offers = materialize(
             pairs.repartition(tasks).select("*", *draws).mapInArrow(local_leaders, offered)
         )
+        discard(pairs)
         if tasks == 1:
             merges.append(offers.selectExpr("node", "offered AS leader"))
             break
@@ -65,7 +66,8 @@ def label_communities(links: DataFrame, iterations: int = 10) -> DataFrame:
     labels = neighbors.selectExpr("source", "source AS label").distinct()
     with message_passing(neighbors.union(labels), ids.count(), _most_voted) as vote:
         for _ in range(iterations):
-            labels = vote(labels)
+            labels, earlier = vote(labels), labels
+            discard(earlier)
     sizes = labels.groupBy("label").agg(F.count("*").alias("community_size"))
     communities = with_key(sizes, ids, "label", "community")
     members = with_key(labels, ids, "source", "asin")

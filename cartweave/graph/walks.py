@@ -1,5 +1,7 @@
 """Where a shopper who follows links at random ends up. Links must be distinct."""
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from cartweave.graph.edges import Combine, message_passing, numbered, without_se
 from cartweave.operators.dictionary import with_key
 from cartweave.operators.joins import lookup
 from cartweave.operators.sharding import sharded_by
-from cartweave.workspace import materialize
+from cartweave.workspace import discard, materialize
 
 _STEPS_PER_CYCLE = 14
 
@@ -26,10 +28,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     ids, links = numbered(links)
-    state = ids.selectExpr("product_id AS source", "0D AS score", "1D AS residual")
+    state, history = ids.selectExpr("product_id AS source", "0D AS score", "1D AS residual"), None
     with message_passing(_step_chances(links, damping), ids.count(), _inflow) as pass_on:
         while not state.where(F.abs("residual") > tolerance).isEmpty():
-            state = _improve_scores(_flow_history(pass_on, state))
+            history, earlier = _flow_history(pass_on, state), history
+            state = _improve_scores(history)
+            discard(earlier)
     normalised = F.col("score") / state.agg(F.avg("score")).scalar()
     return with_key(state, ids, "source", "asin").select("asin", normalised.alias("score"))
 
@@ -45,36 +49,43 @@ def _flow_history(pass_on: Combine, state: DataFrame) -> DataFrame:
 
     Adding a flow to the score lowers the residual by that flow less the next: its ``reliefs``.
     """
-    passes = flow = state.selectExpr("source", "0 AS step", "residual AS flow")
+    passes = [state.selectExpr("source", "0 AS step", "residual AS flow")]
     for _ in range(_STEPS_PER_CYCLE):
-        flow = pass_on(flow)
-        passes = passes.union(flow)
+        passes.append(pass_on(passes[-1]))
     flows = [f"sum(if(step = {step}, flow, 0))" for step in range(_STEPS_PER_CYCLE + 1)]
     reliefs = (f"{before} - {after}" for before, after in zip(flows, [*flows[1:], 0]))
-    history = passes.groupBy("source").agg(
+    by_node = reduce(DataFrame.union, passes).groupBy("source")
+    history = by_node.agg(
         F.expr(f"array({', '.join(flows)}) AS flows"),
         F.expr(f"array({', '.join(reliefs)}) AS reliefs"),
     )
-    return materialize(history.join(state, "source"))
+    history = materialize(history.join(state, "source"))
+    discard(*passes)
+    return history
 
 
 def _improve_scores(history: DataFrame) -> DataFrame:
     """Add the flows to the scores, weighted as in restarted GMRES (Saad and Schultz, 1986).
 
     Power iteration weights every flow 1. Correcting those weights to minimise the next residual
-    reaches the tolerance in about a third as many passes.
+    reaches the tolerance in about a third as many passes, but can stall. The correction is kept
+    only if it also lowers the residual's absolute sum, which power iteration is sure to shrink
+    by the damping factor with each pass. So the scores converge on every graph.
     """
     size = _STEPS_PER_CYCLE
     gram = gram_matrix(history, "reliefs", size + 1)
     scale = np.sqrt(np.diag(gram)[:size])
     scale[scale == 0] = 1
     normal = gram[:size, :size] / np.outer(scale, scale)
-    weights = 1 + np.linalg.lstsq(normal, gram[:size, size] / scale, rcond=1e-14)[0] / scale
-    return history.withColumn("weights", vectors.vector_literal(weights)).select(
-        "source",
-        (F.col("score") + vectors.dot("flows", "weights", size)).alias("score"),
-        (F.col("flows")[0] - vectors.dot("reliefs", "weights", size)).alias("residual"),
-    )
+    fitted = 1 + np.linalg.lstsq(normal, gram[:size, size] / scale, rcond=1e-14)[0] / scale
+    weighted = history.withColumn("weights", vectors.vector_literal(fitted))
+    residual = F.col("flows")[0] - vectors.dot("reliefs", "weights", size)
+    last_flow = F.col("flows")[size]
+    if not weighted.agg(F.sum(F.abs(residual)) < F.sum(F.abs(last_flow))).first()[0]:
+        weighted = history.withColumn("weights", vectors.vector_literal(np.ones(size)))
+        residual = last_flow
+    score = F.col("score") + vectors.dot("flows", "weights", size)
+    return weighted.select("source", score.alias("score"), residual.alias("residual"))
 
 
 def walk_endings(
@@ -102,11 +113,10 @@ def walk_endings(
         while not state.where(F.col("pending") > max_pending).isEmpty():
             pushed = steps.join(state.where(is_pushed)).select("source", "ending", arrived, arrived)
             kept = state.withColumn("pending", F.when(is_pushed, 0).otherwise(F.col("pending")))
-            state = materialize(
-                kept.union(pushed)
-                .groupBy("node", "ending")
-                .agg(F.sum("score").alias("score"), F.sum("pending").alias("pending"))
-            )
+            sums = (F.sum(name).alias(name) for name in ("score", "pending"))
+            earlier = state
+            state = materialize(kept.union(pushed).groupBy("node", "ending").agg(*sums))
+            discard(earlier)
     likely = state.where((F.col("node") != F.col("ending")) & (F.col("score") >= min_score))
     keyed = with_key(with_key(likely, ids, "node", "asin"), ids, "ending", "rec_asin")
     return keyed.select("asin", "rec_asin", "score")

@@ -1,41 +1,86 @@
-"""Least-squares steps as joins and sums, for what MLlib's ALS cannot do.
+"""Least-squares steps for what MLlib's ALS cannot do: start from given vectors, or solve a few.
 
-MLlib can neither start from given vectors nor solve for a few new users. Here each vector's
-normal equations are plain sums over its ratings, so the ratings of a hot key are reduced by many
-tasks, and ids can be of any type and number.
+The ratings are laid out in blocks once and stay there; each step sends every vector to the blocks
+that rate it. A vector's normal equations are plain sums, so a hot key can span many blocks.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartweave.functions import kernels
-from cartweave.functions.kernels import Batches, from_matrix, sum_runs, to_matrix, unpack_symmetric
-from cartweave.functions.numbers import seeded_uniform
+from cartweave.functions.kernels import from_matrix, sum_runs, to_matrix, unpack_symmetric
+from cartweave.functions.numbers import hash_bucket, seeded_uniform
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
 from cartweave.operators.joins import lookup
-from cartweave.operators.sharding import ShardedTable, sharded_by
-from cartweave.workspace import materialize
+from cartweave.operators.ratings import CELL
+from cartweave.operators.sharding import cached, split_hot_keys
+from cartweave.workspace import discard, materialize
+
+# A task holds a block's ratings, the vectors that they need, and the sums of their keys.
+BLOCK_RATINGS = 1_000_000
+
+_RATINGS_AT_ONCE = 10_000
+
+
+@dataclass(frozen=True)
+class RatingBlocks:
+    """Cached ``rows (block, key, other, rating)``, and the ``routes (other, block)`` to them."""
+
+    key: str
+    count: int
+    has_split_keys: bool
+    rows: DataFrame
+    routes: DataFrame
+
+
+@contextmanager
+def rating_blocks(ratings: DataFrame, key: str) -> Iterator[RatingBlocks]:
+    """Lay the ratings out for solving the vectors of ``key``, for the duration of the block."""
+    (other,), table = set(CELL) - {key}, split_hot_keys(ratings, key, BLOCK_RATINGS)
+    rows = table.rows.select(
+        hash_bucket(table.partitions, *table.layout).alias("block"),
+        F.col(key).alias("key"),
+        F.col(other).alias("other"),
+        F.col("rating").cast("double"),
+    )
+    placed = rows.repartitionById(table.partitions, F.col("block"))
+    needed = rows.select("other", F.col("block").alias("route")).distinct()
+    with (
+        cached(placed.sortWithinPartitions("block", "key")) as held,
+        cached(needed.repartition(table.partitions, "other")) as routes,
+    ):
+        yield RatingBlocks(key, table.partitions, table.hot_keys is not None, held, routes)
 
 
 def fold_in(
     ratings: DataFrame, items: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each user's best ``(user_id, rating_count, features)`` for the given item vectors."""
-    with sharded_by(ratings, "user_id") as by_user:
-        return materialize(_solve(by_user, items, settings))
+    with rating_blocks(ratings, "user_id") as by_user:
+        return materialize(solve(by_user, items, settings))
 
 
 def alternate(
     ratings: DataFrame, users: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS
 ) -> FactorModel:
     """Train from the given user vectors, solving items and then users in each iteration."""
-    with sharded_by(ratings, "user_id") as by_user, sharded_by(ratings, "item_id") as by_item:
+    earlier = ()
+    with rating_blocks(ratings, "user_id") as by_user, rating_blocks(ratings, "item_id") as by_item:
         for _ in range(settings.iterations):
-            items = materialize(_solve(by_item, users, settings).drop("rating_count"))
-            users = materialize(_solve(by_user, items, settings).drop("rating_count"))
+            items = _step(by_item, users, settings)
+            users = _step(by_user, items, settings)
+            discard(*earlier)
+            earlier = users, items
     return FactorModel(users, items)
 
 
@@ -46,23 +91,33 @@ def refresh(
     settings: AlsSettings = DEFAULT_SETTINGS,
     sweeps: int = 2,
 ) -> FactorModel:
-    """Re-solve the users and items of the ``arrived`` rows against all their ``ratings``."""
-    touched = {side: arrived.select(side).distinct() for side in ("user_id", "item_id")}
-
-    def history(side: str):
-        return sharded_by(lookup(ratings, touched[side], side, "left_semi"), side)
-
-    def updated(stored: DataFrame, rated: ShardedTable, fixed: DataFrame) -> DataFrame:
-        untouched = stored.join(touched[rated.key], rated.key, "left_anti")
-        return materialize(untouched.union(_solve(rated, fixed, settings).drop("rating_count")))
+    """Re-solve the users and items of the ``arrived`` rows against all their ``ratings``.
+
+    The ratings are scanned once. The sweeps see only those vectors and the ones they are rated
+    with; the rest of the model is added to the result without being copied.
+    """
+    touched = {side: arrived.select(side).distinct() for side in CELL}
+    for side in CELL:
+        flags = touched[side].withColumn(f"new_{side}", F.lit(True))
+        ratings = lookup(ratings, flags, side, "left")
+    relevant = materialize(ratings.where("new_user_id OR new_item_id"))
+    untouched, context = {}, {}
+    for side, stored in zip(CELL, (model.users, model.items)):
+        untouched[side] = stored.join(touched[side], side, "left_anti")
+        rated_with = untouched[side].join(relevant.select(side).distinct(), side, "left_semi")
+        context[side] = materialize(rated_with)
 
     new_items = touched["item_id"].join(model.items, "item_id", "left_anti")
-    items = model.items.union(starting_vectors(new_items, settings))
-    with history("user_id") as by_user, history("item_id") as by_item:
+    items = model.items.join(touched["item_id"], "item_id", "left_semi")
+    items = items.union(starting_vectors(new_items, settings))
+    with (
+        rating_blocks(relevant.where("new_user_id"), "user_id") as by_user,
+        rating_blocks(relevant.where("new_item_id"), "item_id") as by_item,
+    ):
         for _ in range(sweeps):
-            users = updated(model.users, by_user, items)
-            items = updated(model.items, by_item, users)
-    return FactorModel(users, items)
+            users = _step(by_user, items.union(context["item_id"]), settings)
+            items = _step(by_item, users.union(context["user_id"]), settings)
+    return FactorModel(untouched["user_id"].union(users), untouched["item_id"].union(items))
 
 
 def starting_vectors(ids: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -71,7 +126,7 @@ def starting_vectors(ids: DataFrame, settings: AlsSettings = DEFAULT_SETTINGS) -
     return ids.withColumn("features", F.array(*draws))
 
 
-def _solve(rated: ShardedTable, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+def solve(rated: RatingBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
     """The best vector for each key of ``rated``, given the other side's ``fixed`` vectors."""
     # The closures below go to the executors, so they hold plain values rather than the settings.
     size, penalty = settings.rank, settings.penalty
@@ -92,20 +147,33 @@ def _solve(rated: ShardedTable, fixed: DataFrame, settings: AlsSettings) -> Data
         counts = count[:, 0].astype(np.int64)
         return pa.record_batch({"key": batch["key"], "rating_count": counts, "features": features})
 
-    def add_up(batches: Batches) -> Batches:
-        return sum_runs(map(terms, batches))
-
-    joined = rated.arrange(lookup(rated.rows, fixed, fixed.columns[0]))
-    joined = joined.selectExpr(f"{rated.key} AS key", "double(rating) AS rating", "features")
-    key = f"key {joined.schema['key'].dataType.simpleString()}"
+    key = f"key {rated.rows.schema['key'].dataType.simpleString()}"
     schema = f"{key}, rating_count bigint, features array<double>"
-    if rated.hot_keys is None:
-        solved = joined.mapInArrow(lambda batches: map(solution, add_up(batches)), schema)
-    else:
+    is_final = not rated.has_split_keys
+    block_schema = StructType.fromDDL(schema if is_final else f"{key}, sums array<double>")
+    arrow_schema = to_arrow_schema(block_schema)
+
+    def add_up(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
+        features = vectors["features"].combine_chunks()
+        found = ratings.append_column("vector", pc.index_in(ratings["other"], vectors["id"]))
+        batches = filter(len, found.drop_null().sort_by("key").to_batches(_RATINGS_AT_ONCE))
+        joined = (part.append_column("features", features.take(part["vector"])) for part in batches)
+        sums = sum_runs(map(terms, joined))
+        results = map(solution, sums) if is_final else sums
+        return pa.Table.from_batches((batch.cast(arrow_schema) for batch in results), arrow_schema)
+
+    sent = rated.routes.join(fixed.toDF("other", "features"), "other")
+    sent = sent.withColumnRenamed("other", "id").repartitionById(rated.count, F.col("route"))
+    blocks = rated.rows.groupBy("block").cogroup(sent.groupBy("route"))
+    solved = blocks.applyInArrow(add_up, block_schema)
+    if not is_final:
         solved = (
-            joined.mapInArrow(add_up, f"{key}, sums array<double>")
-            .repartition(rated.partitions, "key")
+            solved.repartition(rated.count, "key")
             .sortWithinPartitions("key")
             .mapInArrow(lambda batches: map(solution, sum_runs(batches)), schema)
         )
     return solved.withColumnRenamed("key", rated.key)
+
+
+def _step(rated: RatingBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
+    return materialize(solve(rated, fixed, settings).drop("rating_count"))

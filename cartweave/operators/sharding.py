@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,23 +44,40 @@ class ShardedTable:
             state = state.join(F.broadcast(self.hot_keys), self.key, "left").select(
                 *state.columns, F.explode(every_shard).alias("shard")
             )
-        return self.rows.join(state.hint("merge"), self._layout).drop("shard")
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay out rows derived from this table like it. Spark skips this if they still are."""
-        return rows.repartition(self.partitions, *self._layout).sortWithinPartitions(*self._layout)
+        return self.rows.join(state.hint("merge"), self.layout).drop("shard")
 
     @property
-    def _layout(self) -> list[str]:
+    def layout(self) -> list[str]:
+        """The columns that decide a row's partition."""
         return [self.key] if self.hot_keys is None else [self.key, "shard"]
 
 
 @contextmanager
 def sharded_by(rows: DataFrame, key: str) -> Iterator[ShardedTable]:
     """Cache ``rows`` by ``key`` for the duration of the block. They are read up to three times."""
+    table = split_hot_keys(rows, key)
+    arranged = table.rows.repartition(table.partitions, *table.layout)
+    with cached(arranged.sortWithinPartitions(*table.layout)) as held:
+        yield replace(table, rows=held)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows``, and their partitioning, on the executors for the duration of the block."""
+    rows.persist()
+    try:
+        # Spark relies on a cached table's partitioning only once the table has been computed.
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def split_hot_keys(rows: DataFrame, key: str, task_rows: int = MAX_TASK_ROWS) -> ShardedTable:
+    """Choose the partitions and shards of ``rows``, without moving them yet."""
     sizes = rows.groupBy(key).count()
     count, largest = (value or 0 for value in sizes.agg(F.sum("count"), F.max("count")).first())
-    partitions = task_count(rows.sparkSession, count)
+    partitions = max(task_count(rows.sparkSession, count), math.ceil(count / task_rows))
     shard_size = max(math.ceil(count / partitions / 4), MIN_TASK_ROWS)
 
     hot_keys = None
@@ -71,11 +88,4 @@ def sharded_by(rows: DataFrame, key: str) -> Iterator[ShardedTable]:
         salted = materialize(rows.withColumn("salt", F.monotonically_increasing_id()))
         shard = hash_bucket(F.coalesce("shards", F.lit(1)), "salt").alias("shard")
         rows = salted.join(F.broadcast(hot_keys), key, "left").select(*rows.columns, shard)
-
-    cached = ShardedTable(rows, key, partitions, hot_keys).arrange(rows).persist()
-    try:
-        # Spark relies on a cached table's partitioning only once the table has been computed.
-        cached.write.format("noop").mode("append").save()
-        yield ShardedTable(cached, key, partitions, hot_keys)
-    finally:
-        cached.unpersist()
+    return ShardedTable(rows, key, partitions, hot_keys)

@@ -9,7 +9,7 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -53,11 +53,14 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, and read it back in ``spark`` or its session."""
     spark = spark or rows.sparkSession
+    return _store(rows, spark, scratch_folder(spark))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``step`` returns, and remove the scratch tables that it made on the way."""
     path = scratch_folder(spark)
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _own_folders[table] = path
-    return table
+    with scratch_scope(spark):
+        return _store(step(), spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -96,6 +99,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         filesystem.delete(location, True)
 
 
+def _store(rows: DataFrame, spark: SparkSession, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder)
+    table = spark.read.schema(rows.schema).parquet(new_folder)
+    _own_folders[table] = new_folder
+    return table
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cartweave-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -56,6 +56,20 @@ def assert_matches_sql(result, folder, sql):
     assert_rows(actual, rows_of(expected))
 
 
+def shuffled_columns(rows):
+    """Run a DataFrame, and list the column names of each shuffle, apart from those of caches."""
+    rows.collect()
+    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            found.append(list(node.schema().fieldNames()))
+        pending += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def _as_table(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 
