@@ -2,35 +2,51 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables,
 and works on all that the stage before it kept. All but the last keep the documents' columns.
-Nulls, empty and very long texts, ties, repeated rows, empty tables and extra columns have the
-results that each stage's operator states.
+
+In every stage, texts of any length are read whole, a null text counts as empty, and no rows give
+none. Other columns may be null or have any name: they are passed on untouched, until packing
+leaves them behind.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.llm import personal_data, quality, queries, simhash, toxicity
 from cartweave.sources.tables import read_saved
-from cartweave.workspace import discard, materialize
+from cartweave.workspace import discard, materialize_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labels calls toxic. Null and empty texts stay."""
+    """Drop the rows that a model fitted on the folder's labels scores 0.5 or more.
+
+    Empty texts stay, and repeated rows stay or go together.
+    """
     return toxicity.remove_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive or incompressible."""
+    """Drop texts that are empty, too short, repetitive or incompressible.
+
+    A text exactly at a limit stays, and repeated rows stay or go together.
+    """
     return quality.remove_low_quality(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of repeats, copies and near copies."""
+    """Keep exactly one row of each group of repeated rows, copies and near copies.
+
+    It has the least id; a null id comes last, and a tie goes by a hash. Empty texts are one group.
+    """
     return simhash.remove_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers, and recount ``n_chars``. Every row stays."""
+    """Replace personal data by markers, and recount ``n_chars``.
+
+    Every row stays, repeated ones too, and a null text stays null. Spans that overlap are merged.
+    """
     redacted = personal_data.redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -38,7 +54,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and pack it into sequences of even cost; one row per piece."""
+    """Tokenize and pack every row, repeated ones too, into sequences of even cost.
+
+    The result has one row per piece. An empty text is just the end id; ties go by ``doc_id``.
+    """
     return queries.packed_pieces(docs)
 
 
@@ -58,6 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_saved(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs, earlier = materialize(stage(spark, docs, sf_dir)), docs
+        docs, earlier = materialize_step(spark, partial(stage, spark, docs, sf_dir)), docs
         discard(earlier)
     return docs
