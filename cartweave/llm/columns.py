@@ -13,6 +13,9 @@ from cartweave.llm.arrays import bounded_slices, to_bytes
 # Working memory is a multiple of this many bytes of text, or of the longest text if that is more.
 CHUNK_BYTES = 2 << 20
 
+# By default, Spark does not cut files into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def doc_id() -> Column:
     """The ``doc_id`` column as a 64-bit integer."""
@@ -44,6 +47,13 @@ def map_text(
     return F.arrow_udf(apply, returns).asNondeterministic()(F.struct(whole_text(), *more))
 
 
+def spread_if_small(docs: DataFrame) -> DataFrame:
+    """Deal a table out over the cores if it is too small for its files to occupy them all."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return docs.repartition(cores) if size < cores * _LEAST_SPLIT_BYTES else docs
+
+
 def spare_name() -> str:
     """A name for a temporary column that cannot clash with a caller's."""
     return f"_{uuid.uuid4().hex}"

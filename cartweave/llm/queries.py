@@ -17,7 +17,7 @@ from cartweave.llm import (
     token_matrices,
     toxicity,
 )
-from cartweave.llm.columns import doc_id
+from cartweave.llm.columns import doc_id, spread_if_small
 from cartweave.llm.license_texts import standard_templates
 from cartweave.llm.token_pieces import Tokenizer
 from cartweave.sources.tables import read_saved, table_path
@@ -138,7 +138,8 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_saved(spark, data_dir, "documents").select(doc_id(), F.col("text").cast("string"))
+    docs = spread_if_small(read_saved(spark, data_dir, "documents"))
+    return docs.select(doc_id(), F.col("text").cast("string"))
 
 
 def _fold(folds: int) -> Column:
