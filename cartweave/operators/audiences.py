@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.times import utc_quarter
@@ -38,16 +38,12 @@ def buyers_over(sketches: DataFrame, quarters: Sequence[str] | None = None) -> D
 
 
 def similar_audiences(
-    purchases: DataFrame, min_jaccard: float = 0.4, min_customers: int = 5, bands: int = 40
+    purchases: DataFrame, min_jaccard: float = 0.4, min_customers: int = 5
 ) -> DataFrame:
-    """Pairs of products with much the same customers, as ``(asin_a, asin_b, jaccard)``.
-
-    Candidates come from min-hashing and are then checked exactly, so every pair returned
-    qualifies. With the defaults, a pair at the threshold is missed with a chance below 0.4%.
-    """
+    """Every pair of products with much the same customers, as ``(asin_a, asin_b, jaccard)``."""
     audience = materialize(purchases.select("asin", "customer_code").dropna().distinct())
     candidates = materialize(
-        _colliding_products(audience, min_customers, bands)
+        sharing_a_rare_customer(audience, min_jaccard, min_customers)
         .where(F.col("smaller_size") / F.col("larger_size") >= min_jaccard)
         .distinct()
     )
@@ -65,21 +61,33 @@ def similar_audiences(
     )
 
 
-def _colliding_products(audience: DataFrame, min_customers: int, bands: int) -> DataFrame:
-    """Pairs of products whose audiences have the same least and greatest hash in some band.
+def sharing_a_rare_customer(
+    audience: DataFrame, min_jaccard: float, min_customers: int
+) -> DataFrame:
+    """Pairs that share one of their rarest customers, as all similar ones do (Xiao et al., 2008).
 
-    Those are two different customers, so one customer who buys everything cannot fill a bucket.
+    With each audience in order of rarest customer first, two that must share n customers share
+    one before their last n - 1. So those who buy everything come last, and make no candidates.
+    Equally rare customers are taken together, which spares sorting a best seller's audience.
     """
-    hashes = [f"xxhash64(customer, {band})" for band in range(bands)]
-    bucket_ids = ", ".join(f"xxhash64(min({value}), max({value}))" for value in hashes)
-    signatures = materialize(
-        audience.select("asin", F.xxhash64("customer_code").alias("customer"))
-        .groupBy("asin")
-        .agg(F.count("*").alias("size"), F.expr(f"array({bucket_ids})").alias("buckets"))
-        .where(F.col("size") >= min_customers)
+    rarities = audience.groupBy("customer_code").agg(F.count("*").alias("products"))
+    members = materialize(lookup(audience, rarities, "customer_code"))
+    product = Window.partitionBy("asin")
+    remaining = F.sum("count").over(product.orderBy(F.desc("products")))
+    levels = (
+        members.groupBy("asin", "products")
+        .count()
+        .withColumns({"size": F.sum("count").over(product), "remaining": remaining + 1e-9})
+        .where((F.col("size") >= min_customers) & (F.col("products") > 1))
+        .where(F.col("remaining") >= min_jaccard * F.col("size"))
     )
-    members = signatures.select(
-        F.explode("buckets").alias("bucket"), F.struct("size", "asin").alias("product")
+    # The smaller audience of a pair must share a greater part of itself.
+    leads = F.col("remaining") >= 2 * min_jaccard / (1 + min_jaccard) * F.col("size")
+    prefixes = lookup(members, levels, ["asin", "products"]).select(
+        "customer_code", F.struct("size", "asin").alias("product"), leads.alias("leads")
     )
-    pairs = pairs_within(members, ["bucket"], "product").select("first.*", "second.*")
+    prefixes = materialize(prefixes)
+    with_a_lead = prefixes.where("leads").select("customer_code").distinct()
+    useful = lookup(prefixes, with_a_lead, "customer_code", "left_semi")
+    pairs = pairs_within(useful, ["customer_code"], "product").select("first.*", "second.*")
     return pairs.toDF("smaller_size", "smaller", "larger_size", "larger")

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.text import fill_missing, has_text
 from cartweave.operators.joins import lookup
-from cartweave.operators.ordering import greatest_before
-
-# A product's visits are compared in chunks of 2**16 record ids, each in a task of its own.
-CHUNK_BITS = 16
+from cartweave.operators.ordering import greatest_before, range_number
 
 
 def listed_keys() -> Column:
@@ -76,7 +73,7 @@ def link_changes(records: DataFrame) -> DataFrame:
         visits.distinct(),
         keys=["asin"],
         order=["record_id"],
-        chunk=F.shiftright("record_id", CHUNK_BITS),
+        chunk=range_number(records, "record_id"),
         value=F.struct("record_id", "targets"),
         name="previous",
     )

@@ -10,8 +10,6 @@ from cartweave.workspace import materialize
 
 # A shortlist saves nothing on a product with fewer links than this, however many own it.
 MIN_HUB_LINKS = 64
-# The longest shortlist. An owner who would need a longer one has every path enumerated.
-MAX_SHORTLIST = 1000
 
 
 def customer_neighbors(purchases: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
@@ -40,11 +38,9 @@ def _unowned_votes(owned: DataFrame, links: DataFrame, k: int) -> DataFrame:
     if hubs:
         # Each owned product may take up one place of the shortlist.
         depths = owned.groupBy("owner").agg((F.count("*") + k).alias("depth"))
-        with_depth = materialize(lookup(owned, depths, "owner"))
-        shortlisted = hubs.holds() & (F.col("depth") <= MAX_SHORTLIST)
         counts = add_hub_paths(
-            _count_paths(with_depth.where(~shortlisted), links),
-            owners=hubs.members(with_depth.where(shortlisted)),
+            _count_paths(hubs.outside(owned), links),
+            owners=lookup(hubs.members(owned), depths, "owner"),
             targets=hubs.members(links),
         )
     else:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartweave.operators.sharding import MAX_TASKS, task_count
 from cartweave.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -54,6 +55,22 @@ def number_rows(rows: DataFrame, key: str, name: str, start: int = 0) -> DataFra
     return ranged.withColumn(name, range_start + row).drop("_position")
 
 
+def range_number(rows: DataFrame, column: str) -> Column:
+    """Number the ranges of a numeric column so that each holds about one task's share of rows.
+
+    The bounds are quantiles of the data, so the values may be sparse or bunched.
+    """
+    ranges = min(task_count(rows.sparkSession, rows.count()), MAX_TASKS)
+    shares = [number / ranges for number in range(1, ranges)]
+    bounds = F.lit(rows.approxQuantile(column, shares, 0.1 / ranges)).cast("array<double>")
+
+    def descend(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.col(column) >= F.get(bounds, passed + step - 1), step).otherwise(0)
+
+    steps = F.lit([1 << bit for bit in reversed(range(ranges.bit_length()))])
+    return F.aggregate(steps, F.lit(0), descend)
+
+
 def greatest_before(
     rows: DataFrame, keys: Sequence[str], order: Order, chunk: Column, value: Column, name: str
 ) -> DataFrame:

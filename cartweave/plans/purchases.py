@@ -93,5 +93,5 @@ def approx_product_buyers(
 
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products bought by largely the same customers; a few may be missed."""
+    """Pairs of products bought by largely the same customers, found through their rarest ones."""
     return audiences.similar_audiences(read_table(spark, data_dir, "purchases"))

@@ -3,10 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartweave.operators import baskets, feed, hubs, neighbors, ordering, pairs
+from cartweave.operators import audiences, baskets, hubs, neighbors, ordering, pairs, sharding
 from cartweave.operators.joins import lookup
 from cartweave.plans import catalog, evaluation, graph, purchases, ratings, streams
 from tests.odd_tables import START, write_tables
@@ -43,7 +45,7 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("hub_paths", [5000, 10], ids=["few hubs", "more hubs than bits"])
+@pytest.mark.parametrize("hub_paths", [5000, 10], ids=["few hubs", "many hubs"])
 def test_counting_through_hubs_is_exact(spark, skewed_dir, monkeypatch, hub_paths):
     monkeypatch.setattr(hubs, "HUB_PATHS", hub_paths)
     statements = {
@@ -58,7 +60,6 @@ def test_counting_through_hubs_is_exact(spark, skewed_dir, monkeypatch, hub_path
 def test_voting_through_hubs_is_exact(spark, skewed_dir, monkeypatch):
     monkeypatch.setattr(hubs, "HUB_PATHS", 100)
     monkeypatch.setattr(neighbors, "MIN_HUB_LINKS", 20)
-    monkeypatch.setattr(neighbors, "MAX_SHORTLIST", 70)
     statements = {
         purchases.customer_neighbor_recs: purchases.CUSTOMER_NEIGHBORS_SQL,
         graph.two_hop_recs: graph.TWO_HOP_SQL,
@@ -72,6 +73,37 @@ def test_a_basket_with_a_billion_pairs_is_not_expanded(spark):
     assert_rows(shelves, [*((f"{n:05d}", 49_999) for n in range(10)), ("00010", 10)])
 
 
+@pytest.mark.parametrize("count", [20, 100])
+def test_overlapping_huge_baskets_are_exact_and_spread_over_tasks(spark, monkeypatch, count):
+    held = np.random.default_rng(count).random((count, 2400)).argsort() < 1200
+    order, product = held.nonzero()
+    together, sold = held.T.astype(float) @ held, held.sum(axis=0)
+    similarity = together / (sold[:, None] + sold - together) - 2 * np.eye(2400)
+    best = np.lexsort((-together, -similarity))[:, :10]
+    expected = [(f"{a:04d}", n + 1, f"{b:04d}") for (a, n), b in np.ndenumerate(best)]
+
+    paths_by_tile, per_task = hubs.paths_by_tile, []
+
+    def measured(*sides):
+        rows = paths_by_tile(*sides).withColumn("task", F.spark_partition_id()).checkpoint()
+        per_task.extend(paths for _, paths in rows.groupBy("task").sum("hub_paths").collect())
+        return rows.drop("task")
+
+    monkeypatch.setattr(hubs, "paths_by_tile", measured)
+    lines = pa.table({"order_id": order, "asin": [f"{key:04d}" for key in product]})
+    shelves = baskets.also_bought(spark.createDataFrame(lines))
+    assert_rows(shelves.select("asin", "rank", "rec_asin"), expected)
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_two_resellers_make_no_candidate_pairs(spark):
+    own = "string(id), concat('b', id), concat('c', id)"
+    audience = spark.range(4000).selectExpr(
+        "string(id) AS asin", f"explode(array('first', 'second', {own})) AS customer_code"
+    )
+    assert audiences.sharing_a_rare_customer(audience, 0.4, 5).isEmpty()
+
+
 def test_chosen_pairs_are_counted_through_hubs(spark, monkeypatch):
     monkeypatch.setattr(hubs, "HUB_PATHS", 10)
     rows = [(order, asin) for order, basket in enumerate(["abcd", "abef", "ab"]) for asin in basket]
@@ -131,6 +163,13 @@ def test_numbering_continues_across_ranges(spark, configure):
     assert_rows(numbered, zip(sorted(map(str, range(999))), range(-5, 994)))
 
 
+def test_sparse_and_bunched_ids_fall_into_even_ranges(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MAX_TASK_ROWS", 1000)
+    rows = spark.range(10_000).selectExpr("if(id < 5000, id, shiftleft(id, 40)) AS id")
+    ranges = rows.groupBy(ordering.range_number(rows, "id").alias("range")).count()
+    assert [row["count"] for row in ranges.collect()] == [pytest.approx(1000, abs=250)] * 10
+
+
 def test_visits_are_compared_across_chunks(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(feed, "CHUNK_BITS", 5)
+    monkeypatch.setattr(sharding, "MAX_TASK_ROWS", 32)
     check_all(spark, data_dir, {catalog.link_changes: catalog.LINK_CHANGES_SQL})
