@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from cartweave.models import als, least_squares, tuning
-from cartweave.models.blend import Blend, Signals
+from cartweave.models.blend import EQUAL_WEIGHTS, FEATURES, Blend, Signals
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
-from cartweave.operators.holdout import dated_baskets
+from cartweave.operators import feed, sharding
+from cartweave.operators.holdout import dated_baskets, holdout_start
 from cartweave.plans import inputs, training
 from cartweave.plans.dump import REVIEWS_SQL
 from cartweave.plans.ratings import COPURCHASE_RATINGS_SQL
@@ -22,6 +23,7 @@ from tests.support import (
     rms,
     rows_of,
     run_sql,
+    shuffled_columns,
     vectors_of,
 )
 
@@ -93,9 +95,7 @@ def test_a_trained_model_is_optimal_accurate_and_repeatable(spark, data_dir, tmp
 
 
 @pytest.mark.parametrize("implicit", [False, True])
-@pytest.mark.parametrize("ratings_per_key", [10**6, 3], ids=["mllib", "joins"])
-def test_both_solvers_take_huge_ids(spark, odd_dir, monkeypatch, ratings_per_key, implicit):
-    monkeypatch.setattr(als, "MAX_MLLIB_RATINGS_PER_KEY", ratings_per_key)
+def test_training_takes_huge_ids(spark, odd_dir, implicit):
     ratings = inputs.usable_ratings(spark, odd_dir)
     if implicit:
         ratings = ratings.groupBy("user_id", "item_id").count().toDF(*ratings.columns)
@@ -106,6 +106,12 @@ def test_both_solvers_take_huge_ids(spark, odd_dir, monkeypatch, ratings_per_key
     assert_same_vectors(vectors_of(model.users), best_user_vectors(rows, items, implicit), 1e-3)
 
 
+def test_more_ids_than_can_be_numbered_are_refused(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(als, "MAX_MLLIB_ID", 5)
+    with pytest.raises(ValueError, match="more than 5 ids"):
+        als.fit(inputs.usable_ratings(spark, odd_dir))
+
+
 def test_held_out_error_beats_the_mean(spark, data_dir, tmp_path):
     result = training.train_evaluate(spark, data_dir, tmp_path)
     train_error, frame = check_predictions(spark, result, tmp_path)
@@ -183,6 +189,28 @@ def test_warm_start_takes_exactly_ten_iterations(spark, odd_dir):
     assert_rows(training.warm_start_refit(spark, odd_dir), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize("implicit", [False, True])
+def test_a_hot_user_is_solved_from_many_blocks(spark, odd_dir, monkeypatch, implicit):
+    monkeypatch.setattr(sharding, "MIN_TASK_ROWS", 5)
+    items = read_table(spark, odd_dir, "item_factors")
+    vectors = vectors_of(items)
+    rows = [(user, item, 1.0 + n % 4) for n, item in enumerate(vectors) for user in {-1, n // 2}]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double")
+    solved = least_squares.fold_in(ratings, items, AlsSettings(implicit=implicit))
+    expected = best_user_vectors(rows, vectors, implicit)
+    assert_same_vectors(vectors_of(solved.drop("rating_count")), expected, 1e-8)
+
+
+def test_a_least_squares_step_shuffles_only_vectors(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with least_squares.rating_blocks(inputs.usable_ratings(spark, odd_dir), "user_id") as blocks:
+        items = read_table(spark, odd_dir, "item_factors")
+        step = least_squares.solve(blocks, items, AlsSettings())
+        exchanges = shuffled_columns(step)
+    assert len(exchanges) == 2
+    assert all("features" in names and "rating" not in names for names in exchanges)
+
+
 def test_a_refresh_leaves_unmentioned_vectors_alone(spark, odd_dir):
     model, ratings = FactorModel.load(spark, odd_dir), inputs.usable_ratings(spark, odd_dir)
     arrived = spark.createDataFrame([(1, 2, 4.0)], ratings.schema)
@@ -242,19 +270,58 @@ def test_the_blend_beats_each_signal_on_baskets_it_never_saw(spark, data_dir, tm
     ids = read_table(spark, data_dir, "product_ids")
     model = FactorModel.load(spark, data_dir).translated(ids).save(tmp_path)
     members = dated_baskets(read_table(spark, data_dir, "purchases"))
-    signals = Signals(model, inputs.feed_links(spark, data_dir))
-    candidates = signals.given(members.where("NOT held_out")).checkpoint()
-    blend = Blend.fit(candidates, members.where("held_out AND order_id % 2 = 0"))
+    visits = read_table(spark, data_dir, "product_records")
+    links = feed.links(visits.where(visits["crawled_at"] < holdout_start(members)))
+    signals = Signals(model, links, members.where("NOT held_out"))
+    blend = Blend.fit(signals, members.where("held_out AND order_id % 2 = 0"))
 
     unseen = members.where("held_out AND order_id % 2 = 1").toPandas()[["order_id", "asin"]]
     bought_together = unseen.merge(unseen.rename(columns={"asin": "rec_asin"}))
-    blended_hits = len(blend.rank(candidates).toPandas().merge(bought_together))
-    frame = candidates.toPandas()
+    blended_hits = len(blend.rank(signals).toPandas().merge(bought_together))
+    by_model = dict.fromkeys(FEATURES, 0.0) | {"model_score": 1.0}
+    frame = signals.candidates(by_model, 10).toPandas()
     for signal in ("model_score", "linked", "together"):
         ordered = frame[frame[signal] > 0].sort_values([signal, "rec_asin"], ascending=False)
         assert blended_hits > len(ordered.groupby("asin").head(10).merge(bought_together))
 
 
+@pytest.mark.parametrize("weights", [(0.5, -0.25, 2, 1.1, 0.3, 0.7), (-0.5, 1, -2, -1.1, 0, -0.7)])
+def test_blended_lists_are_the_best_of_all_pairs(spark, weights):
+    rng, keys = np.random.default_rng(0), [f"K{number:02d}" for number in range(60)]
+    users, items = ({key: rng.normal(size=10) for key in keys[skip : skip + 45]} for skip in (0, 8))
+    links = {tuple(rng.choice(keys, 2).tolist()) for _ in range(150)}
+    baskets = [set(rng.choice(keys, size).tolist()) for size in [70, *[3] * 90]]
+    known = {*users, *items, *sum(links, ())}.union(*baskets)
+
+    def logit(a, b):
+        sold = [sum({*ends} <= basket for basket in baskets) for ends in ([a, b], [a], [b])]
+        scored = a in users and b in items
+        signals = [users[a] @ items[b] if scored else 0, scored, (a, b) in links, *np.log1p(sold)]
+        return sum(weight * signal for weight, signal in zip(weights, signals))
+
+    lists = {a: sorted(((logit(a, b), b) for b in known - {a}), reverse=True) for a in known}
+    expected = [(a, rank, b) for a in known for rank, (_, b) in enumerate(lists[a][:10], 1)]
+    model = FactorModel(
+        spark.createDataFrame([(k, v.tolist()) for k, v in users.items()], ["user_id", "features"]),
+        spark.createDataFrame([(k, v.tolist()) for k, v in items.items()], ["item_id", "features"]),
+    )
+    members = [(order, key) for order, basket in enumerate(baskets) for key in basket]
+    signals = Signals(
+        model,
+        spark.createDataFrame(sorted(links), ["source_asin", "target_asin"]),
+        spark.createDataFrame(members, ["order_id", "asin"]),
+    )
+    ranked = Blend(0.0, dict(zip(FEATURES, weights))).rank(signals)
+    assert_rows(ranked.select("asin", "rank", "rec_asin"), expected)
+
+
+def test_a_blend_without_evidence_warns(spark, empty_dir, tmp_path):
+    with pytest.warns(UserWarning, match="teach nothing"):
+        assert hybrid_rerank(spark, empty_dir, tmp_path).isEmpty()
+    stored = dict(read_saved(spark, tmp_path, "blend_weights").collect())
+    assert stored == {"intercept": 0, **EQUAL_WEIGHTS}
+
+
 def test_blended_lists_are_ranked_chances(spark, odd_dir, tmp_path):
     frame = hybrid_rerank(spark, odd_dir, tmp_path).toPandas().sort_values(["asin", "rank"])
     assert len(frame) and frame.score.between(0, 1).all() and (frame.asin != frame.rec_asin).all()
