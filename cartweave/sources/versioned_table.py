@@ -87,13 +87,17 @@ class VersionedTable:
             segments[:count] = [self._write(self._merged(segments[:count]), compacted)]
         return True
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the given version."""
-        return self._merged(self._segments(before))
+    def read(self, before: int | None = None, only: Merge | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the given version.
 
-    def _merged(self, segments: list[_Segment]) -> DataFrame:
+        ``only`` picks rows by their keys before the merge, which then costs only what it keeps.
+        """
+        return self._merged(self._segments(before), only)
+
+    def _merged(self, segments: list[_Segment], only: Merge | None = None) -> DataFrame:
         folders = [f"{self.path}/{segment.name}" for segment in segments]
         rows = self.spark.read.schema(f"{self.schema}, {VERSION} bigint").parquet(*folders)
+        rows = only(rows) if only else rows
         return (self.merge(rows) if self.merge else rows).drop(VERSION)
 
     def _write(self, rows: DataFrame, segment: _Segment) -> _Segment:

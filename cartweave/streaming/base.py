@@ -16,6 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cartweave.sources.versioned_table import Merge, VersionedTable, upsert_by
 from cartweave.workspace import materialize, scratch_scope
 
+# State has no watermark to bound it, so it goes on disk unless the session chose otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _starting = threading.Lock()
 
 
@@ -43,12 +51,12 @@ class StreamJob(ABC):
 
         ``partitions`` is the number of state partitions, by default the session's number of
         shuffle partitions. Spark fixes it at a job's first start, and takes it from that session
-        setting, which is therefore overridden while the query starts.
+        setting, which is therefore overridden while the query starts. So are ``STATE_DEFAULTS``.
         """
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _shuffle_partitions(stream.sparkSession, partitions):
+        with _start_settings(stream.sparkSession, partitions):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
@@ -88,13 +96,18 @@ class UpsertJob(StreamJob):
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Override the setting just long enough for a starting query to take its copy."""
+def _start_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Override settings just long enough for a starting query to take its copy."""
     setting = "spark.sql.shuffle.partitions"
     with _starting:
         usual = spark.conf.get(setting)
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
         spark.conf.set(setting, partitions or usual)
+        for key in unset:
+            spark.conf.set(key, STATE_DEFAULTS[key])
         try:
             yield
         finally:
             spark.conf.set(setting, usual)
+            for key in unset:
+                spark.conf.unset(key)

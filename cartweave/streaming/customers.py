@@ -56,18 +56,22 @@ class SessionsJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._store(batch)
-        spans = _time_spans(arrived.withColumn("time", F.unix_micros("ordered_at")))
-        in_reach = (F.unix_micros("session_end") >= F.col("earliest") - micros(self.gap)) & (
-            F.unix_micros("session_start") <= F.col("latest") + micros(self.gap)
-        )
-        stored = _within(self._current(before=batch_id), spans, in_reach)
+        stored = self.sessions_near(arrived, before=batch_id)
         self.sessions.commit(journeys.session_changes(stored, arrived, self.gap), batch_id)
 
-    def result(self) -> DataFrame:
-        return self._current()
+    def sessions_near(self, lines: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored sessions that the lines could join. Other customers' are never merged."""
+        spans = _time_spans(lines.withColumn("time", F.unix_micros("ordered_at")))
+        gap = micros(self.gap)
+        starts_in_time = F.unix_micros("session_start") <= F.col("latest") + gap
+        stored = self.sessions.read(
+            before, only=lambda rows: lookup(rows, spans, "customer_code").where(starts_in_time)
+        )
+        ends_in_time = F.unix_micros("session_end") >= F.col("earliest") - gap
+        return stored.where(F.isnotnull("purchase_lines") & ends_in_time).drop("earliest", "latest")
 
-    def _current(self, before: int | None = None) -> DataFrame:
-        return self.sessions.read(before).where(F.isnotnull("purchase_lines"))
+    def result(self) -> DataFrame:
+        return self.sessions.read().where(F.isnotnull("purchase_lines"))
 
 
 class ConversionsJob(StreamJob):

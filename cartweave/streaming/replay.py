@@ -9,30 +9,45 @@ import math
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartweave.functions.numbers import hash_bucket
+from cartweave.functions.numbers import hash_bucket, total
 from cartweave.operators.sharding import task_count
 from cartweave.sources import filesystem, text_files
 from cartweave.streaming.base import StreamJob
 
+MAX_BATCH_BYTES = 8 * 2**30
 
-def replay_rows(job: StreamJob, rows: DataFrame, batches: int = 3) -> DataFrame:
-    """Stream a table through ``job``, and return the job's result."""
+
+def replay_rows(
+    job: StreamJob, rows: DataFrame, batches: int = 3, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Stream a table through ``job``, and return the job's result.
+
+    There are at least ``batches`` micro-batches, each of one file or at most ``max_bytes``.
+    """
     spark, inbox, count = job.spark, f"{job.folder}/inbox", rows.count()
     writer = rows.write.option("maxRecordsPerFile", math.ceil(count / batches))
     filesystem.write_once(spark, inbox, writer.mode("overwrite").parquet)
 
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    reader = spark.readStream.option("maxFilesPerTrigger", max(1, files // batches))
+    stored = spark.read.schema(rows.schema).parquet(inbox)
+    largest = stored.select(F.max("_metadata.file_size")).first()[0] or 1
+    files = min(len(stored.inputFiles()) // batches, max_bytes // largest)
+    reader = spark.readStream.option("maxFilesPerTrigger", max(1, files))
     job.catch_up(reader.schema(rows.schema).parquet(inbox), task_count(spark, count))
     return job.result()
 
 
-def replay_files(job: StreamJob, lines: DataFrame, batches: int = 3) -> DataFrame:
+def replay_files(
+    job: StreamJob, lines: DataFrame, batches: int = 3, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Stream a line table through ``job`` as text files, and return the job's result.
 
     The parts of a split file must arrive together, so the job catches up between deliveries.
+    There are at least ``batches`` of those, with at most ``max_bytes`` of text on average.
     """
+    size = lines.agg(total(F.octet_length("line_text"))).first()[0]
+    batches = max(batches, math.ceil(size / max_bytes))
     spark, inbox = job.spark, f"{job.folder}/inbox"
     for delivery in range(batches):
         files = lines.where(hash_bucket(batches, "file_name") == delivery)
