@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     dump, export = "a dump file, or a folder of them", "the CSV export"
     recommend = add("recommend", _recommend, dump, export)
+    recommend.add_argument("--single-file", action="store_true", help="write one file, not parts")
     evaluate = add("evaluate", _evaluate, dump, "a folder for the export, model and reports")
     publish = add("publish", _publish, dump, export)
     publish.add_argument("--work", required=True, help="a folder for the finished stages")
@@ -71,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, export, "a folder for the report tables")
     report.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+    report.add_argument("--wide", action="store_true", help="add the grid with a column per item")
     archive = add("archive", _archive, "a text file, or a folder of them", "the folder of tables")
     archive.add_argument("--table", choices=["dump_lines", "export_lines"], default="dump_lines")
     query = add("query", _query, "the folder of tables", "a folder for the result and other output")
@@ -106,7 +108,8 @@ def _spark_setting(text: str) -> tuple[str, str]:
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     """train on a dump and export recommendations for some products"""
-    jobs.recommend_job(spark, args.input, args.output, args.users, args.top, _model_settings(args))
+    options = args.users, args.top, _model_settings(args), args.single_file
+    jobs.recommend_job(spark, args.input, args.output, *options)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +124,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """compute the top titles and the score grid of an export"""
-    jobs.report_job(spark, args.input, args.output, args.seed)
+    jobs.report_job(spark, args.input, args.output, args.seed, args.wide)
 
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -41,7 +41,13 @@ def lines_beginning(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
 
     Most of a dump is irrelevant to any one job, and this drops it before the shuffle.
     """
-    return lines.where(F.col("line_text").rlike(f"^{SPACE}*+(?:{'|'.join([ID_LABEL, *patterns])})"))
+    return lines.where(_opens_or_begins(patterns))
+
+
+def blank_other_lines(lines: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Like :func:`lines_beginning`, but the other lines stay, empty, for counting."""
+    text = F.when(_opens_or_begins(patterns), F.col("line_text")).otherwise("")
+    return lines.withColumn("line_text", text)
 
 
 def assign_blocks(lines: DataFrame) -> DataFrame:
@@ -131,3 +137,7 @@ def links(records: DataFrame, *keep: str) -> DataFrame:
     return records.select(
         *keep, F.col("asin").alias("source_asin"), F.explode("similar_asins").alias("target_asin")
     )
+
+
+def _opens_or_begins(patterns: Sequence[str]) -> Column:
+    return F.col("line_text").rlike(f"^{SPACE}*+(?:{'|'.join([ID_LABEL, *patterns])})")

@@ -27,19 +27,20 @@ def nest_lists(ranked: DataFrame) -> DataFrame:
 
 
 def decode_items(ranked: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add each item's key as ``asin``; it is null for an unknown id."""
-    return with_key(ranked, dictionary, "item_id", "asin", "left")
+    """Add each item's key as ``asin``, or the missing marker for an unknown id."""
+    return with_key(ranked, dictionary, "item_id", "asin", "left").fillna(MISSING, ["asin"])
 
 
-def describe_items(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add the title and group of ``asin``, or the missing marker for an unknown product."""
+def describe_items(ranked: DataFrame, dictionary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add each item's key, title and group, with the missing marker for what is unknown."""
+    rows = with_key(ranked, dictionary, "item_id", "asin", "left")
     described = lookup(rows, catalog.select("asin", "title", "product_group"), "asin", "left")
     return described.fillna(MISSING, ["asin", "title", "product_group"])
 
 
 def export_rows(ranked: DataFrame, dictionary: DataFrame, catalog: DataFrame) -> DataFrame:
     """The export's columns, and ``rank``, for every recommendation."""
-    return describe_items(decode_items(ranked, dictionary), catalog).select(
+    return describe_items(ranked, dictionary, catalog).select(
         F.col("user_id").alias("userId"),
         "rank",
         F.col("item_id").alias("itemId"),

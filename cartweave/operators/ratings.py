@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.numbers import DEFAULT_SEED, is_finite, seeded_uniform
-from cartweave.operators.joins import lookup
 
 CELL = ("user_id", "item_id")
 TRAIN = "train"
@@ -25,10 +24,13 @@ def unit_ratings(encoded_links: DataFrame) -> DataFrame:
 
 def from_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Rate a customer's product by their number of order lines for it, and count those orders."""
-    per_order = lines.where(F.isnotnull("l_partkey")).groupBy("l_orderkey", "l_partkey").count()
     customers = orders.where(F.isnotnull("o_custkey")).withColumnRenamed("o_orderkey", "l_orderkey")
+    # Counting within orders reuses the join's partitioning, so the lines are shuffled once.
     return (
-        lookup(per_order, customers, "l_orderkey")
+        lines.where(F.isnotnull("l_partkey"))
+        .join(customers, "l_orderkey")
+        .groupBy("l_orderkey", "o_custkey", "l_partkey")
+        .count()
         .groupBy(F.col("o_custkey").alias("user_id"), F.col("l_partkey").alias("item_id"))
         .agg(F.sum("count").cast("double").alias("rating"), F.count("*").alias("order_count"))
     )

@@ -10,7 +10,7 @@ from cartweave.workspace import materialize, output_folder
 
 def parse_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every block of the dump, with its key, title, group and similar products."""
-    lines = read_table(spark, data_dir, "dump_lines")
+    lines = dump.blank_other_lines(read_table(spark, data_dir, "dump_lines"), dump.FIELD_LABELS)
     return dump.assemble_blocks(dump.assign_blocks(lines)).drop("block")
 
 

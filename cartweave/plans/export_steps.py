@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartweave.jobs import EXPORT_NAME
 from cartweave.operators import exports, reports
 from cartweave.plans.exports import SERVED_EXPORT_SQL, export_recs
-from cartweave.plans.inputs import EXPORT_CTES, SERVED_CTES, feed_catalog
+from cartweave.plans.inputs import EXPORT_CTES, SERVED_CTES, feed_catalog, lines_as_files
 from cartweave.plans.reports import TITLE_COUNTS_SQL
-from cartweave.sources import export_csv
+from cartweave.sources import export_csv, text_files
 from cartweave.sources.tables import read_table
 from cartweave.workspace import output_folder
 
@@ -23,19 +23,21 @@ WITH {SERVED_CTES} SELECT user_id, rank, item_id, rating::DOUBLE AS score FROM e
 
 
 def decode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The served entries with their items' keys, which are null for unknown ids."""
+    """The served entries with their items' keys, or the missing marker for unknown ids."""
     ids = read_table(spark, data_dir, "product_ids")
     return exports.decode_items(flatten_recs(spark, data_dir), ids)
 
 
 DECODED_ENTRIES_SQL = f"""
-SELECT e.*, asin FROM ({LIST_ENTRIES_SQL}) e LEFT JOIN product_ids ON product_id = item_id
+SELECT e.*, coalesce(asin, 'N/A') AS asin
+FROM ({LIST_ENTRIES_SQL}) e LEFT JOIN product_ids ON product_id = item_id
 """
 
 
 def enrich_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served entries with their items' keys, titles and groups."""
-    return exports.describe_items(decode_items(spark, data_dir), feed_catalog(spark, data_dir))
+    ids = read_table(spark, data_dir, "product_ids")
+    return exports.describe_items(flatten_recs(spark, data_dir), ids, feed_catalog(spark, data_dir))
 
 
 DESCRIBED_ENTRIES_SQL = f"""
@@ -69,11 +71,18 @@ FROM ({SERVED_EXPORT_SQL})
 
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good rows of past exports, each with the file and line that it came from."""
-    return export_csv.parse_export_lines(read_table(spark, data_dir, "export_lines")).rows
+    """The good rows of past exports' CSV files, each with its file and its line from 1."""
+    files = lines_as_files(spark, data_dir, "export_lines")
+    return export_csv.parse_export_lines(text_files.read_numbered_lines(spark, files)).rows
 
 
-LOCATED_EXPORT_ROWS_SQL = f"WITH {EXPORT_CTES} SELECT * FROM export_rows"
+LOCATED_EXPORT_ROWS_SQL = f"""
+WITH {EXPORT_CTES},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place FROM export_lines)
+SELECT export_rows.* REPLACE (place AS line_no)
+FROM export_rows JOIN numbered USING (file_name, line_no)
+"""
 
 
 def distinct_title_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
-import hashlib
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -47,24 +48,29 @@ def folder_url_path(spark: SparkSession, path: str) -> str:
     return folder.toUri().getRawPath().rstrip("/")
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename ``source`` to ``target``, which must not exist yet."""
-    filesystem, source_location = hadoop_path(spark, source)
-    _, target_location = hadoop_path(spark, target)
-    if filesystem.exists(target_location):
-        raise FileExistsError(target)
-    if not filesystem.rename(source_location, target_location):
-        raise OSError(f"could not move {source} to {target}")
+def begins_with(spark: SparkSession, path: str, text: str) -> bool:
+    """Whether ``path``, which must exist, is a file that begins with ``text``."""
+    filesystem, location = hadoop_path(spark, path)
+    if filesystem.getFileStatus(location).isDirectory():
+        return False
+    with closing(filesystem.open(location)) as stream:
+        return stream.readNBytes(len(text.encode())) == text.encode()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Write the content of the file ``source`` to the file ``target``."""
+    source_system, source_location = hadoop_path(spark, source)
+    target_system, target_location = hadoop_path(spark, target)
+    with closing(source_system.open(source_location)) as reading:
+        with closing(target_system.create(target_location)) as writing:
+            reading.transferTo(writing)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the name, size and modification time of every file under ``path``."""
-    filesystem, location = hadoop_path(spark, path)
-    listing, files = filesystem.listFiles(location, True), []
-    while listing.hasNext():
-        file = listing.next()
-        files.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+    """A digest of the name, size and modification time of every data file under ``path``."""
+    files = spark.read.option("recursiveFileLookup", True).load(str(path), "binaryFile")
+    hashes = F.xxhash64("path", "length", "modificationTime")
+    return "{}-{}".format(*files.agg(F.count("*"), F.bit_xor(hashes)).first())
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

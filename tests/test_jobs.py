@@ -122,9 +122,13 @@ def test_commands_pass_on_their_options(spark, dump_file, tmp_path):
         args.run(spark, args)
         return tmp_path / target
 
-    export = run("recommend", dump_file, "export", "--users", "2", "--top", "3", "--rank", "2")
+    options = "--users", "2", "--top", "3", "--rank", "2", "--single-file"
+    export = run("recommend", dump_file, "export", *options)
+    assert export.is_file()
     assert_rows(read_export(spark, export).groupBy("userId").count(), [(1, 3), (2, 3)])
-    assert not read_saved(spark, run("report", export, "report"), "top_titles").isEmpty()
+    report = run("report", export, "report", "--wide")
+    assert not read_saved(spark, report, "top_titles").isEmpty()
+    assert_rows(read_saved(spark, report, "score_matrix").select("user_id"), [(1,), (2,)])
 
     tables = run("archive", dump_file, "tables")
     assert_rows(read_saved(spark, run("query", tables, "out", "build_catalog"), "result"), CATALOG)
