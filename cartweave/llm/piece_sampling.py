@@ -19,6 +19,10 @@ from cartweave.llm import transitions
 from cartweave.llm.arrays import bounded_slices, bounds_of, from_bytes, lists, ranges, to_bytes
 from cartweave.llm.columns import map_text
 
+# A run without any certain boundary, such as one letter repeated, is given one about this often.
+# Only the pieces that would span it are ruled out, and no run holds up a task.
+MAX_STRETCH_BYTES = 4096
+
 _SPACE_MARK = "▁"
 _UNKNOWN = "\ufffd".encode()
 _CHUNK_BYTES = 1 << 20
@@ -146,10 +150,7 @@ def _sample(
     if model.adds_space:
         filled = np.diff(bounds) > 0
         data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + bounds_of(filled)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = ~inner.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _boundaries(inner, data, bounds)
     stretches = from_bytes(data, cuts).dictionary_encode()
     distinct, distinct_bounds = to_bytes(stretches.dictionary)
     lattice = _Lattice(model, alpha, distinct, distinct_bounds)
@@ -168,6 +169,18 @@ def _sample(
     return lists(ending_at[ends], np.searchsorted(ends, bounds))
 
 
+def _boundaries(inner: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ~inner.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    for stretch in np.flatnonzero(np.diff(cuts) > MAX_STRETCH_BYTES):
+        first, after = cuts[stretch : stretch + 2]
+        characters = np.flatnonzero((data[first:after] & 0xC0) != 0x80)
+        is_cut[first + characters[np.diff(characters // MAX_STRETCH_BYTES, prepend=0) > 0]] = True
+    return np.flatnonzero(is_cut)
+
+
 class _Lattice:
     """The pieces that can end at each byte of some stretches, with their filtered chances."""
 

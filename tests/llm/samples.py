@@ -39,6 +39,7 @@ ODD_TEXTS = [
     "### $$$ <b>50% & more</b> | * |",
     "12345 67.89",
     "z" * 3000,
+    "=" * 50_000 + "н" * 50_000,
     prose("long", 30_000),
 ]
 ODD_ROWS = [
