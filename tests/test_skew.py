@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartweave.operators import audiences, baskets, hubs, neighbors, ordering, pairs, sharding
 from cartweave.operators.joins import lookup
 from cartweave.plans import catalog, evaluation, graph, purchases, ratings, streams
+from cartweave.workspace import materialize
 from tests.odd_tables import START, write_tables
 from tests.support import assert_matches_sql, assert_rows, at_once
 
@@ -85,7 +86,7 @@ def test_overlapping_huge_baskets_are_exact_and_spread_over_tasks(spark, monkeyp
     paths_by_tile, per_task = hubs.paths_by_tile, []
 
     def measured(*sides):
-        rows = paths_by_tile(*sides).withColumn("task", F.spark_partition_id()).checkpoint()
+        rows = materialize(paths_by_tile(*sides).withColumn("task", F.spark_partition_id()))
         per_task.extend(paths for _, paths in rows.groupBy("task").sum("hub_paths").collect())
         return rows.drop("task")
 
