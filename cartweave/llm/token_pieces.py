@@ -26,8 +26,10 @@ SHARD_BYTES = 16 << 20
 # A sequence's id is its shard, shifted by this many bits, plus its number within the shard.
 SEQUENCE_BITS = 32
 
+# The more text a task reads, the fewer of its words are new to it, so small splits are merged.
+_TASK_BYTES = 128 << 20
 _CHUNK_BYTES = 8 << 20
-_MAX_CACHE_BYTES = 24 << 20
+_MAX_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 # No word can hold this, because words are cut between a letter and a comma.
 _SEPARATOR = "\x00a,"
@@ -100,9 +102,10 @@ def sharded_pieces(
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     texts = docs.select(doc_id(), whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text") + F.lit(_DOCUMENT_BYTES).cast("bigint")))
-    shards = math.ceil((size.first()[0] or 1) / shard_bytes)
-    pieces = texts.mapInArrow(partial(_cut_documents, tokenizer, capacity), _PIECES)
+    size = texts.agg(F.sum(F.octet_length("text").cast("bigint") + _DOCUMENT_BYTES)).first()[0] or 1
+    shards = math.ceil(size / shard_bytes)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    pieces = texts.coalesce(tasks).mapInArrow(partial(_cut_documents, tokenizer, capacity), _PIECES)
     shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(shards)).cast("int")
     return pieces.withColumn("shard", shard).drop("salt").repartitionById(shards, F.col("shard"))
 
