@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartweave.llm import transitions
 from cartweave.llm.arrays import bounds_of, owners, ranges, structs, to_bytes
 from cartweave.llm.columns import map_text, whole_text, with_fields
-from cartweave.operators.ordering import top_per_group
+from cartweave.llm.sampling import draw_per_label
 from cartweave.workspace import materialize
 
 UNDETERMINED = "und"
@@ -133,18 +133,15 @@ def fit(labelled: DataFrame, max_passages: int = 500, max_languages: int = 200)
     """
     rows = labelled.where(F.col("lang").isNotNull() & whole_text().rlike(r"\p{L}"))
     rows = rows.select(F.col("lang").cast("string").alias("label"), whole_text().alias("text"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
-    draws = rows.select("label", "draw").distinct()
-    drawn = materialize(top_per_group(draws, ["label"], ["draw"], max_passages))
-    languages = drawn.where("rank = 1").count()
-    if languages > max_languages:
-        raise ValueError(f"the labels name {languages} languages; at most {max_languages} fit")
-
-    texts = rows.join(F.broadcast(drawn), ["label", "draw"], "left_semi")
+    rows = rows.withColumn("digest", F.xxhash64("text"))
+    digests = materialize(rows.select("label", "digest").distinct())
+    drawn = draw_per_label(digests, "digest", max_passages, max_languages)
+
+    texts = rows.join(F.broadcast(drawn), ["label", "digest"], "left_semi")
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}+"), 0)
-    passages = texts.select("label", F.explode(cut).alias("text")).distinct()
-    examples = top_per_group(passages, ["label"], [F.xxhash64("text"), "text"], max_passages)
-    by_language = materialize(examples).repartitionByRange(max(languages, 1), "label")
+    passages = materialize(texts.select("label", F.explode(cut).alias("text")).distinct())
+    examples = draw_per_label(passages, "text", max_passages, max_languages)
+    by_language = examples.repartitionByRange(max_languages, "label")
     found = sorted(by_language.groupBy("label").applyInArrow(_learn, _AUTOMATON).collect())
     return LanguageModel(
         {
