@@ -4,7 +4,7 @@ Prose compresses to a size that depends mostly on its length. Text far below tha
 and text far above it is noise, such as encoded binary data.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,9 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cartweave.llm.arrays import bounds_of, owners, ranges, row_sums, structs, to_bytes
-from cartweave.llm.columns import map_text, with_fields
+from cartweave.llm.columns import map_text, whole_text, with_fields
 from cartweave.llm.words import NOT_WHITE_SPACE, Characters, Words
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -31,10 +32,11 @@ PROSE_BANDS = (
     (65_536, 0.15, 0.56),
 )
 
+_MIN_TEXTS_PER_BAND = 20
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, reason string, "
-    "compression_ratio double, n_chunks bigint, n_repetitive_chunks bigint, "
+    "compression_ratio double, chunk_ratio double, n_chunks bigint, n_repetitive_chunks bigint, "
     "n_incompressible_chunks bigint"
 )
 
@@ -82,6 +84,34 @@ def remove_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return docs.where(_assessment(rules)["kept"])
 
 
+def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15) -> Rules:
+    """The rules with bands of ``tolerance`` around a corpus's own median ratio at each length.
+
+    This is for text that compresses unlike prose, or so evenly that narrower bands are safe. The
+    medians are exact to 0.001, over all texts that pass the base rules, by half octave of length.
+    Each text's mean chunk counts at the chunks' length. A length with fewer than 20 texts gets no
+    band of its own; if none has enough, the bands stay as they are.
+    """
+    size = F.octet_length(whole_text()).alias("bytes")
+    measured = docs.select(size, _assessment(rules).alias("found")).where("NOT found.base_failed")
+    ratios = measured.selectExpr(
+        f"stack(2, bytes, found.compression_ratio, {rules.chunk_bytes}, found.chunk_ratio)"
+    ).toDF("bytes", "ratio")
+    step = F.round(2 * F.log2("bytes")).alias("step")
+    counts = ratios.groupBy(step, F.round("ratio", 3).alias("ratio")).count()
+    medians = (
+        counts.dropna()
+        .groupBy("step")
+        .agg(F.percentile("ratio", 0.5, F.col("count")), F.sum("count").alias("texts"))
+        .where(F.col("texts") >= _MIN_TEXTS_PER_BAND)
+    )
+    bands = tuple(
+        (round(2 ** (step / 2)), median * (1 - tolerance), median * (1 + tolerance))
+        for step, median, _ in sorted(medians.collect())
+    )
+    return replace(rules, bands=bands or rules.bands)
+
+
 def _assessment(rules: Rules) -> Column:
     return map_text(partial(_assess, rules), _ASSESSMENT)
 
@@ -96,7 +126,7 @@ def _assess(rules: Rules, texts: pa.Array) -> pa.Array:
     lengths = np.diff(bounds)
     sizes = _compressed_sizes(data, bounds[:-1], bounds[1:], rules.level)
     repetitive, incompressible = rules.outside(lengths, sizes)
-    n_chunks, n_low, n_high = _chunks_outside(data, bounds, rules)
+    n_chunks, chunk_sizes, n_low, n_high = _measure_chunks(data, bounds, rules)
     bad_chunks = n_low + n_high > rules.max_bad_chunks * n_chunks
 
     failures = {
@@ -118,13 +148,18 @@ def _assess(rules: Rules, texts: pa.Array) -> pa.Array:
         base_failed=failures["too_few_words"] | failures["repeated_words"],
         kept=kept,
         reason=pa.array(list(failures)).take(pa.array(failed.argmax(axis=0), mask=kept)),
-        compression_ratio=pa.array(sizes / np.maximum(lengths, 1), mask=lengths == 0),
+        compression_ratio=_share(sizes, lengths),
+        chunk_ratio=_share(chunk_sizes, n_chunks * rules.chunk_bytes),
         n_chunks=n_chunks,
         n_repetitive_chunks=n_low,
         n_incompressible_chunks=n_high,
     )
 
 
+def _share(parts: np.ndarray, wholes: np.ndarray) -> pa.Array:
+    return pa.array(parts / np.maximum(wholes, 1), mask=wholes == 0)
+
+
 def _repeated_words(words: Words) -> np.ndarray:
     """How many words of each text lie in a three-word window that the text has more than once."""
     text, codes, size = owners(words.bounds), words.codes, len(words.vocabulary)
@@ -143,15 +178,15 @@ def _repeated_lines(lines: Words) -> np.ndarray:
     return row_sums(seen & has_word[lines.codes], lines.bounds)
 
 
-def _chunks_outside(data: np.ndarray, bounds: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
-    """Each text's number of chunks, and how many are below and above the band."""
+def _measure_chunks(data: np.ndarray, bounds: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
+    """Each text's number of chunks, their compressed size, and those below and above the band."""
     width, lengths = rules.chunk_bytes, np.diff(bounds)
     counts = np.where(lengths >= width, -(-lengths // width), 0)
     chunks = bounds_of(counts)
     text = owners(chunks)
     starts = np.minimum(bounds[text] + width * ranges(0, counts), bounds[text + 1] - width)
-    low, high = rules.outside(width, _compressed_sizes(data, starts, starts + width, rules.level))
-    return counts, row_sums(low, chunks), row_sums(high, chunks)
+    sizes = _compressed_sizes(data, starts, starts + width, rules.level)
+    return counts, *(row_sums(values, chunks) for values in (sizes, *rules.outside(width, sizes)))
 
 
 def _compressed_sizes(

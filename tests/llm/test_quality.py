@@ -61,6 +61,15 @@ def test_ratios_are_those_of_the_whole_text_and_chunks_cover_it(documents):
         assert row.n_chunks == (len(range(0, len(data), 1024)) if len(data) >= 1024 else 0)
 
 
+def test_calibrated_bands_follow_the_corpus(documents):
+    tables = [(i, numbered_filler(100 + i)) for i in range(60)]
+    docs = documents([*tables, (-1, prose(0, 800)), (-2, None)])
+    assert_rows(quality.remove_low_quality(docs).select("doc_id"), [(-1,)])
+    kept = quality.remove_low_quality(docs, quality.calibrate(docs))
+    assert_rows(kept.select("doc_id", "text"), tables)
+    assert quality.calibrate(documents([])) == quality.Rules()
+
+
 def test_no_rows_give_none(documents):
     assert quality.assess(documents([])).collect() == []
 
