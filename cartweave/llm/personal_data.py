@@ -23,11 +23,11 @@ _SPANS = "array<struct<start: int, end: int, kind: string, confidence: double>>"
 _CONTEXT_CHARACTERS = 48
 _MIN_CANDIDATE_LENGTH = 6
 
-# What may be an identifier: groups of digits, or a token with a digit or an at sign.
+# What may be an identifier: groups of digits, or a token with a digit, at sign or underscore.
 _CANDIDATE = (
     r"(?<![\p{L}\p{N}_@.+/-])(?:"
     r"\+?\(?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\p{L}\p{N}@_])"
-    r"|(?=[\p{L}_.+/-]*+[0-9@])[\p{L}\p{N}@](?:[_@.+/-]?+[\p{L}\p{N}])++)"
+    r"|(?=[\p{L}.+/-]*+[0-9@_])[\p{L}\p{N}@](?:[_@.+/-]?+[\p{L}\p{N}])++)"
 )
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -86,7 +86,7 @@ class Bootstrap:
     """
 
     iterations: int = 3
-    min_confidence: float = 0.7
+    min_confidence: float = 0.6
     prior: float = 2.0
     decay: float = 0.9
 
@@ -153,7 +153,7 @@ def _exact_sum(values: Column) -> Column:
 
 def _with_spans(docs: DataFrame, name: str, settings: Bootstrap) -> DataFrame:
     """Add the spans as ``name``. Only texts that could have one are searched and shuffled."""
-    may_mention, digest = whole_text().rlike("[0-9@]"), F.unhex(F.sha2(whole_text(), 256))
+    may_mention, digest = whole_text().rlike("[0-9@_]"), F.unhex(F.sha2(whole_text(), 256))
     texts = docs.where(may_mention).select(digest.alias("digest"), whole_text().alias("text"))
     mentions = materialize(texts.select("digest", F.inline_outer(_mentions(F.col("text")))))
     mentions = mentions.where("kind IS NOT NULL")

@@ -55,7 +55,7 @@ CHAIN = (
     [f"Write to user{i}@example.org today" for i in range(300)]
     + [f"Write to handle_{i:03d} today" for i in range(12)]
     + [f"Known alias: handle_{i:03d}." for i in range(12)]
-    + ["Known alias: ghost_4711.", "Suddenly ghost_4711 appeared"]
+    + ["Known alias: ghost_rider.", "Suddenly ghost_rider appeared"]
     + [f"Order number AB-{i:05d} shipped" for i in range(20)]
     + ["Ticket 10.0.0.1 closed"] * 50
     + ["Ticket ZZ-99999 closed"]
@@ -90,7 +90,7 @@ def test_patterns_discover_identifiers_two_steps_from_the_seeds(found):
         text: [text[s.start : s.end] for s in found[text] if s.kind == personal_data.DISCOVERED]
         for text in CHAIN
     }
-    assert discovered == {text: re.findall(r"handle_\d+|ghost_\d+", text) for text in CHAIN}
+    assert discovered == {text: re.findall(r"handle_\d+|ghost_rider", text) for text in CHAIN}
 
 
 def test_one_iteration_scores_the_graph_as_worked_out_by_hand(spark):
