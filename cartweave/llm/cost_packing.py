@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 
 from cartweave.functions.kernels import Batches
 from cartweave.llm.arrays import bounded_slices, bounds_of, from_bytes
-from cartweave.llm.token_pieces import SEQUENCE_BITS, SHARD_BYTES, Shard, Tokenizer, sharded_pieces
+from cartweave.llm.token_pieces import (
+    SEQUENCE_BITS,
+    SHARD_BYTES,
+    Shard,
+    Tokenizer,
+    map_shards,
+    sharded_pieces,
+)
 
 _PACKED = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
@@ -54,7 +61,7 @@ def pack_by_cost(
     are ignored.
     """
     pieces = sharded_pieces(docs, tokenizer, capacity, shard_bytes)
-    return pieces.mapInArrow(partial(_pack_shard, tokenizer.id_type, capacity, cost), _PACKED)
+    return map_shards(pieces, tokenizer, partial(_pack_shard, capacity, cost), _PACKED)
 
 
 def balance(lengths: list[int], capacity: int, cost: CostModel) -> list[tuple[int, ...]]:
@@ -84,10 +91,7 @@ def balance(lengths: list[int], capacity: int, cost: CostModel) -> list[tuple[in
     return sorted(placed)
 
 
-def _pack_shard(id_type: str, capacity: int, cost: CostModel, batches: Batches) -> Batches:
-    shard = Shard.gather(batches, id_type)
-    if shard is None:
-        return
+def _pack_shard(capacity: int, cost: CostModel, shard: Shard) -> Batches:
     placed = np.array(balance(np.diff(shard.bounds).tolist(), capacity, cost), np.int64)
     for rows in bounded_slices(bounds_of(placed[:, -1]), _BATCH_IDS):
         sequence, offset, item, skipped, length = placed[rows].T

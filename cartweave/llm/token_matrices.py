@@ -3,7 +3,7 @@
 A document is cut only where it is longer than a row. The output is Parquet with one file per
 matrix and one record per row:
 
-``sequence_id``   the matrix's number, shifted by 32 bits, plus the row's
+``sequence_id``   the shard's number, shifted by 32 bits, plus the row's
 ``n_tokens``      how many ids come before the padding
 ``doc_ids``       the document of each segment
 ``starts``        how many ids of that document come before the segment
@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 
 from cartweave.functions.kernels import Batches
 from cartweave.llm.arrays import bounds_of, from_bytes, lists, ranges, to_bytes
-from cartweave.llm.token_pieces import SEQUENCE_BITS, SHARD_BYTES, Shard, Tokenizer, sharded_pieces
+from cartweave.llm.token_pieces import (
+    SEQUENCE_BITS,
+    SHARD_BYTES,
+    Shard,
+    Tokenizer,
+    map_shards,
+    sharded_pieces,
+)
 
 _ROWS = (
     "sequence_id bigint, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, "
@@ -66,8 +73,8 @@ def write_matrices(
     ignored.
     """
     dtype = tokenizer.id_type if max(width - 1, pad_id) < 2**16 else "<u4"
-    pack = partial(_pack_shard, tokenizer.id_type, dtype, width, pad_id)
-    rows = sharded_pieces(docs, tokenizer, width, shard_bytes).mapInArrow(pack, _ROWS)
+    pieces = sharded_pieces(docs, tokenizer, width, shard_bytes)
+    rows = map_shards(pieces, tokenizer, partial(_pack_shard, dtype, width, pad_id), _ROWS)
     rows.write.parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -118,10 +125,7 @@ class _RoomTree:
             value, node = max(value, self._tree[node ^ 1]), node // 2
 
 
-def _pack_shard(id_type: str, dtype: str, width: int, pad_id: int, batches: Batches) -> Batches:
-    shard = Shard.gather(batches, id_type)
-    if shard is None:
-        return
+def _pack_shard(dtype: str, width: int, pad_id: int, shard: Shard) -> Batches:
     lengths = np.diff(shard.bounds)
     rows = best_fit_decreasing(lengths, width)
     order, row_bounds = np.lexsort((-lengths, rows)), bounds_of(np.bincount(rows))

@@ -1,18 +1,22 @@
 """Documents as token ids, cut into pieces that fit a sequence and dealt into bounded shards.
 
-Both packers start from these shards, and pack each in a task of its own.
+Both packers start from these shards, and pack each on its own.
 """
 
 import math
 import os
 import zlib
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from cartweave.functions.kernels import Batches
 from cartweave.llm.arrays import bounded_slices, bounds_of, from_bytes, owners, ranges, to_bytes
 from cartweave.llm.columns import doc_id, whole_text
+from cartweave.operators.sharding import MAX_TASKS
 
 SHARD_BYTES = 16 << 20
 
@@ -61,7 +66,7 @@ class Tokenizer:
 
 @dataclass(frozen=True)
 class Shard:
-    """One task's pieces, in an order that does not depend on how they arrived."""
+    """A shard's pieces, in an order that does not depend on how they arrived."""
 
     number: int
     pieces: pa.Table
@@ -69,16 +74,19 @@ class Shard:
     bounds: np.ndarray
 
     @classmethod
-    def gather(cls, batches: Batches, id_type: str) -> "Shard | None":
-        """The shard in a partition of :func:`sharded_pieces`, or ``None`` if that is empty."""
-        held = [batch for batch in batches if len(batch)]
-        if not held:
-            return None
+    def gather(cls, batches: Batches, id_type: str) -> Iterator["Shard"]:
+        """The shards in a partition of :func:`sharded_pieces`, one at a time."""
+        parts = (
+            (number.as_py(), batch.filter(pc.equal(batch["shard"], number)))
+            for batch in batches
+            for number in pc.unique(batch["shard"])
+        )
         order = [(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")]
-        pieces = pa.Table.from_batches(held).sort_by(order)
-        data, bounds = to_bytes(pieces["ids"].combine_chunks())
-        ids = data.view(id_type)
-        return cls(pieces["shard"][0].as_py(), pieces, ids, bounds // ids.itemsize)
+        for number, own in groupby(parts, key=itemgetter(0)):
+            pieces = pa.Table.from_batches(part for _, part in own).sort_by(order)
+            data, bounds = to_bytes(pieces["ids"].combine_chunks())
+            ids = data.view(id_type)
+            yield cls(number, pieces, ids, bounds // ids.itemsize)
 
     def column(self, name: str, rows: np.ndarray) -> pa.Array:
         """A column of the pieces at the given positions."""
@@ -93,7 +101,7 @@ class Shard:
 def sharded_pieces(
     docs: DataFrame, tokenizer: Tokenizer, capacity: int, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Every document's ids and end id in pieces of at most ``capacity``, one shard per partition.
+    """Every document's ids and end id in pieces of at most ``capacity``, shard by shard.
 
     Shards hold about ``shard_bytes`` of text each, so their number grows with the corpus. Pieces
     are dealt by a hash of their own, which spreads long documents, copies and repeated rows. Only
@@ -107,7 +115,22 @@ def sharded_pieces(
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, size // _TASK_BYTES)
     pieces = texts.coalesce(tasks).mapInArrow(partial(_cut_documents, tokenizer, capacity), _PIECES)
     shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(shards)).cast("int")
-    return pieces.withColumn("shard", shard).drop("salt").repartitionById(shards, F.col("shard"))
+    dealt = pieces.withColumn("shard", shard).drop("salt")
+    dealt = dealt.repartitionById(min(shards, MAX_TASKS), F.col("shard"))
+    return dealt if shards <= MAX_TASKS else dealt.sortWithinPartitions("shard")
+
+
+def map_shards(
+    pieces: DataFrame, tokenizer: Tokenizer, pack: Callable[[Shard], Batches], schema: str
+) -> DataFrame:
+    """The rows that ``pack`` makes of each shard of :func:`sharded_pieces`."""
+    id_type = tokenizer.id_type
+
+    def pack_each(batches: Batches) -> Batches:
+        for shard in Shard.gather(batches, id_type):
+            yield from pack(shard)
+
+    return pieces.mapInArrow(pack_each, schema)
 
 
 def _cut_documents(tokenizer: Tokenizer, capacity: int, batches: Batches) -> Batches:

@@ -70,13 +70,15 @@ def test_the_segment_tree_finds_the_tightest_row(width):
         rooms[rows[item]] = tightest - lengths[item]
 
 
-def test_placements_depend_neither_on_partitions_nor_on_the_word_memory(documents, tokenizer_dir):
+def test_placements_ignore_tasks_and_the_word_memory(documents, tokenizer_dir, monkeypatch):
     def placements(partitions, by_word):
         tokenizer = Tokenizer.load(tokenizer_dir / "word_bpe_49k.json", 2, by_word)
         docs = documents(dict.fromkeys(ROWS), partitions)
         return rows_of(cost_packing.pack_by_cost(docs, tokenizer, 128, shard_bytes=100_000))
 
-    assert placements(1, by_word=True) == placements(3, by_word=False)
+    expected = placements(1, by_word=True)
+    monkeypatch.setattr("cartweave.llm.token_pieces.MAX_TASKS", 2)
+    assert placements(3, by_word=False) == expected
 
 
 def test_cost_packing_places_every_id_once(documents, tokenizer_dir):
