@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the given settings, on the master that ``spark-submit`` names."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    # Recording the Python call site of every column expression makes plans slow to build.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
