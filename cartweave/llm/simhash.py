@@ -28,6 +28,7 @@ from cartweave.workspace import materialize
 BLOCK_SIZE = 1 << 18
 
 _HASH_SEED = 42
+_ROW_KEY = ["unnamed", "id", "digest"]
 _BLOCKS = "rotation int, first bigint, last bigint, ones bigint, zeros bigint, codes array<bigint>"
 
 
@@ -65,17 +66,19 @@ def remove_near_duplicates(
     The row with the least id stays, and a null id comes last. Rows with the same id are told
     apart by a hash of the text, and then by their other columns as text.
     """
-    key = F.struct(doc_id().isNull().alias("unnamed"), doc_id(), F.xxhash64("text").alias("digest"))
-    rows = docs.select(key.alias("key"), fingerprint(shingle_words).alias("fingerprint"))
-    rooted = _with_roots(rows, max_distance, block_size)
-    keepers = rooted.groupBy("root").agg(F.min("key").alias("key"))
+    parts = doc_id().isNull(), F.coalesce(doc_id(), F.lit(0)), F.xxhash64("text")
+    key = [part.alias(name) for part, name in zip(parts, _ROW_KEY)]
+    rows = docs.select(*key, fingerprint(shingle_words).alias("fingerprint"))
+    groups = _with_roots(rows, max_distance, block_size).groupBy("root")
+    keepers = groups.agg(F.min(F.struct(*_ROW_KEY)).alias("key")).select("key.*")
 
     # Positional names let any columns travel in one struct, whatever they are called.
     fields = [f"column_{position}" for position in range(len(docs.columns))]
     others = [field for field, column in zip(fields, docs.columns) if column.lower() != "text"]
     first = F.min_by(F.struct(*fields), F.struct(*others).cast("string")).alias("row")
-    distinct = docs.select("*", key).toDF(*fields, "key").groupBy("key").agg(first)
-    return distinct.join(keepers, "key", "left_semi").select("row.*").toDF(*docs.columns)
+    # The join reuses the aggregate's partitioning, so the texts are shuffled once.
+    distinct = docs.select("*", *key).toDF(*fields, *_ROW_KEY).groupBy(*_ROW_KEY).agg(first)
+    return distinct.join(keepers, _ROW_KEY, "left_semi").select("row.*").toDF(*docs.columns)
 
 
 def hamming_links(

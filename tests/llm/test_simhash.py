@@ -10,7 +10,7 @@ from cartweave.llm import gray_index, queries, simhash
 from cartweave.sources.tables import read_saved, small_table
 from tests.llm.brute_force import least_reachable, simhash_of, within_distance
 from tests.llm.samples import ODD_ROWS, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_columns
 
 ROWS = ODD_ROWS + [(100 + i, f"{prose(i % 5, 400)} {prose(i, i // 5)}") for i in range(60)]
 
@@ -59,10 +59,13 @@ def test_groups_of_odd_rows_and_near_copies(documents):
     assert_rows(simhash.near_duplicate_groups(documents(ROWS)), zip(ids, map(signed, codes), names))
 
 
-def test_exactly_one_row_of_each_group_stays(documents):
+def test_exactly_one_row_of_each_group_stays(documents, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs, close = documents(ROWS), within_distance([simhash_of(text) for _, text in ROWS], 4)
     kept = simhash.remove_near_duplicates(docs)
     assert kept.columns == docs.columns
+    keyed = [set(names) for names in shuffled_columns(kept) if "digest" in names]
+    assert sum(bool(names - {"unnamed", "id", "digest", "fingerprint"}) for names in keyed) == 1
     firsts = set(least_reachable(close, range(len(ROWS))))
     assert_rows(kept.select("doc_id", "text", "key"), [(*ROWS[row], "extra") for row in firsts])
 
