@@ -13,7 +13,7 @@ COMMANDS = {
     "toxicity": queries.toxicity_scores,
     "personal-data": queries.personal_data_spans,
     "licenses": queries.license_matches,
-    "quality": queries.quality_verdicts,
+    "quality": queries.quality_decisions,
     "packing": queries.cost_balanced_sequences,
     "token-matrices": queries.packed_token_matrices,
     "simhash": queries.simhash_groups,

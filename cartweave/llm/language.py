@@ -109,7 +109,7 @@ class LanguageModel:
         ]
         return np.reshape(phrases, (len(self.automata), len(texts))), np.diff(bounds)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def classify(self, texts: pa.Array) -> pa.Array:
         """The language of each text, the confidence in it, and its mean phrase length."""
         known = np.asarray(pc.match_substring_regex(texts, r"\p{L}")) & bool(self.automata)
         language = np.full(len(texts), len(self.automata))
@@ -157,11 +157,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the winner's share of a softmax over the code lengths: near 1 for a clear lead,
     and 1/n for a tie of n languages, which goes to the first name. Texts of any length are parsed
     whole. One that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Rows are judged alone, so repeats get equal results and no rows give none.
+    knows no language. Rows are taken alone, so repeats get equal results and no rows give none.
     Other columns pass through, nulls included, except those with the added names.
     """
     returns = "lang_pred string, score double, match_length double"
-    return with_fields(docs, map_text(model.judge, returns, chunk_bytes=_CHUNK_BYTES))
+    return with_fields(docs, map_text(model.classify, returns, chunk_bytes=_CHUNK_BYTES))
 
 
 def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

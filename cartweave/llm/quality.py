@@ -72,7 +72,7 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     Words are runs without ASCII white space. ``n_dup_lines`` counts lines with a word that equal
     an earlier line. Chunks cover the whole text, however long: the last one ends at its end, and
     a text shorter than a chunk has none. A value exactly at a limit passes. A null text is empty;
-    it has no ratio and fails for having too few words. Rows are judged alone, so repeats get
+    it has no ratio and fails for having too few words. Rows are taken alone, so repeats get
     equal results and no rows give none. Other columns pass through, nulls included, except those
     with the added names, which are replaced.
     """

@@ -63,7 +63,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and line counts, compression figures, and whether it is kept."""
     return quality.assess(_documents(spark, data_dir)).drop("text")
 
@@ -117,8 +117,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language; a quarter are held out from learning."""
     model = language.fit(read_saved(spark, data_dir, "documents").where(_fold(4) != 2))
-    judged = language.identify(_documents(spark, data_dir), model)
-    return judged.select("doc_id", _held_out(4, 2), "lang_pred", "score", "match_length")
+    predicted = language.identify(_documents(spark, data_dir), model)
+    return predicted.select("doc_id", _held_out(4, 2), "lang_pred", "score", "match_length")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:

@@ -4,6 +4,7 @@ The field learns from labelled tokens. These come from annotated spans where a r
 otherwise from the words that set toxic documents apart from clean ones.
 """
 
+import warnings
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,7 +21,7 @@ from cartweave.llm.words import Words, folded_words, true_runs
 from cartweave.operators.ordering import top_per_group
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_VERDICT = (
+_CLASSIFIED = (
     "score double, predicted int, "
     "toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 )
@@ -69,8 +70,8 @@ class ToxicityModel:
         logits = _Design(self.features, words).logits(self.weights)
         return crf.forward_backward(logits, words.bounds, self.weights[_TRANSITION]).marginals
 
-    def judge(self, texts: pa.Array) -> pa.Array:
-        """The score, verdict and offending spans of each text."""
+    def classify(self, texts: pa.Array) -> pa.Array:
+        """The score, prediction and offending spans of each text."""
         words = folded_words(texts)
         marginals = self.marginals(words)
         scores = _logistic(_evidence(marginals, words.bounds) @ self.scale)
@@ -93,12 +94,14 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     An optional column ``labelled_spans`` of the labels lists a text's toxic ``(start, end)`` code
     points. A document with several labels is toxic if any is 1. Labels other than 0 and 1, null
     ids and empty texts teach nothing, and copies count once. Without any toxic token to learn
-    from, the model calls everything clean.
+    from, the model calls everything clean, with a warning if some text was labelled toxic.
     """
     table = _sample(docs, labels, training).toArrow().sort_by("draw")
     words, toxic = folded_words(table["text"].combine_chunks()), table["label"].to_numpy() == 1
     tags = _tags_from_labels(words, toxic, training)
     _apply_spans(tags, words, table["spans"].to_pylist())
+    if toxic.any() and not tags.any():
+        warnings.warn("no word sets the toxic texts apart; all will count as clean", stacklevel=2)
     model = _fit_field(words, tags, training)
     if not tags.any() or toxic.all():
         return model
@@ -110,15 +113,15 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A span is a run of tokens with marginals of at least one half: its code points, end exclusive,
     and its mean marginal. Texts of any length are read whole; one that is null or has no word
-    scores 0. Rows are judged alone, so repeats get equal results and no rows give none. Other
+    scores 0. Rows are taken alone, so repeats get equal results and no rows give none. Other
     columns pass through, nulls included, except those with the added names, which are replaced.
     """
-    return with_fields(docs, map_text(model.judge, _VERDICT))
+    return with_fields(docs, map_text(model.classify, _CLASSIFIED))
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that :func:`score` calls clean, with all their columns as they were."""
-    return docs.where(map_text(model.judge, _VERDICT)["predicted"] == 0)
+    return docs.where(map_text(model.classify, _CLASSIFIED)["predicted"] == 0)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:

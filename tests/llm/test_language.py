@@ -58,8 +58,8 @@ def test_languages_with_unequal_examples_and_odd_rows(spark, documents):
 
 def test_a_tie_goes_to_the_first_name():
     model = language.LanguageModel(dict.fromkeys("ab", language.SuffixAutomaton.build(b"same")))
-    [verdict] = model.judge(pa.array(["same"])).to_pylist()
-    assert verdict == {"lang_pred": "a", "score": 0.5, "match_length": 4.0}
+    [decision] = model.classify(pa.array(["same"])).to_pylist()
+    assert decision == {"lang_pred": "a", "score": 0.5, "match_length": 4.0}
 
 
 def test_without_examples_every_text_is_undetermined(spark, documents):

@@ -9,9 +9,9 @@ from tests.test_lost_executors import lose_executor_state
 
 
 def test_a_command_writes_its_query(spark, data_dir, tmp_path):
-    output = str(tmp_path / "verdicts")
+    output = str(tmp_path / "decisions")
     cli.run(spark, cli.parse_arguments(["quality", "--input", data_dir, "--output", output]))
-    assert_rows(spark.read.parquet(output), rows_of(queries.quality_verdicts(spark, data_dir)))
+    assert_rows(spark.read.parquet(output), rows_of(queries.quality_decisions(spark, data_dir)))
 
 
 @pytest.mark.parametrize("query", [queries.simhash_groups, queries.personal_data_spans])

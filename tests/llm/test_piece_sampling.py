@@ -80,5 +80,5 @@ def test_tables_without_any_text(documents, model, rows):
 
 
 def test_the_query_is_lossless(spark, data_dir):
-    verdicts = queries.sampled_segmentations(spark, data_dir).select("lossless").distinct()
-    assert_rows(verdicts, [(True,)])
+    decisions = queries.sampled_segmentations(spark, data_dir).select("lossless").distinct()
+    assert_rows(decisions, [(True,)])

@@ -46,8 +46,8 @@ def test_each_rule_rejects_its_kind_of_text(documents):
         (f"{prose(4, 1500)} {noise(130)}", "incompressible_chunks"),
     ]
     docs = documents([(i, text) for i, (text, _) in enumerate(reasons)])
-    verdicts = quality.assess(docs).select("doc_id", "reason", "kept")
-    assert_rows(verdicts, [(i, reason, not reason) for i, (_, reason) in enumerate(reasons)])
+    decisions = quality.assess(docs).select("doc_id", "reason", "kept")
+    assert_rows(decisions, [(i, reason, not reason) for i, (_, reason) in enumerate(reasons)])
     kept = quality.remove_low_quality(docs)
     assert kept.schema == docs.schema
     assert_rows(kept.select("doc_id", "kept"), [(i, "extra") for i in (2, 3, 4)])
@@ -80,6 +80,6 @@ def test_bytes_that_are_not_utf8_count_as_one_character(spark):
 
 
 def test_the_bands_keep_documents_labelled_good(spark, data_dir):
-    verdicts = queries.quality_verdicts(spark, data_dir)
-    good = verdicts.join(read_saved(spark, data_dir, "labels").where("quality = 1"), "doc_id")
+    decisions = queries.quality_decisions(spark, data_dir)
+    good = decisions.join(read_saved(spark, data_dir, "labels").where("quality = 1"), "doc_id")
     assert {row.kept for row in good.where("NOT base_failed").collect()} == {True}

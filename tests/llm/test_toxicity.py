@@ -91,6 +91,11 @@ def test_without_labels_everything_is_clean(spark, documents):
     assert toxicity.score(documents([]), model).collect() == []
 
 
+def test_labels_that_teach_nothing_give_a_warning(spark, documents):
+    with pytest.warns(UserWarning, match="no word sets"):
+        toxicity.fit(documents(TRAINING), small_table(spark, [(1, 1), (2, 0)], LABELS))
+
+
 def test_held_out_accuracy(spark, data_dir):
     scored = queries.toxicity_scores(spark, data_dir).where("held_out")
     rows = scored.join(read_saved(spark, data_dir, "labels"), "doc_id").collect()
