@@ -33,8 +33,8 @@ SEQUENCE_BITS = 32
 
 # The more text a task reads, the fewer of its words are new to it, so small splits are merged.
 _TASK_BYTES = 128 << 20
-_CHUNK_BYTES = 8 << 20
-_MAX_CACHE_BYTES = 48 << 20
+_CHUNK_BYTES = 2 << 20
+_MAX_CACHE_BYTES = 28 << 20
 _WORDS_PER_CALL = 256
 # No word can hold this, because words are cut between a letter and a comma.
 _SEPARATOR = "\x00a,"
@@ -172,7 +172,7 @@ class _Encoder:
         self._model.no_padding()
         if tokenizer.by_word:
             self._model.add_tokens([tokenizers.AddedToken(_SEPARATOR, normalized=False)])
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their bounds."""
@@ -188,20 +188,33 @@ class _Encoder:
         return np.insert(ids, bounds[1:], self._settings.end_id), bounds + np.arange(len(bounds))
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The raw ids of each word. New words are encoded many to a call, between separators."""
+        """The raw ids of each word, after learning those that are new."""
         if self._words.nbytes + self._word_ids.nbytes > _MAX_CACHE_BYTES:
-            self._words = self._word_ids = pa.array([], pa.large_binary())
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, learned = numbered.dictionary, [self._word_ids]
-        for first in range(known, len(self._words), _WORDS_PER_CALL):
-            new = self._words[first : first + _WORDS_PER_CALL].cast(pa.large_string())
-            ids = self._ids_of(_SEPARATOR.join(new.to_numpy(zero_copy_only=False)) + _SEPARATOR)
+            self._words = self._word_ids = pa.array([], pa.binary())
+        numbered = words.dictionary_encode()
+        vocabulary = numbered.dictionary.cast(pa.binary())
+        # The known words are looked up in this chunk's, whose hash table is far the smaller.
+        places = pc.index_in(self._words, vocabulary)
+        entries = np.full(len(vocabulary), -1)
+        entries[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._learn(vocabulary.take(new))
+        return self._word_ids.take(entries).cast(pa.large_binary()).take(numbered.indices)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode words many to a call, between separators, and remember their ids."""
+        learned = [self._word_ids]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].cast(pa.string())
+            ids = self._ids_of(_SEPARATOR.join(some.to_numpy(zero_copy_only=False)) + _SEPARATOR)
             ends = np.flatnonzero(ids == self._model.token_to_id(_SEPARATOR))
-            bounds = np.append(0, ends - np.arange(len(new)))
-            learned.append(from_bytes(np.delete(ids, ends), bounds))
+            bounds = np.append(0, ends - np.arange(len(some)))
+            learned.append(from_bytes(np.delete(ids, ends), bounds).cast(pa.binary()))
+        self._words = pa.concat_arrays([self._words, words])
         self._word_ids = pa.concat_arrays(learned)
-        return self._word_ids.take(numbered.indices[known:])
+        # Arrow would otherwise keep the outgrown copies, in a worker that outlives the task.
+        pa.default_memory_pool().release_unused()
 
     def _ids_of(self, text: str) -> np.ndarray:
         encoding = self._model.encode_batch_fast([text], add_special_tokens=False)[0]
