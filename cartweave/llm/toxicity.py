@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cartweave.llm import crf
 from cartweave.llm.arrays import bounds_of, lists, owners, row_sums, structs
 from cartweave.llm.columns import doc_id, map_text, whole_text, with_fields
+from cartweave.llm.sampling import draw_per_label
 from cartweave.llm.words import Words, folded_words, true_runs
 from cartweave.operators.ordering import top_per_group
 
@@ -130,7 +131,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     spans = F.col("labelled_spans") if "labelled_spans" in labels.columns else F.lit(None)
     labels = labels.where(label.isin(0, 1)).groupBy(doc_id())
     labels = labels.agg(F.max(label).alias("label"), F.max(spans.cast(_SPANS)).alias("spans"))
-    drawn = top_per_group(labels, ["label"], [F.xxhash64("doc_id")], training.max_texts)
+    drawn = draw_per_label(labels, "doc_id", training.max_texts, max_labels=2)
     # Each of the two labels has at most ``max_texts`` rows, so the documents need not move.
     texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     distinct = texts.groupBy("label", "text").agg(F.max("spans").alias("spans"))
