@@ -6,7 +6,6 @@ of the segmentations that it would complete.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.llm import transitions
-from cartweave.llm.arrays import bounded_slices, bounds_of, from_bytes, lists, ranges, to_bytes
-from cartweave.llm.columns import map_text
+from cartweave.llm.arrays import (
+    bounded_slices,
+    bounds_of,
+    from_bytes,
+    lists,
+    ranges,
+    structs,
+    to_bytes,
+)
+from cartweave.llm.columns import map_text, with_fields
 
 # A run without any certain boundary, such as one letter repeated, is given one about this often.
 # Only the pieces that would span it are ruled out, and no run holds up a task.
@@ -87,20 +94,35 @@ class PieceModel:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, alpha: float = 0.5, seed: int = 0, key: str = "doc_id"
+    docs: DataFrame,
+    model: PieceModel,
+    alpha: float = 0.5,
+    seed: int = 0,
+    key: str = "doc_id",
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation drawn with its probability to the power ``alpha``.
 
     The draw depends only on the text, the row's ``key`` and ``seed``; give each epoch a new seed.
     Equally likely segmentations are drawn equally often, and repeated rows get the same one. A
     null key is a key like any other. A null text gives null and an empty one no pieces; texts of
-    any length are encoded whole. No rows give none. Other columns pass through, except one with
-    the added name, which is replaced.
+    any length are encoded whole. No rows give none. Other columns pass through, except those with
+    the added names, which are replaced.
+
+    ``verify`` decodes each draw in the same task, and adds ``lossless``: whether that is the text.
     """
-    sample = partial(_sample, model, _inner_byte_pairs(model), alpha)
-    row_seed = F.xxhash64(F.lit(seed).cast("bigint"), key)
-    ids = map_text(sample, "array<int>", row_seed, chunk_bytes=_CHUNK_BYTES)
-    return docs.withColumn("piece_ids", F.when(F.col("text").isNotNull(), ids))
+    inner = _inner_byte_pairs(model)
+
+    def draw(texts: pa.Array, seeds: pa.Array, has_text: pa.Array) -> pa.Array:
+        ids = _sample(model, inner, alpha, texts, seeds)
+        added = {"piece_ids": pc.if_else(has_text, ids, None) if has_text.false_count else ids}
+        if verify:
+            added["lossless"] = pc.equal(_spell(model, ids), texts.cast(pa.binary()))
+        return structs(**added)
+
+    returns = "piece_ids array<int>, lossless boolean" if verify else "piece_ids array<int>"
+    inputs = F.xxhash64(F.lit(seed).cast("bigint"), key), F.col("text").isNotNull()
+    return with_fields(docs, map_text(draw, returns, *inputs, chunk_bytes=_CHUNK_BYTES))
 
 
 def decoded(ids: Column | str, model: PieceModel) -> Column:

@@ -101,12 +101,9 @@ def sampled_segmentations(
 ) -> DataFrame:
     """A sampled SentencePiece segmentation of every document, and whether it decodes exactly."""
     model = piece_sampling.PieceModel.load(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
-    return piece_sampling.encode(_documents(spark, data_dir), model).select(
-        "doc_id",
-        F.array_size("piece_ids").cast("bigint").alias("n_pieces"),
-        piece_sampling.decoded("piece_ids", model).eqNullSafe(F.col("text")).alias("lossless"),
-        "piece_ids",
-    )
+    encoded = piece_sampling.encode(_documents(spark, data_dir), model, verify=True)
+    n_pieces = F.array_size("piece_ids").cast("bigint").alias("n_pieces")
+    return encoded.select("doc_id", n_pieces, "lossless", "piece_ids")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
