@@ -1,10 +1,11 @@
-"""Model-free recommendations: what the products someone already has link to most."""
+"""Model-free recommendations: what the products someone already has lead to most."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.operators.hubs import Hubs, add_hub_paths
 from cartweave.operators.joins import lookup
+from cartweave.operators.journeys import sequenced_orders
 from cartweave.operators.ordering import top_per_group
 from cartweave.workspace import materialize
 
@@ -26,6 +27,25 @@ def two_hop_neighbors(links: DataFrame, k: int = 10) -> DataFrame:
     return _best(votes, k).toDF("asin", "rank", "rec_asin", "paths")
 
 
+def next_order_neighbors(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """For each product, the ``k`` others most often in the same customer's next order.
+
+    ``share`` divides those ``transitions`` by the product's orders that have a next one.
+    """
+    members = materialize(sequenced_orders(purchases))
+    earlier = members.where("NOT is_last").selectExpr("asin AS owner", "position AS via")
+    later = members.where("NOT is_first").selectExpr("position - 1 AS via", "asin AS target")
+    # One extra place, because a product that is bought again is on its own shortlist.
+    votes = _votes(earlier, later, depth=F.lit(k + 1)).where("owner <> target")
+    return lookup(_best(votes, k), earlier.groupBy("owner").count(), "owner").selectExpr(
+        "owner AS asin",
+        "rank",
+        "target AS rec_asin",
+        "paths AS transitions",
+        "paths / count AS share",
+    )
+
+
 def _best(votes: DataFrame, k: int) -> DataFrame:
     ranked = top_per_group(votes, ["owner"], [F.desc("paths"), "target"], k)
     return ranked.select("owner", "rank", "target", "paths")
@@ -34,20 +54,27 @@ def _best(votes: DataFrame, k: int) -> DataFrame:
 def _unowned_votes(owned: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """Exact ``(owner, target, paths)`` for every unowned target that can be in a top ``k``."""
     owned, links = owned.toDF("owner", "via"), links.toDF("via", "target")
-    hubs = _find_hubs(owned, links)
-    if hubs:
-        # Each owned product may take up one place of the shortlist.
-        depths = owned.groupBy("owner").agg((F.count("*") + k).alias("depth"))
-        counts = add_hub_paths(
-            _count_paths(hubs.outside(owned), links),
-            owners=lookup(hubs.members(owned), depths, "owner"),
-            targets=hubs.members(links),
-        )
-    else:
-        counts = _count_paths(owned, links)
+    # Each owned product may take up one place of the shortlist.
+    counts = _votes(owned, links, depth=F.count("*") + k)
     return counts.join(owned.toDF("owner", "target"), ["owner", "target"], "left_anti")
 
 
+def _votes(owned: DataFrame, links: DataFrame, depth: Column) -> DataFrame:
+    """Exact ``(owner, target, paths)`` for every target that can be in an owner's top ``depth``.
+
+    ``depth`` is an aggregate over the owner's rows of ``owned``.
+    """
+    hubs = _find_hubs(owned, links)
+    if not hubs:
+        return _count_paths(owned, links)
+    depths = owned.groupBy("owner").agg(depth.alias("depth"))
+    return add_hub_paths(
+        _count_paths(hubs.outside(owned), links),
+        owners=lookup(hubs.members(owned), depths, "owner"),
+        targets=hubs.members(links),
+    )
+
+
 def _count_paths(owned: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(owned, links, "via").groupBy("owner", "target").agg(F.count("*").alias("paths"))
 

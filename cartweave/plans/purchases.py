@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartweave.operators import audiences, baskets, neighbors
+from cartweave.operators import audiences, baskets, follow_through, neighbors
 from cartweave.plans.inputs import BASKET_CTES, FEED_CTES, feed_links
 from cartweave.sources.tables import read_table, write_table
 from cartweave.workspace import output_folder
@@ -82,6 +82,56 @@ FROM voted ANTI JOIN owned USING (customer_code, asin) QUALIFY rank <= 10
 """
 
 
+def next_order_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products that its buyers most often put in their next order."""
+    return neighbors.next_order_neighbors(read_table(spark, data_dir, "purchases"))
+
+
+NEXT_ORDER_SQL = """
+WITH orders_placed AS (
+  SELECT customer_code, order_id, min(ordered_at) AS placed_at, list(DISTINCT asin) AS asins
+  FROM purchases WHERE COLUMNS(['customer_code', 'order_id', 'asin', 'ordered_at']) IS NOT NULL
+  GROUP BY ALL),
+steps AS (
+  SELECT asins, lead(asins) OVER (PARTITION BY customer_code ORDER BY placed_at, order_id) AS later
+  FROM orders_placed QUALIFY later IS NOT NULL),
+starts AS (SELECT unnest(asins) AS asin, later FROM steps),
+moves AS (
+  SELECT asin, rec_asin, count(*) AS transitions
+  FROM (SELECT asin, unnest(later) AS rec_asin FROM starts) WHERE asin <> rec_asin GROUP BY ALL)
+SELECT asin,
+  row_number() OVER (PARTITION BY asin ORDER BY transitions DESC, rec_asin)::INTEGER AS rank,
+  rec_asin, transitions, transitions / step_count AS share
+FROM moves JOIN (SELECT asin, count(*) AS step_count FROM starts GROUP BY ALL) USING (asin)
+QUALIFY rank <= 10
+"""
+
+
+def link_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a product's orders also held what its page showed at that time."""
+    purchases = read_table(spark, data_dir, "purchases")
+    return follow_through.follow_rates(purchases, read_table(spark, data_dir, "product_records"))
+
+
+FOLLOW_RATES_SQL = f"""
+WITH {FEED_CTES},
+orders_placed AS (
+  SELECT order_id, min(ordered_at) AS placed_at, list(DISTINCT asin) AS asins
+  FROM purchases WHERE COLUMNS(['order_id', 'asin', 'ordered_at']) IS NOT NULL GROUP BY ALL),
+members AS (SELECT order_id, placed_at, unnest(asins) AS asin FROM orders_placed),
+in_force AS (
+  SELECT order_id, members.asin AS source_asin, max(record_id) AS record_id
+  FROM members JOIN visits ON visits.asin = members.asin AND crawled_at <= placed_at GROUP BY ALL),
+offers AS (
+  SELECT order_id, source_asin, unnest(list_distinct(similar_asins)) AS target_asin
+  FROM in_force JOIN visits USING (record_id))
+SELECT source_asin, target_asin, count(*) AS shown, count(asin) AS followed,
+  followed / shown AS follow_rate
+FROM offers LEFT JOIN members ON members.order_id = offers.order_id AND asin = target_asin
+WHERE target_asin NOT IN ('', source_asin) GROUP BY source_asin, target_asin
+"""
+
+
 def approx_product_buyers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
