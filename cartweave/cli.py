@@ -68,7 +68,9 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (recommend, evaluate):
         command.add_argument("--users", type=int, default=10, help="how many products get a list")
     for command in (recommend, evaluate, publish):
+        command.add_argument("--top", type=int, default=10, help="the length of each list")
         _add_model_options(command)
+    _add_model_options(add("compare", _compare, dump, "a folder for the models and their figures"))
 
     report = add("report", _report, export, "a folder for the report tables")
     report.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
@@ -81,7 +83,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_model_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--top", type=int, default=10, help="the length of each list")
     model = command.add_argument_group("model settings")
     for setting in fields(AlsSettings):
         if setting.type is bool:
@@ -117,6 +118,11 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.evaluate_job(spark, args.input, args.output, args.users, args.top, _model_settings(args))
 
 
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """compare how explicit training, implicit training and popularity rank held-out links"""
+    jobs.ranking_job(spark, args.input, args.output, _model_settings(args))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """publish recommendations for every product, resuming after a stop"""
     jobs.publish_job(spark, args.input, args.work, args.output, args.top, _model_settings(args))

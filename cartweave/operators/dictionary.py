@@ -21,9 +21,15 @@ def dense_ids(keys: DataFrame, start: int = 0) -> DataFrame:
     return number_rows(keys, "asin", "product_id", start)
 
 
-def new_entries(dictionary: DataFrame, keys: DataFrame) -> DataFrame:
-    """Ids for the distinct keys that the dictionary lacks, continuing after its greatest id."""
-    greatest = dictionary.agg(F.max("product_id")).first()[0]
+def new_entries(
+    dictionary: DataFrame, keys: DataFrame, taken: DataFrame | None = None
+) -> DataFrame:
+    """Ids for the distinct keys that the dictionary lacks, continuing after its greatest id.
+
+    ``taken`` is a column of further ids that the new ones must exceed.
+    """
+    used = dictionary.select("product_id")
+    greatest = (used if taken is None else used.union(taken)).agg(F.max("product_id")).first()[0]
     unknown = keys.select("asin").join(dictionary, "asin", "left_anti")
     return dense_ids(unknown, start=0 if greatest is None else greatest + 1)
 

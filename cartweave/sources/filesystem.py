@@ -1,5 +1,6 @@
 """Folder operations on any file system that the session's Hadoop configuration can reach."""
 
+import re
 from collections.abc import Callable
 from contextlib import closing
 
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE_MARKER = "_COMPLETE"
+VERSION_NAME = r"version-[0-9]{10}"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -22,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_url(spark: SparkSession, path: str) -> str:
+    """A spelling of ``path`` that does not depend on the working folder or default file system."""
+    return hadoop_path(spark, path)[1].toString()
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same location."""
     return hadoop_path(spark, first)[1].equals(hadoop_path(spark, second)[1])
@@ -74,10 +81,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether :func:`write_once` has finished filling the folder."""
+    """Whether the folder has been marked as completely written."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written. This must be the last write to it."""
+    filesystem, marker = hadoop_path(spark, f"{folder}/{COMPLETE_MARKER}")
+    filesystem.create(marker).close()
+
+
 def write_once(spark: SparkSession, folder: str, write: Callable[[str], object]) -> bool:
     """Fill a folder with ``write(folder)`` unless an earlier call finished doing so.
 
@@ -87,6 +100,21 @@ def write_once(spark: SparkSession, folder: str, write: Callable[[str], object])
     if is_complete(spark, folder):
         return False
     write(folder)
-    filesystem, marker = hadoop_path(spark, f"{folder}/{COMPLETE_MARKER}")
-    filesystem.create(marker).close()
+    mark_complete(spark, folder)
     return True
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """The unused ``version-<number>`` folder after all those in ``path``, complete or not."""
+    number = max((int(name.partition("-")[2]) for name in _versions(spark, path)), default=0) + 1
+    return f"{path}/version-{number:010d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder in ``path``, if there is one."""
+    folders = (f"{path}/{name}" for name in reversed(_versions(spark, path)))
+    return next((folder for folder in folders if is_complete(spark, folder)), None)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in list_names(spark, path) if re.fullmatch(VERSION_NAME, name)]
