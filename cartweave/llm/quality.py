@@ -4,6 +4,7 @@ Prose compresses to a size that depends mostly on its length. Text far below tha
 and text far above it is noise, such as encoded binary data.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -33,6 +34,9 @@ PROSE_BANDS = (
 )
 
 _MIN_TEXTS_PER_BAND = 20
+# Tukey's outer fence, in interquartile ranges, and the least share by which it is below the median.
+_FENCE_RANGES = 3
+_MIN_MARGIN = 0.08
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, reason string, "
@@ -58,12 +62,16 @@ class Rules:
     max_bad_chunks: float = 1 / 3
     level: int = 3
 
-    def outside(self, lengths: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which compressed sizes are below the band for their length, and which are above it."""
+    def limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest ratio allowed at each length."""
         at, least, most = np.array(sorted(self.bands)).T
         scale = np.log(np.maximum(lengths, 1))
-        low, high = (lengths * np.interp(scale, np.log(at), limit) for limit in (least, most))
-        return sizes < low, sizes > high
+        return np.interp(scale, np.log(at), least), np.interp(scale, np.log(at), most)
+
+    def outside(self, lengths: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which compressed sizes are below the band for their length, and which are above it."""
+        least, most = self.limits(lengths)
+        return sizes < lengths * least, sizes > lengths * most
 
 
 def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -84,6 +92,39 @@ def remove_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return docs.where(_assessment(rules)["kept"])
 
 
+def raise_floors(docs: DataFrame, rules: Rules = Rules()) -> Rules:
+    """The rules with lower limits that also reject what is far more repetitive than its corpus.
+
+    Fixed bands must admit any prose, so they miss text that is padded with symbols or separators.
+    Here every text within the bands counts, by half octave of length, and the floor rises to
+    Tukey's outer fence of their ratios. A varied corpus has wide quartiles and changes little.
+    Upper limits stay, because noise is equally incompressible in any corpus.
+
+    A group of copies can fill two neighbouring lengths and collapse their quartiles, so each length
+    takes the loosest of its own and its neighbours' fences. If one of the three has fewer than 20
+    texts, the floor stays. Null and empty texts do not count, and no rows change nothing.
+    """
+    step = F.round(2 * F.log2(F.octet_length(whole_text()))).cast("int").alias("step")
+    ratio = F.round(map_text(partial(_relative_ratios, rules), "double"), 3).alias("ratio")
+    counts = docs.select(step, ratio).groupBy("step", "ratio").count().dropna()
+    quartiles = counts.groupBy("step").agg(
+        F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count")), F.sum("count")
+    )
+    fences = {
+        step: min(lower - _FENCE_RANGES * (upper - lower), (1 - _MIN_MARGIN) * median)
+        for step, (lower, median, upper), texts in quartiles.collect()
+        if texts >= _MIN_TEXTS_PER_BAND
+    }
+
+    def band(length: int) -> tuple[int, float, float]:
+        (least, most), step = map(float, rules.limits(length)), round(2 * math.log2(length))
+        fence = min(fences.get(near, 0) for near in (step - 1, step, step + 1))
+        return length, max(least, fence * (least + most) / 2), most
+
+    lengths = {length for length, _, _ in rules.bands} | {round(2 ** (step / 2)) for step in fences}
+    return replace(rules, bands=tuple(map(band, sorted(lengths))))
+
+
 def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15) -> Rules:
     """The rules with bands of ``tolerance`` around a corpus's own median ratio at each length.
 
@@ -156,6 +197,14 @@ def _assess(rules: Rules, texts: pa.Array) -> pa.Array:
     )
 
 
+def _relative_ratios(rules: Rules, texts: pa.Array) -> pa.Array:
+    """Each ratio over the middle of its band, which makes lengths comparable; null outside it."""
+    data, bounds = to_bytes(texts)
+    lengths, sizes = np.diff(bounds), _compressed_sizes(data, bounds[:-1], bounds[1:], rules.level)
+    middles = lengths * np.mean(rules.limits(lengths), axis=0)
+    return _share(sizes, np.where(np.any(rules.outside(lengths, sizes), axis=0), 0, middles))
+
+
 def _share(parts: np.ndarray, wholes: np.ndarray) -> pa.Array:
     return pa.array(parts / np.maximum(wholes, 1), mask=wholes == 0)
 

@@ -65,7 +65,8 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and line counts, compression figures, and whether it is kept."""
-    return quality.assess(_documents(spark, data_dir)).drop("text")
+    docs = _documents(spark, data_dir)
+    return quality.assess(docs, quality.raise_floors(docs)).drop("text")
 
 
 def cost_balanced_sequences(

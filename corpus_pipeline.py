@@ -29,9 +29,10 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are empty, too short, repetitive or incompressible.
 
-    A text exactly at a limit stays, and repeated rows stay or go together.
+    The lower limits follow the ratios of all the stage's texts. A text exactly at a limit stays,
+    and repeated rows stay or go together.
     """
-    return quality.remove_low_quality(docs)
+    return quality.remove_low_quality(docs, quality.raise_floors(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import base64
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +24,15 @@ def numbered_filler(words):
     return " ".join(f"placeholder-placeholder-placeholder-{i}" for i in range(words))
 
 
+def padded(seed, words):
+    """Prose that is deliberately corrupted for the tests, with a run of symbols after each word."""
+    return prose(seed, words).replace(" ", "#### ")
+
+
+def of_many_lengths():
+    return [(i, prose(i, round(100 * 2 ** (i / 100)))) for i in range(500)]
+
+
 def test_counts_match_sql_on_real_and_odd_rows(spark, data_dir, documents):
     real = read_saved(spark, data_dir, "documents").select("doc_id", "text").collect()
     docs = documents(ODD_ROWS + real)
@@ -70,6 +80,27 @@ def test_calibrated_bands_follow_the_corpus(documents):
     assert quality.calibrate(documents([])) == quality.Rules()
 
 
+def test_raised_floors_reject_padding_and_keep_prose_of_any_length(documents):
+    clean = [*of_many_lengths(), (-1, prose(0, 50)), (-2, prose(1, 100_000))]
+    docs = documents([*clean, (-3, padded(2, 600)), (-4, None), (-5, "")])
+    assert quality.assess(docs).where("doc_id = -3").first().kept
+    kept = quality.remove_low_quality(docs, quality.raise_floors(docs))
+    assert_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_a_crowd_of_copies_does_not_raise_the_floor_over_other_texts(documents):
+    dense = f"{prose(0, 400)} {noise(12)}"
+    rows = of_many_lengths() + [(1000 + i, f"{dense} {i % 7}") for i in range(1000)]
+    docs = documents(rows)
+    kept = quality.remove_low_quality(docs, quality.raise_floors(docs))
+    assert_rows(kept.select("doc_id", "text"), rows)
+
+
+def test_few_or_odd_texts_leave_the_floors_as_they_are(documents):
+    for rows in ([], ODD_ROWS, [(None, None)] * 50):
+        assert quality.raise_floors(documents(rows)) == quality.Rules()
+
+
 def test_no_rows_give_none(documents):
     assert quality.assess(documents([])).collect() == []
 
@@ -83,3 +114,11 @@ def test_the_bands_keep_documents_labelled_good(spark, data_dir):
     decisions = queries.quality_decisions(spark, data_dir)
     good = decisions.join(read_saved(spark, data_dir, "labels").where("quality = 1"), "doc_id")
     assert {row.kept for row in good.where("NOT base_failed").collect()} == {True}
+
+
+def test_the_bands_reject_junk_that_the_base_rules_keep(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    decisions = queries.quality_decisions(spark, folder).where("NOT base_failed")
+    labelled = decisions.join(read_saved(spark, folder, "labels"), "doc_id").toPandas()
+    kept = labelled.groupby("quality").kept.mean()
+    assert kept[1] > 0.999 and kept[0] < 0.75
