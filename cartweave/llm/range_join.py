@@ -7,6 +7,7 @@ and is never compared pair by pair; that is where a crowd of near copies ends up
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,27 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
 
 
+def close_pairs(
+    vectors: np.ndarray, is_probe: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of each row and probe with at least this cosine, in blocks of bounded size.
+
+    Single precision, which is several times quicker, rules out the rows that are farther from
+    every probe than its rounding error can explain. Double precision decides for the others.
+    """
+    rows, probes = np.flatnonzero(~is_probe), np.flatnonzero(is_probe)
+    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    rough = (vectors / norms[:, None]).astype(np.float32)
+    least = np.float32(min_cosine - (vectors.shape[1] + 4) * 2.0**-23)
+    rough_probes, step = rough[probes].T, _BLOCK_CELLS // (len(probes) + 1) + 1
+    for block in np.split(rows, range(step, len(rows), step)):
+        possible = rough[block] @ rough_probes >= least
+        left, right = block[possible.any(axis=1)], probes[possible.any(axis=0)]
+        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
+        first, second = np.nonzero(cosines >= min_cosine)
+        yield left[first], right[second]
+
+
 def _route(nodes: DataFrame, min_cosine: float, max_pivots: int) -> DataFrame:
     """One row for each cell in which a node is ``resident`` or that it visits."""
     size, draw = F.count("*"), seeded_uniform(DEFAULT_SEED, "embedding")
@@ -156,13 +178,8 @@ def _join_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
     node, copies, resident, probe = (
         np.asarray(tile[name]) for name in ("node", "copies", "resident", "probe")
     )
-    vectors, right = _scaled(tile["embedding"]), np.flatnonzero(probe)
-    norms, probes = np.sqrt((vectors * vectors).sum(axis=1)), vectors[right].T
     links, leaders = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    residents, step = np.flatnonzero(~probe), _BLOCK_CELLS // (len(right) + 1) + 1
-    for left in np.split(residents, range(step, len(residents), step)):
-        close = vectors[left] @ probes / np.outer(norms[left], norms[right]) >= min_cosine
-        first, second = (side[at] for side, at in zip((left, right), np.nonzero(close)))
+    for first, second in close_pairs(_scaled(tile["embedding"]), probe, min_cosine):
         # Two residents meet twice, once in each role.
         pairs = np.array([first, second])[:, ~resident[second] | (node[first] < node[second])]
         np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])

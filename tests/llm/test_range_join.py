@@ -49,6 +49,17 @@ def test_links_and_components_are_exact(spark, min_cosine, tile_rows):
     assert_rows(found, all_pairs(rows, min_cosine))
 
 
+@pytest.mark.parametrize("size", [2, 64, 4096])
+def test_cosines_a_hair_from_the_threshold_fall_on_the_right_side(size):
+    draw = np.random.default_rng(size)
+    axes = np.linalg.qr(draw.normal(size=(size, 2)))[0].T
+    cosines = 0.93 + draw.choice([-1e-7, -1e-12, 1e-12, 1e-7], 400)
+    vectors = np.vstack([axes[0], np.column_stack([cosines, np.sqrt(1 - cosines**2)]) @ axes])
+    vectors *= draw.uniform(0.1, 9, (len(vectors), 1))
+    ((_, found),) = range_join.close_pairs(vectors, np.arange(len(vectors)) > 0, 0.93)
+    assert (found - 1).tolist() == np.flatnonzero(cosines > 0.93).tolist()
+
+
 def test_no_rows_give_none(spark):
     assert range_join.near_duplicate_vectors(small_table(spark, [], SCHEMA)).collect() == []
 
