@@ -116,5 +116,16 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in folders if is_complete(spark, folder)), None)
 
 
+def ensure_version(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """The newest complete version in ``path``; if there is none, ``write`` fills a new one.
+
+    What an interrupted call left behind is passed over, so nothing has to be removed.
+    """
+    if (folder := current_version(spark, path)) is None:
+        folder = next_version(spark, path)
+        write_once(spark, folder, write)
+    return folder
+
+
 def _versions(spark: SparkSession, path: str) -> list[str]:
     return [name for name in list_names(spark, path) if re.fullmatch(VERSION_NAME, name)]

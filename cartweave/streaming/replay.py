@@ -51,7 +51,7 @@ def replay_files(
     spark, inbox = job.spark, f"{job.folder}/inbox"
     for delivery in range(batches):
         files = lines.where(hash_bucket(batches, "file_name") == delivery)
-        write = partial(text_files.write_lines, files)
+        write = partial(text_files.write_lines, files, mode="overwrite")
         filesystem.write_once(spark, f"{inbox}/delivery-{delivery}", write)
         # A delivery that an earlier run began may be partial, and is completed before reading on.
         if not filesystem.exists(spark, f"{inbox}/delivery-{delivery + 1}"):
