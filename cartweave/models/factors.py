@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartweave.concurrency import side_by_side
 from cartweave.functions.vectors import dot
 from cartweave.models.settings import DEFAULT_SETTINGS
 from cartweave.operators.joins import lookup, translate
@@ -42,8 +43,12 @@ class FactorModel:
 
     def save(self, folder: str) -> "FactorModel":
         """Write both tables, and return the model that reads from them."""
-        users = write_table(self.users, folder, USER_TABLE)
-        return FactorModel(users, write_table(self.items, folder, ITEM_TABLE))
+        users, items = side_by_side(
+            self.users.sparkSession,
+            lambda: write_table(self.users, folder, USER_TABLE),
+            lambda: write_table(self.items, folder, ITEM_TABLE),
+        )
+        return FactorModel(users, items)
 
     @cached_property
     def rank(self) -> int:
