@@ -90,7 +90,8 @@ class VersionedTable:
     def read(self, before: int | None = None, only: Merge | None = None) -> DataFrame:
         """The table as it is now, or as it was before the given version.
 
-        ``only`` picks rows by their keys before the merge, which then costs only what it keeps.
+        ``only`` picks rows before the merge, which then costs only what it keeps. With any row
+        of a key, it must keep those that decide the key's merged row.
         """
         return self._merged(self._segments(before), only)
 

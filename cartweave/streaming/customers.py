@@ -39,6 +39,7 @@ class SessionsJob(StreamJob):
 
     Spark's session windows emit nothing until a watermark closes them, so sessions are merged
     into a table instead. A session that was absorbed is stored with no lines, and then hidden.
+    The table repeats each end as the number ``end_time``, by which Parquet can skip old files.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = journeys.SESSION_GAP):
@@ -47,7 +48,7 @@ class SessionsJob(StreamJob):
         self.sessions = self._table(
             "sessions",
             "customer_code string, session_start timestamp, session_end timestamp, "
-            "purchase_lines bigint, asins array<string>",
+            "purchase_lines bigint, asins array<string>, end_time bigint",
             upsert_by("customer_code", "session_start"),
         )
 
@@ -57,21 +58,28 @@ class SessionsJob(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._store(batch)
         stored = self.sessions_near(arrived, before=batch_id)
-        self.sessions.commit(journeys.session_changes(stored, arrived, self.gap), batch_id)
+        changes = journeys.session_changes(stored, arrived, self.gap)
+        self.sessions.commit(changes.withColumn("end_time", F.unix_micros("session_end")), batch_id)
 
     def sessions_near(self, lines: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored sessions that the lines could join. Other customers' are never merged."""
-        spans = _time_spans(lines.withColumn("time", F.unix_micros("ordered_at")))
-        gap = micros(self.gap)
+        """The stored sessions that the lines could join, without reading those of earlier times.
+
+        A session's end never falls from one version to the next. So if any version ends late
+        enough, the current one does, and versions can be filtered before they are merged.
+        """
+        timed, gap = lines.withColumn("time", F.unix_micros("ordered_at")), micros(self.gap)
+        (horizon,) = timed.agg(F.min("time") - gap).first()
         starts_in_time = F.unix_micros("session_start") <= F.col("latest") + gap
-        stored = self.sessions.read(
-            before, only=lambda rows: lookup(rows, spans, "customer_code").where(starts_in_time)
-        )
-        ends_in_time = F.unix_micros("session_end") >= F.col("earliest") - gap
-        return stored.where(F.isnotnull("purchase_lines") & ends_in_time).drop("earliest", "latest")
+        ends_in_time = F.col("end_time") >= F.col("earliest") - gap
+
+        def in_reach(versions: DataFrame) -> DataFrame:
+            recent = versions.where(F.col("end_time") >= F.lit(horizon))
+            return _within(recent, _time_spans(timed), starts_in_time & ends_in_time)
+
+        return _unabsorbed(self.sessions.read(before, only=in_reach))
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where(F.isnotnull("purchase_lines"))
+        return _unabsorbed(self.sessions.read())
 
 
 class ConversionsJob(StreamJob):
@@ -124,6 +132,10 @@ class ConversionsJob(StreamJob):
         return self.conversions.read()
 
 
+def _unabsorbed(sessions: DataFrame) -> DataFrame:
+    return sessions.where(F.isnotnull("purchase_lines")).drop("end_time")
+
+
 def _time_spans(lines: DataFrame) -> DataFrame:
     extremes = F.min("time").alias("earliest"), F.max("time").alias("latest")
     return lines.groupBy("customer_code").agg(*extremes)

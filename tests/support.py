@@ -58,16 +58,25 @@ def assert_matches_sql(result, folder, sql):
 
 def shuffled_columns(rows):
     """Run a DataFrame, and list the column names of each shuffle, apart from those of caches."""
+    return [list(node.schema().fieldNames()) for node in _executed_nodes(rows, "Exchange")]
+
+
+def scanned_rows(rows):
+    """Run a DataFrame, and count the rows that it read from Parquet files."""
+    scans = _executed_nodes(rows, "Scan parquet")
+    return sum(node.metrics().apply("numOutputRows").value() for node in scans)
+
+
+def _executed_nodes(rows, name):
     rows.collect()
-    found, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    pending = [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while pending:
         node = pending.pop()
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
-        elif node.nodeName() == "Exchange":
-            found.append(list(node.schema().fieldNames()))
+        elif node.nodeName().strip() == name:
+            yield node
         pending += [node.children().apply(i) for i in range(node.children().size())]
-    return found
 
 
 def _as_table(result):
