@@ -10,13 +10,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.llm import transitions
 from cartweave.llm.arrays import bounds_of, owners, ranges, structs, to_bytes
 from cartweave.llm.columns import map_text, whole_text, with_fields
 from cartweave.llm.sampling import draw_per_label
+from cartweave.sources.tables import small_table
 from cartweave.workspace import materialize
 
 UNDETERMINED = "und"
@@ -92,6 +93,19 @@ class LanguageModel:
 
     automata: dict[str, SuffixAutomaton]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read the model that :meth:`save` wrote."""
+        return _gather(spark.read.schema(_AUTOMATON).parquet(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, for corpora that have no labels of their own."""
+        rows = [
+            (name, automaton.example_bytes, automaton.root, automaton.table.tobytes())
+            for name, automaton in self.automata.items()
+        ]
+        small_table(spark, rows, _AUTOMATON).write.parquet(path)
+
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of phrases by language and text, and each text's number of parsed bytes."""
         data, bounds = normalise(texts)
@@ -142,13 +156,7 @@ def fit(labelled: DataFrame, max_passages: int = 500, max_languages: int = 200)
     passages = materialize(texts.select("label", F.explode(cut).alias("text")).distinct())
     examples = draw_per_label(passages, "text", max_passages, max_languages)
     by_language = examples.repartitionByRange(max_languages, "label")
-    found = sorted(by_language.groupBy("label").applyInArrow(_learn, _AUTOMATON).collect())
-    return LanguageModel(
-        {
-            language: SuffixAutomaton(size, root, np.frombuffer(table, np.int64))
-            for language, size, root, table in found
-        }
-    )
+    return _gather(by_language.groupBy("label").applyInArrow(_learn, _AUTOMATON))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -175,6 +183,15 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced[kept[:-1]], bounds - np.searchsorted(np.flatnonzero(~kept), bounds)
 
 
+def _gather(automata: DataFrame) -> LanguageModel:
+    return LanguageModel(
+        {
+            language: SuffixAutomaton(size, root, np.frombuffer(table, np.int64))
+            for language, size, root, table in sorted(automata.collect())
+        }
+    )
+
+
 def _learn(passages: pa.Table) -> pa.Table:
     examples, _ = normalise(passages.sort_by("rank")["text"].combine_chunks())
     automaton = SuffixAutomaton.build(examples.tobytes())

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartweave.llm import crf
@@ -20,12 +20,14 @@ from cartweave.llm.columns import doc_id, map_text, whole_text, with_fields
 from cartweave.llm.sampling import draw_per_label
 from cartweave.llm.words import Words, folded_words, true_runs
 from cartweave.operators.ordering import top_per_group
+from cartweave.sources.tables import small_table
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _CLASSIFIED = (
     "score double, predicted int, "
     "toxic_spans array<struct<start: bigint, end: bigint, probability: double>>"
 )
+_STORED = "features array<array<string>>, weights array<double>, scale array<double>"
 
 # A token is described by its word, then by these prefixes of it, and by the words beside it.
 _PREFIX_LENGTHS = (8, 7, 6, 5, 4, 3)
@@ -66,6 +68,19 @@ class ToxicityModel:
     weights: np.ndarray
     scale: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read the model that :meth:`save` wrote."""
+        features, weights, scale = spark.read.schema(_STORED).parquet(path).first()
+        known = [pa.array(values, pa.large_string()) for values in features]
+        return cls(known, np.array(weights), np.array(scale))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet folder, so that later corpora are scored alike."""
+        known = [values.to_pylist() for values in self.features]
+        row = known, self.weights.tolist(), self.scale.tolist()
+        small_table(spark, [row], _STORED).write.parquet(path)
+
     def marginals(self, words: Words) -> np.ndarray:
         """Each token's probability of lying in a toxic span."""
         logits = _Design(self.features, words).logits(self.weights)

@@ -77,3 +77,13 @@ def test_held_out_accuracy(spark, data_dir):
     predicted = queries.predicted_languages(spark, data_dir).where("held_out")
     rows = predicted.join(read_saved(spark, data_dir, "documents"), "doc_id").collect()
     assert np.mean([row.lang_pred == row.lang for row in rows]) >= 0.98
+
+
+@pytest.mark.parametrize("names", [[], list(SYLLABLES)])
+def test_a_saved_model_predicts_alike(spark, tmp_path, names):
+    examples = {name: prose(0, 100, SYLLABLES[name]).encode() for name in names}
+    automata = {name: language.SuffixAutomaton.build(text) for name, text in examples.items()}
+    model, path = language.LanguageModel(automata), str(tmp_path / "model")
+    model.save(spark, path)
+    texts = pa.array([prose(1, 30, syllables) for syllables in SYLLABLES.values()] + [""])
+    assert language.LanguageModel.load(spark, path).classify(texts) == model.classify(texts)

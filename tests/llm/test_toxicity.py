@@ -102,3 +102,12 @@ def test_held_out_accuracy(spark, data_dir):
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.toxic == label]) >= 0.8
     assert np.mean([row.predicted == row.toxic for row in rows]) >= 0.95
+
+
+def test_a_saved_model_scores_alike(spark, documents, model, tmp_path):
+    docs = documents([*ODD_ROWS, (500, insulting(500))])
+    untaught = toxicity.fit(documents([]), small_table(spark, [], LABELS))
+    for name, fitted in {"taught": model, "untaught": untaught}.items():
+        fitted.save(spark, str(tmp_path / name))
+        loaded = toxicity.ToxicityModel.load(spark, str(tmp_path / name))
+        assert toxicity.score(docs, loaded).collect() == toxicity.score(docs, fitted).collect()
