@@ -7,6 +7,15 @@ from cartweave.llm import queries
 from tests.support import assert_rows, rows_of
 from tests.test_lost_executors import lose_executor_state
 
+SHUFFLING_QUERIES = [
+    queries.cost_balanced_sequences,
+    queries.embedding_groups,
+    queries.packed_token_matrices,
+    queries.personal_data_spans,
+    queries.predicted_languages,
+    queries.simhash_groups,
+]
+
 
 def test_a_command_writes_its_query(spark, data_dir, tmp_path):
     output = str(tmp_path / "decisions")
@@ -14,7 +23,7 @@ def test_a_command_writes_its_query(spark, data_dir, tmp_path):
     assert_rows(spark.read.parquet(output), rows_of(queries.quality_decisions(spark, data_dir)))
 
 
-@pytest.mark.parametrize("query", [queries.simhash_groups, queries.personal_data_spans])
+@pytest.mark.parametrize("query", SHUFFLING_QUERIES)
 def test_a_loss_before_every_stored_step_changes_nothing(spark, data_dir, monkeypatch, query):
     undisturbed = query(spark, data_dir)
     writer, expected = type(undisturbed.write), rows_of(undisturbed)
