@@ -6,14 +6,19 @@ and works on all that the stage before it kept. All but the last keep the docume
 In every stage, texts of any length are read whole, a null text counts as empty, and no rows give
 none. Other columns may be null or have any name: they are passed on untouched, until packing
 leaves them behind.
+
+Run it as ``spark-submit corpus_pipeline.py --input TABLES --output FOLDER``.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartweave.llm import personal_data, quality, queries, simhash, toxicity
+from cartweave.llm.stages import StageResult, run_stages
+from cartweave.session import build_session
 from cartweave.sources.tables import read_saved
 from cartweave.workspace import discard, materialize_step
 
@@ -81,3 +86,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, earlier = materialize_step(spark, partial(stage, spark, docs, sf_dir)), docs
         discard(earlier)
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> list[StageResult]:
+    """Like :func:`run`, but every stage's table stays in ``output_dir`` and a stopped run resumes.
+
+    The last result's path holds the packed pieces.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir, other_tables=["labels"])
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="the folder of tables")
+    parser.add_argument("--output", required=True, help="the folder for the stages' tables")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as session:
+        for result in build(session, arguments.input, arguments.output):
+            print(*result, sep="\t")
