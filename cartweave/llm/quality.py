@@ -53,6 +53,9 @@ class Rules:
     three-word windows that occur twice. Then the whole text must compress within the band for its
     length, and at most ``max_bad_chunks`` of its chunks may fall outside the band for theirs.
     Limits are interpolated over the logarithm of the length, and level beyond the listed ones.
+
+    ``floors`` are further lower limits, as ``(length, ratio)``. Prose compresses ever better as it
+    grows, so a text beyond their last length is held to them in stretches of that length.
     """
 
     min_words: int = 50
@@ -61,6 +64,7 @@ class Rules:
     chunk_bytes: int = 1024
     max_bad_chunks: float = 1 / 3
     level: int = 3
+    floors: tuple[tuple[int, float], ...] = ()
 
     def limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest ratio allowed at each length."""
@@ -100,29 +104,20 @@ def raise_floors(docs: DataFrame, rules: Rules = Rules()) -> Rules:
     Tukey's outer fence of their ratios. A varied corpus has wide quartiles and changes little.
     Upper limits stay, because noise is equally incompressible in any corpus.
 
-    A group of copies can fill two neighbouring lengths and collapse their quartiles, so each length
-    takes the loosest of its own and its neighbours' fences. If one of the three has fewer than 20
-    texts, the floor stays. Null and empty texts do not count, and no rows change nothing.
+    Every length gets a floor: one with few texts is pooled with its neighbours, and one with none
+    takes the fence of the nearest. Only a corpus with fewer than 20 such texts in all changes
+    nothing. Null and empty texts do not count.
     """
-    step = F.round(2 * F.log2(F.octet_length(whole_text()))).cast("int").alias("step")
+    size = F.least(F.octet_length(whole_text()), F.lit(max(rules.bands)[0]))
+    step = F.round(2 * F.log2(size)).cast("int").alias("step")
     ratio = F.round(map_text(partial(_relative_ratios, rules), "double"), 3).alias("ratio")
     counts = docs.select(step, ratio).groupBy("step", "ratio").count().dropna()
-    quartiles = counts.groupBy("step").agg(
-        F.percentile("ratio", [0.25, 0.5, 0.75], F.col("count")), F.sum("count")
-    )
-    fences = {
-        step: min(lower - _FENCE_RANGES * (upper - lower), (1 - _MIN_MARGIN) * median)
-        for step, (lower, median, upper), texts in quartiles.collect()
-        if texts >= _MIN_TEXTS_PER_BAND
-    }
-
-    def band(length: int) -> tuple[int, float, float]:
-        (least, most), step = map(float, rules.limits(length)), round(2 * math.log2(length))
-        fence = min(fences.get(near, 0) for near in (step - 1, step, step + 1))
-        return length, max(least, fence * (least + most) / 2), most
-
-    lengths = {length for length, _, _ in rules.bands} | {round(2 ** (step / 2)) for step in fences}
-    return replace(rules, bands=tuple(map(band, sorted(lengths))))
+    fences = _fences(counts.collect())
+    if not fences:
+        return rules
+    lengths = sorted({length for length, *_ in (*rules.bands, *fences)})
+    floors = _at_lengths(fences, lengths) * np.mean(rules.limits(lengths), axis=0)
+    return replace(rules, floors=tuple(zip(lengths, floors.tolist())))
 
 
 def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15) -> Rules:
@@ -153,6 +148,53 @@ def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15)
     return replace(rules, bands=bands or rules.bands)
 
 
+def _fences(counts: list[tuple[int, float, int]]) -> tuple[tuple[int, float], ...]:
+    """The ``(length, fence)`` of each half octave in a histogram of ``(step, ratio, texts)``.
+
+    A group of copies can fill two neighbouring lengths and collapse their quartiles, and junk can
+    widen them. So no length weighs more than a full pool, and each pool takes the median fence of
+    the five nearest. The two shortest, where ratios vary most, take the loosest of the three
+    nearest, as do all if there are fewer than five.
+    """
+    steps, ratios, texts = np.array(sorted(counts), float).reshape(-1, 3).T
+    if texts.sum() < _MIN_TEXTS_PER_BAND:
+        return ()
+    steps, step_of = np.unique(steps, return_inverse=True)
+    totals = np.bincount(step_of, texts)
+    weights = texts * np.minimum(1, _MIN_TEXTS_PER_BAND / totals)[step_of]
+    pools, fences = _pools(totals), []
+    for pool in range(pools[-1] + 1):
+        rows = pools[step_of] == pool
+        lower, median, upper = np.quantile(
+            ratios[rows], [0.25, 0.5, 0.75], weights=weights[rows], method="inverted_cdf"
+        ).tolist()
+        fences.append(min(lower - _FENCE_RANGES * (upper - lower), (1 - _MIN_MARGIN) * median))
+
+    def shared(pool: int) -> float:
+        size, rank = (5, 2) if pool >= 2 and len(fences) >= 5 else (3, 0)
+        first = max(0, min(pool - size // 2, len(fences) - size))
+        return sorted(fences[first : first + size])[rank]
+
+    return tuple((round(2 ** (step / 2)), shared(pool)) for step, pool in zip(steps, pools))
+
+
+def _pools(totals: np.ndarray) -> np.ndarray:
+    """Each length's pool: a run of lengths with enough texts. A thin end joins the last pool."""
+    pools, full, held = [], 0, 0
+    for texts in totals:
+        pools.append(full)
+        held += texts
+        if held >= _MIN_TEXTS_PER_BAND:
+            full, held = full + 1, 0
+    return np.minimum(pools, full - 1)
+
+
+def _at_lengths(floors: tuple[tuple[int, float], ...], lengths: np.ndarray) -> np.ndarray:
+    """The floor at each length, which is zero if there are none."""
+    at, least = np.array(sorted(floors) or [(1, 0)]).T
+    return np.interp(np.log(np.maximum(lengths, 1)), np.log(at), least)
+
+
 def _assessment(rules: Rules) -> Column:
     return map_text(partial(_assess, rules), _ASSESSMENT)
 
@@ -167,6 +209,9 @@ def _assess(rules: Rules, texts: pa.Array) -> pa.Array:
     lengths = np.diff(bounds)
     sizes = _compressed_sizes(data, bounds[:-1], bounds[1:], rules.level)
     repetitive, incompressible = rules.outside(lengths, sizes)
+    if rules.floors:
+        widths, ratios = _measure_stretches(data, bounds, sizes, max(rules.floors)[0], rules.level)
+        repetitive |= ratios < _at_lengths(rules.floors, widths)
     n_chunks, chunk_sizes, n_low, n_high = _measure_chunks(data, bounds, rules)
     bad_chunks = n_low + n_high > rules.max_bad_chunks * n_chunks
 
@@ -201,8 +246,9 @@ def _relative_ratios(rules: Rules, texts: pa.Array) -> pa.Array:
     """Each ratio over the middle of its band, which makes lengths comparable; null outside it."""
     data, bounds = to_bytes(texts)
     lengths, sizes = np.diff(bounds), _compressed_sizes(data, bounds[:-1], bounds[1:], rules.level)
-    middles = lengths * np.mean(rules.limits(lengths), axis=0)
-    return _share(sizes, np.where(np.any(rules.outside(lengths, sizes), axis=0), 0, middles))
+    outside = np.any(rules.outside(lengths, sizes), axis=0)
+    widths, ratios = _measure_stretches(data, bounds, sizes, max(rules.bands)[0], rules.level)
+    return pa.array(ratios / np.mean(rules.limits(widths), axis=0), mask=outside)
 
 
 def _share(parts: np.ndarray, wholes: np.ndarray) -> pa.Array:
@@ -227,15 +273,33 @@ def _repeated_lines(lines: Words) -> np.ndarray:
     return row_sums(seen & has_word[lines.codes], lines.bounds)
 
 
+def _measure_stretches(
+    data: np.ndarray, bounds: np.ndarray, sizes: np.ndarray, width: int, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's length and ratio, or beyond ``width`` bytes those of its mean stretch."""
+    stretches, parts = _compressed_chunks(data, bounds, width, level)
+    counts, widths = np.diff(stretches), np.clip(np.diff(bounds), 1, width)
+    means = row_sums(parts, stretches) / np.maximum(counts, 1)
+    return widths, np.where(counts > 0, means, sizes) / widths
+
+
 def _measure_chunks(data: np.ndarray, bounds: np.ndarray, rules: Rules) -> tuple[np.ndarray, ...]:
     """Each text's number of chunks, their compressed size, and those below and above the band."""
-    width, lengths = rules.chunk_bytes, np.diff(bounds)
+    chunks, sizes = _compressed_chunks(data, bounds, rules.chunk_bytes, rules.level)
+    low, high = rules.outside(rules.chunk_bytes, sizes)
+    return np.diff(chunks), *(row_sums(values, chunks) for values in (sizes, low, high))
+
+
+def _compressed_chunks(
+    data: np.ndarray, bounds: np.ndarray, width: int, level: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of each text's chunks of ``width`` bytes, and their compressed sizes."""
+    lengths = np.diff(bounds)
     counts = np.where(lengths >= width, -(-lengths // width), 0)
     chunks = bounds_of(counts)
     text = owners(chunks)
     starts = np.minimum(bounds[text] + width * ranges(0, counts), bounds[text + 1] - width)
-    sizes = _compressed_sizes(data, starts, starts + width, rules.level)
-    return counts, *(row_sums(values, chunks) for values in (sizes, *rules.outside(width, sizes)))
+    return chunks, _compressed_sizes(data, starts, starts + width, level)
 
 
 def _compressed_sizes(

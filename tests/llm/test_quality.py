@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 import zstandard
 
 from cartweave.llm import quality, queries
@@ -88,6 +89,32 @@ def test_raised_floors_reject_padding_and_keep_prose_of_any_length(documents):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+@pytest.mark.parametrize("every", [20, 8, 3, 1])
+def test_padding_longer_than_all_other_texts_is_rejected_at_any_corpus_size(documents, every):
+    clean = [*of_many_lengths()[::every], (-1, prose(1, 10_000)), (-2, prose(2, 100_000))]
+    docs = documents([*clean, (-3, padded(3, 6_000)), (-4, padded(4, 100_000))])
+    assert quality.remove_low_quality(docs).count() == len(clean) + 2
+    kept = quality.remove_low_quality(docs, quality.raise_floors(docs))
+    assert_rows(kept.select("doc_id"), [(i,) for i, _ in clean])
+
+
+def test_prose_that_compresses_better_as_it_grows_is_not_taken_for_padding(documents):
+    draw = random.Random(0)
+    vocabulary = ["".join(draw.choices("etaoinshrdlu", k=7)) for _ in range(6000)]
+    lengths = [8000] * 30 + [200_000]
+    docs = documents([(i, " ".join(draw.choices(vocabulary, k=n))) for i, n in enumerate(lengths)])
+    rules = quality.raise_floors(docs)
+    longest = quality.assess(docs, rules).where("doc_id = 30").drop("text").first()
+    assert longest.kept and longest.compression_ratio < max(rules.floors)[1]
+
+
+def test_a_crowd_of_copies_does_not_set_the_floor_of_thin_lengths(documents):
+    dense = f"{prose(0, 400)} {noise(12)}"
+    rows = of_many_lengths()[::20] + [(1000 + i, f"{dense} {i % 7}") for i in range(1000)]
+    docs = documents(rows)
+    assert quality.remove_low_quality(docs, quality.raise_floors(docs)).count() == len(rows)
+
+
 def test_a_crowd_of_copies_does_not_raise_the_floor_over_other_texts(documents):
     dense = f"{prose(0, 400)} {noise(12)}"
     rows = of_many_lengths() + [(1000 + i, f"{dense} {i % 7}") for i in range(1000)]
