@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.llm.arrays import bounds_of, owners, ranges, row_sums, structs, to_bytes
+from cartweave.llm.arrays import bounds_of, lists, owners, ranges, row_sums, structs, to_bytes
 from cartweave.llm.columns import map_text, whole_text, with_fields
 from cartweave.llm.words import NOT_WHITE_SPACE, Characters, Words
 
@@ -37,6 +37,8 @@ _MIN_TEXTS_PER_BAND = 20
 # Tukey's outer fence, in interquartile ranges, and the least share by which it is below the median.
 _FENCE_RANGES = 3
 _MIN_MARGIN = 0.08
+_INNER_FENCE_RANGES = 1.5
+_RATIOS = "whole double, chunks array<double>"
 _ASSESSMENT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
     "n_repeat_words bigint, base_failed boolean, kept boolean, reason string, "
@@ -56,6 +58,7 @@ class Rules:
 
     ``floors`` are further lower limits, as ``(length, ratio)``. Prose compresses ever better as it
     grows, so a text beyond their last length is held to them in stretches of that length.
+    ``chunk_floors`` are the same for chunks, by the length of their text.
     """
 
     min_words: int = 50
@@ -65,6 +68,7 @@ class Rules:
     max_bad_chunks: float = 1 / 3
     level: int = 3
     floors: tuple[tuple[int, float], ...] = ()
+    chunk_floors: tuple[tuple[int, float], ...] = ()
 
     def limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest ratio allowed at each length."""
@@ -107,17 +111,28 @@ def raise_floors(docs: DataFrame, rules: Rules = Rules()) -> Rules:
     Every length gets a floor: one with few texts is pooled with its neighbours, and one with none
     takes the fence of the nearest. Only a corpus with fewer than 20 such texts in all changes
     nothing. Null and empty texts do not count.
+
+    Chunks are equally long, so those of all these texts share one floor. It is the inner fence,
+    because several chunks must agree; a text that one chunk can reject keeps the outer fence.
     """
     size = F.least(F.octet_length(whole_text()), F.lit(max(rules.bands)[0]))
     step = F.round(2 * F.log2(size)).cast("int").alias("step")
-    ratio = F.round(map_text(partial(_relative_ratios, rules), "double"), 3).alias("ratio")
-    counts = docs.select(step, ratio).groupBy("step", "ratio").count().dropna()
-    fences = _fences(counts.collect())
+    measured = docs.select(step, map_text(partial(_ratios, rules), _RATIOS).alias("found"))
+    ratios = F.array_prepend("found.chunks", F.round("found.whole", 3))
+    listed = measured.select("step", F.posexplode(ratios).alias("place", "ratio"))
+    counts = listed.groupBy((F.col("place") > 0).alias("is_chunk"), "step", "ratio").count()
+    histogram = np.array(sorted(counts.dropna().collect()), float).reshape(-1, 4)
+    wholes, chunks = (histogram[histogram[:, 0] == is_chunk, 1:].T for is_chunk in (0, 1))
+    fences = _fences(*wholes)
     if not fences:
         return rules
     lengths = sorted({length for length, *_ in (*rules.bands, *fences)})
     floors = _at_lengths(fences, lengths) * np.mean(rules.limits(lengths), axis=0)
-    return replace(rules, floors=tuple(zip(lengths, floors.tolist())))
+    return replace(
+        rules,
+        floors=tuple(zip(lengths, floors.tolist())),
+        chunk_floors=_chunk_floors(rules, wholes, chunks),
+    )
 
 
 def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15) -> Rules:
@@ -148,27 +163,24 @@ def calibrate(docs: DataFrame, rules: Rules = Rules(), tolerance: float = 0.15)
     return replace(rules, bands=bands or rules.bands)
 
 
-def _fences(counts: list[tuple[int, float, int]]) -> tuple[tuple[int, float], ...]:
-    """The ``(length, fence)`` of each half octave in a histogram of ``(step, ratio, texts)``.
+def _fences(
+    steps: np.ndarray, ratios: np.ndarray, texts: np.ndarray
+) -> tuple[tuple[int, float], ...]:
+    """The ``(length, fence)`` of each half octave in a histogram of texts by step and ratio.
 
     A group of copies can fill two neighbouring lengths and collapse their quartiles, and junk can
     widen them. So no length weighs more than a full pool, and each pool takes the median fence of
     the five nearest. The two shortest, where ratios vary most, take the loosest of the three
     nearest, as do all if there are fewer than five.
     """
-    steps, ratios, texts = np.array(sorted(counts), float).reshape(-1, 3).T
     if texts.sum() < _MIN_TEXTS_PER_BAND:
         return ()
     steps, step_of = np.unique(steps, return_inverse=True)
     totals = np.bincount(step_of, texts)
     weights = texts * np.minimum(1, _MIN_TEXTS_PER_BAND / totals)[step_of]
-    pools, fences = _pools(totals), []
-    for pool in range(pools[-1] + 1):
-        rows = pools[step_of] == pool
-        lower, median, upper = np.quantile(
-            ratios[rows], [0.25, 0.5, 0.75], weights=weights[rows], method="inverted_cdf"
-        ).tolist()
-        fences.append(min(lower - _FENCE_RANGES * (upper - lower), (1 - _MIN_MARGIN) * median))
+    pools = _pools(totals)
+    members = (pools[step_of] == pool for pool in np.unique(pools))
+    fences = [_fence(ratios[rows], weights[rows], _FENCE_RANGES) for rows in members]
 
     def shared(pool: int) -> float:
         size, rank = (5, 2) if pool >= 2 and len(fences) >= 5 else (3, 0)
@@ -178,6 +190,33 @@ def _fences(counts: list[tuple[int, float, int]]) -> tuple[tuple[int, float], ..
     return tuple((round(2 ** (step / 2)), shared(pool)) for step, pool in zip(steps, pools))
 
 
+def _chunk_floors(
+    rules: Rules, wholes: np.ndarray, chunks: np.ndarray
+) -> tuple[tuple[int, float], ...]:
+    """The floors of chunks, from the steps, ratios and counts of whole texts and of their chunks.
+
+    A length's chunks weigh as much as its texts, up to a full pool, so that neither a group of
+    copies nor one huge text sets the quartiles.
+    """
+    (text_steps, _, texts), (steps, ratios, counts) = wholes, chunks
+    if not len(steps):
+        return ()
+    steps = steps.astype(int)
+    shares = np.minimum(np.bincount(text_steps.astype(int), texts), _MIN_TEXTS_PER_BAND)
+    weights = shares[steps] * counts / np.bincount(steps, counts)[steps]
+    outer, inner = (_fence(ratios, weights, k) for k in (_FENCE_RANGES, _INNER_FENCE_RANGES))
+    if not rules.max_bad_chunks:
+        return ((rules.chunk_bytes, outer),)
+    one_decides = rules.chunk_bytes * max(1, int(1 / rules.max_bad_chunks - 1e-9))
+    return (one_decides, outer), (one_decides + 1, inner)
+
+
+def _fence(ratios: np.ndarray, weights: np.ndarray, spreads: float) -> float:
+    quartiles = np.quantile(ratios, [0.25, 0.5, 0.75], weights=weights, method="inverted_cdf")
+    lower, median, upper = quartiles.tolist()
+    return min(lower - spreads * (upper - lower), (1 - _MIN_MARGIN) * median)
+
+
 def _pools(totals: np.ndarray) -> np.ndarray:
     """Each length's pool: a run of lengths with enough texts. A thin end joins the last pool."""
     pools, full, held = [], 0, 0
@@ -242,13 +281,21 @@ def _assess(rules: Rules, texts: pa.Array) -> pa.Array:
     )
 
 
-def _relative_ratios(rules: Rules, texts: pa.Array) -> pa.Array:
-    """Each ratio over the middle of its band, which makes lengths comparable; null outside it."""
+def _ratios(rules: Rules, texts: pa.Array) -> pa.Array:
+    """Each ratio over the middle of its band, which makes lengths comparable, and its chunks' own.
+
+    A text outside its band has neither, and a chunk outside its band is null.
+    """
     data, bounds = to_bytes(texts)
     lengths, sizes = np.diff(bounds), _compressed_sizes(data, bounds[:-1], bounds[1:], rules.level)
     outside = np.any(rules.outside(lengths, sizes), axis=0)
     widths, ratios = _measure_stretches(data, bounds, sizes, max(rules.bands)[0], rules.level)
-    return pa.array(ratios / np.mean(rules.limits(widths), axis=0), mask=outside)
+    chunks, parts = _compressed_chunks(data, bounds, rules.chunk_bytes, rules.level)
+    unfit = outside[owners(chunks)] | np.any(rules.outside(rules.chunk_bytes, parts), axis=0)
+    return structs(
+        whole=pa.array(ratios / np.mean(rules.limits(widths), axis=0), mask=outside),
+        chunks=lists(pa.array(parts / rules.chunk_bytes, mask=unfit), chunks),
+    )
 
 
 def _share(parts: np.ndarray, wholes: np.ndarray) -> pa.Array:
@@ -287,6 +334,8 @@ def _measure_chunks(data: np.ndarray, bounds: np.ndarray, rules: Rules) -> tuple
     """Each text's number of chunks, their compressed size, and those below and above the band."""
     chunks, sizes = _compressed_chunks(data, bounds, rules.chunk_bytes, rules.level)
     low, high = rules.outside(rules.chunk_bytes, sizes)
+    floors = _at_lengths(rules.chunk_floors, np.diff(bounds))
+    low |= sizes < rules.chunk_bytes * floors[owners(chunks)]
     return np.diff(chunks), *(row_sums(values, chunks) for values in (sizes, low, high))
 
 

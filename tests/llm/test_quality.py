@@ -108,6 +108,23 @@ def test_prose_that_compresses_better_as_it_grows_is_not_taken_for_padding(docum
     assert longest.kept and longest.compression_ratio < max(rules.floors)[1]
 
 
+def test_chunks_reject_a_padded_part_that_the_whole_ratio_hides(documents):
+    # Varied short texts have a loose floor, which must not become that of chunks.
+    varied = [(1000 + i, f"{prose(i, 150)} {noise(1 + i % 6)}") for i in range(200)]
+    clean = [*of_many_lengths(), *varied, (-1, f"{prose(1, 9000)} {padded(2, 300)}")]
+    docs = documents([*clean, (-2, f"{prose(3, 3000)} {noise(60)} {padded(4, 1700)}")])
+    rejected = quality.assess(docs, quality.raise_floors(docs)).where("NOT kept")
+    assert_rows(rejected.select("doc_id", "reason"), [(-2, "repetitive_chunks")])
+
+
+def test_chunks_tell_most_long_junk_from_good_texts(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.1"))
+    long = queries.quality_decisions(spark, folder).where("NOT base_failed AND n_chunks >= 10")
+    labelled = long.join(read_saved(spark, folder, "labels"), "doc_id").toPandas()
+    failed = (3 * labelled.n_repetitive_chunks > labelled.n_chunks).groupby(labelled.quality).mean()
+    assert failed[1] == 0 and failed[0] > 0.5
+
+
 def test_a_crowd_of_copies_does_not_set_the_floor_of_thin_lengths(documents):
     dense = f"{prose(0, 400)} {noise(12)}"
     rows = of_many_lengths()[::20] + [(1000 + i, f"{dense} {i % 7}") for i in range(1000)]
