@@ -21,14 +21,20 @@ DISCOVERED = "identifier"
 
 _SPANS = "array<struct<start: int, end: int, kind: string, confidence: double>>"
 _CONTEXT_CHARACTERS = 48
-_MIN_CANDIDATE_LENGTH = 6
+_MIN_EVIDENCE_LENGTH = 6
 
-# What may be an identifier: groups of digits, or a token with a digit, at sign or underscore.
+_DIGIT_GROUPS = r"\+?\(?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\p{L}\p{N}@_])"
+# What sets an identifier apart from a word: a digit, at sign, underscore or inner full stop.
+_MARK = r"[0-9@_]|\.(?<=\p{L}\.)\p{L}"
+# What may be an identifier: groups of digits, or a token of any length with such a mark.
 _CANDIDATE = (
-    r"(?<![\p{L}\p{N}_@.+/-])(?:"
-    r"\+?\(?[0-9](?:[ ().-]{0,2}+[0-9])++(?![\p{L}\p{N}@_])"
-    r"|(?=[\p{L}.+/-]*+[0-9@_])[\p{L}\p{N}@](?:[_@.+/-]?+[\p{L}\p{N}])++)"
+    rf"(?<![\p{{L}}\p{{N}}_@.+/-])(?:{_DIGIT_GROUPS}|(?=[\p{{L}}+/-]*+(?:\.*+[0-9@_]|\.\p{{L}}))"
+    r"[@_]*+[\p{L}\p{N}](?:(?:_++|[@.+/-])?+[\p{L}\p{N}])*+[@_]*+)"
 )
+# The candidates that patterns are scored on, if long enough. Others are too often ordinary text.
+_EVIDENCE = "^(?!_)[^0-9@_]*+[0-9@_]"
+# Numbers, ordinals and abbreviations, which are seldom the same thing in two places.
+_AMBIGUOUS = r"^(?:\+?\(?[0-9]|\p{L}(?:\.\p{L})++$)"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -99,6 +105,11 @@ def find(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:
     at the threshold counts. Texts of any length are read whole; null and empty ones have no spans.
     Repeated rows and copied passages add no evidence, and get equal spans. No rows give none.
     Other columns pass through, nulls included, except one with the added name, which is replaced.
+
+    Patterns are scored on seeds, and on tokens of six or more characters with a digit, at sign or
+    underscore. The trusted ones then reveal tokens of any length that have one of those or an inner
+    full stop; a plain word is never an identifier. A short number or an abbreviation, such as
+    ``3rd`` or ``e.g``, needs a pattern of two words, and counts only in that context.
     """
     name = spare_name()
     spanned = _with_spans(docs, name, settings)
@@ -137,15 +148,20 @@ def score_graph(edges: DataFrame, settings: Bootstrap = Bootstrap()) -> tuple[Da
         confidence = (F.col("seeds") + F.coalesce("gained", F.lit(0))) / F.col("weight")
         trusted = supported.select("pattern", confidence.alias("confidence"))
         trusted = trusted.where(F.col("confidence") >= settings.min_confidence)
-        doubt = F.exp(_exact_sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-12)))))
-        vouched = lookup(unknown, trusted, "pattern").groupBy("instance")
-        scores = materialize(vouched.agg((settings.decay * (1 - doubt)).alias("score")))
+        scores = materialize(_vouched(unknown, trusted, settings))
         gains = lookup(unknown, scores, "instance").groupBy("pattern")
         gains = gains.agg(_exact_sum(F.col("score")).alias("gained"))
         supported = patterns.join(gains, "pattern", "left")
     return trusted, scores
 
 
+def _vouched(edges: DataFrame, trusted: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The ``(instance, score)`` of each instance that has a trusted pattern."""
+    doubt = F.exp(_exact_sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-12)))))
+    vouched = lookup(edges, trusted, "pattern").groupBy("instance")
+    return vouched.agg((settings.decay * (1 - doubt)).alias("score"))
+
+
 def _exact_sum(values: Column) -> Column:
     """A sum that does not depend on the order of the rows."""
     return F.sum(values.cast("decimal(18, 12)")).cast("double")
@@ -153,14 +169,16 @@ def _exact_sum(values: Column) -> Column:
 
 def _with_spans(docs: DataFrame, name: str, settings: Bootstrap) -> DataFrame:
     """Add the spans as ``name``. Only texts that could have one are searched and shuffled."""
-    may_mention, digest = whole_text().rlike("[0-9@_]"), F.unhex(F.sha2(whole_text(), 256))
+    may_mention, digest = whole_text().rlike(_MARK), F.unhex(F.sha2(whole_text(), 256))
     texts = docs.where(may_mention).select(digest.alias("digest"), whole_text().alias("text"))
     mentions = materialize(texts.select("digest", F.inline_outer(_mentions(F.col("text")))))
     mentions = mentions.where("kind IS NOT NULL")
     is_seed = F.col("kind") != DISCOVERED
     edges = mentions.withColumn("pattern", F.explode("patterns"))
-    edges = edges.groupBy("pattern", "instance").agg(F.max(is_seed).alias("seed"))
-    _, scores = score_graph(materialize(edges), settings)
+    edges = edges.groupBy("pattern", "instance")
+    edges = materialize(edges.agg(F.max(is_seed).alias("seed"), F.max("counts").alias("counts")))
+    trusted, scores = score_graph(edges.where("counts"), settings)
+    scores = materialize(scores.union(_vouched(edges.where("NOT counts"), trusted, settings)))
 
     seeds = mentions.where(is_seed).withColumn("score", F.lit(1.0))
     found = seeds.unionByName(lookup(mentions.where(~is_seed), scores, "instance"))
@@ -180,9 +198,7 @@ def _mentions(text: Column) -> Column:
         .otherwise(F.array())
         for kind, seed in FORMATS.items()
     ]
-    found.append(
-        _matches(text, DISCOVERED, _CANDIDATE, lambda v: F.length(v) >= _MIN_CANDIDATE_LENGTH)
-    )
+    found.append(_matches(text, DISCOVERED, _CANDIDATE, lambda value: value.rlike(_MARK)))
     spans = let(F.sort_array(F.concat(*found)), _without_covered_candidates)
     return let(pages_of(text), lambda pages: F.transform(spans, lambda s: _in_context(pages, s)))
 
@@ -205,8 +221,12 @@ def _in_context(pages: Column, span: Column) -> Column:
     """A mention's patterns: the word before it, the two before it, and the two around it.
 
     Its value is kept only as a hash, and words with digits or at signs in a pattern become ``#``.
+    ``counts`` tells whether it is evidence for or against its patterns.
     """
-    start, end = span["start"], span["end"]
+    start, end, value = span["start"], span["end"], span["value"]
+    is_long = F.length(value) >= _MIN_EVIDENCE_LENGTH
+    counts = (span["kind"] != DISCOVERED) | (is_long & value.rlike(_EVIDENCE))
+    ambiguous = ~counts & value.rlike(_AMBIGUOUS)
     before, after = (
         F.regexp_replace(F.lower(excerpt(pages, first, last)), r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+", "#")
         for first, last in (
@@ -220,16 +240,21 @@ def _in_context(pages: Column, span: Column) -> Column:
         previous, earlier = (F.try_element_at(words, F.lit(place)) for place in (-1, -2))
         following = F.regexp_substr(after, F.lit(word))
         forms = F.array(
-            F.concat(previous, F.lit(" _")),
+            F.when(~ambiguous, F.concat(previous, F.lit(" _"))),
             F.concat(earlier, F.lit(" "), previous, F.lit(" _")),
             F.concat(previous, F.lit(" _ "), following),
         )
         return F.array_compact(forms)
 
-    return F.struct(
-        start.alias("start"),
-        end.alias("end"),
-        span["kind"].alias("kind"),
-        F.xxhash64(span["value"]).alias("instance"),
-        let(F.regexp_extract_all(before, F.lit(word), 0), patterns).alias("patterns"),
-    )
+    def mention(forms: Column) -> Column:
+        # A hash skips nulls, so only an ambiguous value is a new instance in each context.
+        return F.struct(
+            start.alias("start"),
+            end.alias("end"),
+            span["kind"].alias("kind"),
+            F.xxhash64(value, F.when(ambiguous, forms)).alias("instance"),
+            counts.alias("counts"),
+            forms.alias("patterns"),
+        )
+
+    return let(let(F.regexp_extract_all(before, F.lit(word), 0), patterns), mention)

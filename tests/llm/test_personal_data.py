@@ -93,6 +93,18 @@ def test_patterns_discover_identifiers_two_steps_from_the_seeds(found):
     assert discovered == {text: re.findall(r"handle_\d+|ghost_rider", text) for text in CHAIN}
 
 
+def test_trusted_patterns_reveal_short_and_dotted_identifiers_in_any_text(documents):
+    names = ["bob42", "@jdoe", "john.doe", "j7", "_jd", "john__doe", "zoë.müller"]
+    contexts = ["Write to {} today", "Suddenly {} appeared"]
+    changed = {text.format(n): text.format("[IDENTIFIER]") for n in names for text in contexts}
+    changed["Write to 4711 today"] = "Write to [IDENTIFIER] today"
+    plain = ["Write to me today", "Write to us. Today", "It cost 4711 coins", "From 2 to 3 days"]
+    seeded = {f"Write to user{i}@example.org today": "Write to [EMAIL] today" for i in range(8)}
+    expected = changed | seeded | {text: text for text in plain}
+    redacted = personal_data.redact(documents(list(enumerate(expected))))
+    assert_rows(redacted.select("doc_id", "text"), list(enumerate(expected.values())))
+
+
 def test_one_iteration_scores_the_graph_as_worked_out_by_hand(spark):
     edges = [("p", i, i < 7) for i in range(8)] + [("q", i, i < 2) for i in (0, 1, 7, 8)]
     table = small_table(spark, edges, "pattern string, instance bigint, seed boolean")
