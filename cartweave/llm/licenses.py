@@ -2,10 +2,12 @@
 
 Texts and templates are compared as lower-case words, without punctuation or layout. Winnowing
 (Schleimer, Wilkerson and Aiken, 2003) gives both the same fingerprint wherever they share
-``GRAM + WINDOW - 1`` bytes of letters and digits.
+``GRAM + WINDOW - 1`` bytes of letters and digits. Two wordings of a short notice may share less
+than that, so the licence's name picks those candidates.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,6 +38,9 @@ _MATCHES = pa.list_(
 )
 _FILTER_SIZE = 1 << 20
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# The words by which a notice leads up to a licence's name, and those that announce its version.
+_LEAD_IN = frozenset("a an available distributed licensed of released terms the under".split())
+_VERSION = ("version", "v")
 
 
 class Alignment(NamedTuple):
@@ -50,10 +55,13 @@ class Alignment(NamedTuple):
 class TemplateIndex:
     """An inverted index from fingerprints to their places in ``(license, text)`` templates.
 
-    A match must hold ``min_coverage`` of its template's words, and at least ``min_words`` of them
-    or else all: in a one-line notice, one other word may mean another licence. An alignment may
-    stray ``band`` words from its fingerprint's diagonal. Every task gets the index, so templates
-    beyond ``MAX_TEMPLATE_BYTES`` are an error, as is one too short to have a fingerprint.
+    A match must hold ``min_coverage`` of its template's words, and at least ``min_words`` of them.
+    A template no longer than that is a notice, in which one other word may mean another licence.
+    Its name must occur unbroken: all words after a lead-in such as "licensed under the", with or
+    without "version". The other words only add to the coverage.
+
+    An alignment may stray ``band`` words from its candidate's diagonal. Every task gets the index,
+    so templates beyond ``MAX_TEMPLATE_BYTES`` are an error, as is one too short for a fingerprint.
     """
 
     def __init__(
@@ -67,15 +75,17 @@ class TemplateIndex:
         texts = pa.array([text for _, text in templates], pa.large_string())
         if texts.nbytes > MAX_TEMPLATE_BYTES:
             raise ValueError(f"the templates take more than {MAX_TEMPLATE_BYTES} bytes")
-        self.words = folded_words(texts)
+        self.words = _plain_words(texts)
         self.lengths = np.diff(self.words.bounds)
-        self.needed = np.maximum(min_coverage * self.lengths, np.minimum(self.lengths, min_words))
+        is_notice = self.lengths <= min_words
+        self.needed = np.maximum(min_coverage * self.lengths, np.where(is_notice, 1, min_words))
 
         hashes, at, template = winnow(self.words)
         counts = np.bincount(template, minlength=len(templates))
         if not counts.all():
             raise ValueError(f"template {templates[counts.argmin()]} is too short")
-        # A notice that must match in full shares all its fingerprints. Scattered edits spoil far
+        hashes, at, template = (values[~is_notice[template]] for values in (hashes, at, template))
+        # A text that must match in full shares all its fingerprints. Scattered edits spoil far
         # more fingerprints than words, so little is asked of the others.
         self.min_votes = np.where(self.needed < self.lengths, counts * min_coverage / 10, counts)
         order = np.argsort(hashes, kind="stable")
@@ -84,11 +94,16 @@ class TemplateIndex:
         self.may_occur = np.zeros(_FILTER_SIZE, bool)
         self.may_occur[hashes % _FILTER_SIZE] = True
 
+        self.notices: dict[tuple[int, ...], list[tuple[int, int]]] = {}
+        for notice in np.flatnonzero(is_notice).tolist():
+            name, offset = self._name_in(notice)
+            self.notices.setdefault(name, []).append((notice, offset))
+
     def matches(self, texts: pa.Array) -> pa.Array:
         """Each text's matches in order. Of overlapping ones, the best aligned stays."""
-        words, found = folded_words(texts), []
+        words, found = _plain_words(texts), []
         codes = np.asarray(pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1))
-        for text, template, diagonal in self._candidates(words):
+        for text, template, diagonal in chain(self._candidates(words), self._named(words, codes)):
             wanted = self.words.codes[slice(*self.words.bounds[template : template + 2])]
             band = self._band_for(template)
             at = np.arange(diagonal - band, diagonal + len(wanted) + band)
@@ -109,6 +124,27 @@ class TemplateIndex:
     def _band_for(self, template: int | np.ndarray) -> np.ndarray:
         return np.minimum(self.band, self.lengths[template] // 3)
 
+    def _name_in(self, notice: int) -> tuple[tuple[int, ...], int]:
+        """The codes of a notice's name, and how many words come before it."""
+        codes = self.words.codes[slice(*self.words.bounds[notice : notice + 2])]
+        words = self.words.vocabulary.take(codes).to_pylist()
+        places = [at for at, word in enumerate(words) if word not in _VERSION]
+        offset = next((at for at in places if words[at] not in _LEAD_IN), 0)
+        return tuple(int(codes[at]) for at in places if at >= offset), offset
+
+    def _named(self, words: Words, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, template, diagonal)`` wherever a notice's name occurs."""
+        is_version = np.asarray(pc.is_in(words.vocabulary, pa.array(_VERSION)))
+        opens = np.isin(codes, [code for name in self.notices for code in name[:1]])
+        at = np.flatnonzero(~is_version[words.codes])
+        run, bounds = words.codes[at], np.searchsorted(at, words.bounds)
+        starts, sizes = np.flatnonzero(opens[run]), sorted(set(map(len, self.notices)))
+        for start, text in zip(starts, np.searchsorted(bounds, starts, "right") - 1):
+            ahead = tuple(codes[run[start : min(start + sizes[-1], bounds[text + 1])]].tolist())
+            for name in {ahead[:size] for size in sizes}:
+                for notice, offset in self.notices.get(name, ()):
+                    yield int(text), notice, int(at[start]) - offset
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """``(text, template, diagonal)`` where enough fingerprints agree on a template's start."""
         hashes, at, text = winnow(words, self.may_occur)
@@ -147,6 +183,15 @@ def scan(docs: DataFrame, index: TemplateIndex) -> DataFrame:
     return docs.withColumn("license_matches", map_text(index.matches, from_arrow_type(_MATCHES)))
 
 
+def _plain_words(texts: pa.Array) -> Words:
+    """The lower-case words, with "licence" as "license" and a version such as "v2" as "2"."""
+    words = folded_words(texts)
+    plain = pc.replace_substring_regex(words.vocabulary, r"^v([0-9]+)$", r"\1")
+    plain = pc.replace_substring(plain, "licence", "license").dictionary_encode()
+    codes = np.asarray(plain.indices, np.int64)[words.codes]
+    return Words(plain.dictionary, codes, words.bounds, words.starts, words.ends)
+
+
 def winnow(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The hash, word and text of each gram that is the least of some window, rightmost on a tie.
 

@@ -68,6 +68,34 @@ def test_notices_that_differ_in_one_word_or_span_two_texts_do_not_match(index):
     assert matches(index, *texts) == [[], [], []]
 
 
+@pytest.mark.parametrize(
+    "text, name, coverage",
+    [
+        ("under the terms of the MIT License", "MIT", 3 / 4),
+        ("Licensed under MIT License", "MIT", 3 / 4),
+        ("ISC licence", "ISC", 2 / 4),
+        ("covered by Apache License v2.0", "Apache-2.0", 4 / 6),
+        ("see the GNU Lesser General Public License 2.1", "LGPL-2.1", 8 / 10),
+        ("shared under a CC BY-NC 4.0 licence", "CC-BY-NC-4.0", 6 / 7),
+    ],
+)
+def test_a_reworded_notice_matches_with_partial_coverage(index, text, name, coverage):
+    for found in matches(index, text, f"{prose(1, 20)} {text} {prose(2, 9)}"):
+        assert [(m["license"], m["coverage"]) for m in found] == [(name, coverage)]
+
+
+def test_a_notice_with_another_name_or_version_does_not_match(index):
+    texts = [
+        "under the MIT No Attribution License",
+        "under the GNU Library General Public License, version 2",
+        "under the Apache License, Version 1.1",
+        "licensed under CC BY-NC 2.0",
+        "made at MIT under the license of a sponsor",
+        "Some rights reserved",
+    ]
+    assert matches(index, *texts) == [[]] * len(texts)
+
+
 def test_equal_templates_tie_in_favour_of_the_first():
     twins = licenses.TemplateIndex([("first", MIT_GRANT), ("second", MIT_GRANT)])
     assert [match["license"] for match in matches(twins, MIT_GRANT)[0]] == ["first"]
