@@ -92,7 +92,8 @@ class Evaluation:
     def predictions(self) -> DataFrame:
         """Every rating of both sides, with its ``prediction`` and the held-out ``rmse``."""
         rmse = F.lit(self.rmse).cast("double").alias("rmse")
-        return self.model.score(self.ratings).select(*self.ratings.columns, "prediction", rmse)
+        scored = self.model.score(self.ratings, self.ratings.count())
+        return scored.select(*self.ratings.columns, "prediction", rmse)
 
 
 def train_and_evaluate(
@@ -100,7 +101,8 @@ def train_and_evaluate(
 ) -> Evaluation:
     """Fit and test on ratings that have a ``split``; save the model and its ``test_error``."""
     model = als.fit(in_split(ratings, TRAIN), settings).save(folder)
-    summary = error_summary(model.score(in_split(ratings, TEST)))
+    held_out = in_split(ratings, TEST)
+    summary = error_summary(model.score(held_out, held_out.count()))
     summary = summary.withColumn("dropped_rows", F.expr("rated_rows - scored_rows"))
     error = write_table(summary, folder, "test_error").first()
     logger.info(
