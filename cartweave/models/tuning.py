@@ -16,7 +16,10 @@ from cartweave.models.evaluation import error_summary
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
 from cartweave.operators.ratings import CELL
 from cartweave.sources.tables import small_table
-from cartweave.workspace import materialize
+from cartweave.workspace import materialize, releasing_shuffles
+
+# Fits that run side by side fill the cores together, so each needs few blocks.
+TRIAL_BLOCKS = 3
 
 
 class Trial(NamedTuple):
@@ -41,10 +44,10 @@ def cross_validate(
     grid = [replace(base, rank=rank, penalty=penalty) for rank in ranks for penalty in penalties]
 
     def fold_error(settings: AlsSettings, fold: int) -> Row:
-        model = als.fit(dealt.where(F.col("fold") != fold), settings)
+        model = als.fit(dealt.where(F.col("fold") != fold), settings, TRIAL_BLOCKS)
         return error_summary(model.score(dealt.where(F.col("fold") == fold))).first()
 
-    with ThreadPoolExecutor(parallel_fits) as pool:
+    with releasing_shuffles(ratings.sparkSession), ThreadPoolExecutor(parallel_fits) as pool:
 
         def submit(settings: AlsSettings, fold: int):
             in_this_job_group = inheritable_thread_target(ratings.sparkSession)(fold_error)

@@ -1,7 +1,11 @@
 """What jobs shuffle, store and hold in one task stays small as their input grows."""
 
-from cartweave.models import als
+import time
+
+from cartweave import workspace
+from cartweave.models import als, tuning
 from cartweave.models.factors import FactorModel
+from cartweave.models.settings import AlsSettings
 from tests.support import assert_rows, shuffled_columns
 
 
@@ -24,3 +28,26 @@ def test_many_pairs_are_scored_without_shuffling_their_vectors(spark, configure)
     assert_rows(scored, expected)
     with_pairs = [names for names in shuffled_columns(scored) if "rating" in names]
     assert with_pairs == [["user_id", "item_id", "rating", "_tile"]]
+
+
+def test_tuning_frees_the_vectors_of_finished_fits(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "RELEASE_SECONDS", 0.1)
+    monkeypatch.setattr(workspace, "RELEASE_SHARE", 0.3)
+    fit, of_first_fit = als.fit, set()
+
+    def cached():
+        return {info.id() for info in spark._jsc.sc().getRDDStorageInfo()}
+
+    def fit_once_freed(*arguments):
+        deadline = time.monotonic() + 90
+        while of_first_fit & cached():
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+        before, model = cached(), fit(*arguments)
+        of_first_fit.update(cached() - before)
+        return model
+
+    monkeypatch.setattr(als, "fit", fit_once_freed)
+    rows = spark.range(200).selectExpr("id % 10 user_id", "id div 10 item_id", "1D rating")
+    (trial,) = tuning.cross_validate(rows, [2], [0.1], 2, AlsSettings(iterations=1), 1)
+    assert of_first_fit and trial.rated_rows == 200
