@@ -1,9 +1,15 @@
 """What jobs shuffle, store and hold in one task stays small as their input grows."""
 
 import time
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from cartweave import workspace
+from cartweave.functions.kernels import from_matrix
 from cartweave.models import als, tuning
+from cartweave.models.candidate_block import CandidateBlock
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
 from tests.support import assert_rows, shuffled_columns
@@ -51,3 +57,26 @@ def test_tuning_frees_the_vectors_of_finished_fits(spark, monkeypatch):
     rows = spark.range(200).selectExpr("id % 10 user_id", "id div 10 item_id", "1D rating")
     (trial,) = tuning.cross_validate(rows, [2], [0.1], 2, AlsSettings(iterations=1), 1)
     assert of_first_fit and trial.rated_rows == 200
+
+
+def block_of(vectors, *sample):
+    return CandidateBlock(
+        pa.table({"candidate": range(len(vectors)), "features": from_matrix(vectors)}), *sample
+    )
+
+
+def requests_for(vectors):
+    count = len(vectors)
+    terms = {"depth": [10] * count, "floor": [-np.inf] * count, "reach": [1.0] * count}
+    return pa.table({"query": range(count), "features": from_matrix(vectors)} | terms)
+
+
+def test_equal_queries_do_not_each_list_their_tied_candidates():
+    block = block_of(np.c_[np.random.default_rng(0).normal(size=2000), np.ones(2000)])
+    asking = requests_for(np.tile([0.0, 1.0], (2000, 1)))
+    tracemalloc.start()
+    found = pa.Table.from_batches(block.search(asking))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert_rows(found, [(q, 2000 - n, 1.0, n) for q in range(2000) for n in range(1, 11)])
+    assert peak < 50 * 2**20
