@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartweave.operators import dictionary
+from cartweave.operators.joins import lookup
 from cartweave.operators.pairs import both_directions
 from cartweave.operators.sharding import sharded_by
 from cartweave.workspace import checkpoint, materialize
@@ -45,6 +46,21 @@ def neighbor_edges(pairs: DataFrame) -> DataFrame:
     return both_directions(pairs, ["low", "high"], ["node", "neighbor"])
 
 
+def flag_nodes(rows: DataFrame, chosen: DataFrame, node_count: int, name: str) -> DataFrame:
+    """Add ``name``: whether a row's dense id occurs in ``chosen``, a column of the same name.
+
+    The chosen ids travel as bits, 64 to a row, so ``rows`` stay in place on all but huge graphs.
+    """
+    (node,) = chosen.columns
+    word, bit = F.shiftright(node, 6).alias("_word"), F.expr(f"shiftleft(1L, int({node} % 64))")
+    words = chosen.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    if node_count <= 64 * MAX_BROADCAST_NODES:
+        words = F.broadcast(words)
+    is_chosen = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    joined = lookup(rows.select("*", word), words, "_word", "left")
+    return joined.select(*rows.columns, is_chosen.alias(name))
+
+
 @contextmanager
 def message_passing(edges: DataFrame, node_count: int, combine: Combine) -> Iterator[Combine]:
     """Yield a step that sends one row per ``source`` along ``edges`` and stores the outcome.

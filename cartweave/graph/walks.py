@@ -1,5 +1,6 @@
 """Where a shopper who follows links at random ends up. Links must be distinct."""
 
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -8,13 +9,22 @@ from pyspark.sql import functions as F
 
 from cartweave.functions import vectors
 from cartweave.functions.kernels import gram_matrix
-from cartweave.graph.edges import Combine, message_passing, numbered, without_self_links
+from cartweave.graph.edges import (
+    Combine,
+    flag_nodes,
+    message_passing,
+    numbered,
+    without_self_links,
+)
 from cartweave.operators.dictionary import with_key
 from cartweave.operators.joins import lookup
-from cartweave.operators.sharding import sharded_by
+from cartweave.operators.sharding import cached, grouping_tasks, sharded_by
 from cartweave.workspace import discard, materialize
 
 _STEPS_PER_CYCLE = 14
+# The most pushes that build on a cached state before it is stored, which cuts its lineage.
+_PUSHES_PER_LAYOUT = 4
+_ENTRY = ("node", "ending")
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -96,28 +106,56 @@ def walk_endings(
     A walk stops at each product with ``stop_chance``, and always at a dead end. ``score`` is at
     most ``max_error`` below the true chance and never above it. Chances are pushed backwards
     from every ending at once, and only while they are large enough to matter, which bounds the
-    work per link (Andersen et al., 2007).
+    work per link (Andersen et al., 2007). An ending with nothing left to push leaves the loop.
+    The chances of the others stay cached where they are, and only the pushed ones travel.
     """
     ids, links = numbered(without_self_links(links))
     move_chance = 1 - stop_chance
     max_pending = max_error * stop_chance / move_chance
     ends_here = F.when(F.col("is_user"), stop_chance).otherwise(1.0)
-    state = ids.select("product_id", "product_id", ends_here, ends_here)
-    state = state.toDF("node", "ending", "score", "pending")
+    state = ids.select("product_id", "product_id", F.lit(0.0), ends_here)
+    state = state.toDF("node", "ending", "settled", "pending")
+    score = F.col("settled") + F.col("pending")
+    is_likely = (F.col("node") != F.col("ending")) & (score >= min_score)
 
     # Pushing somewhat more than strictly needed spares a long tail of nearly idle iterations.
     is_pushed = F.col("pending") > max_pending / 2
-    arrived = F.col("pending") * F.col("chance")
+    after_push = {
+        "settled": F.when(is_pushed, score).otherwise(F.col("settled")),
+        "pending": F.when(is_pushed, 0).otherwise(F.col("pending")),
+    }
     steps_back = _step_chances(links, move_chance).withColumnRenamed("target", "node")
-    with sharded_by(steps_back, "node") as steps:
-        while not state.where(F.col("pending") > max_pending).isEmpty():
-            pushed = steps.join(state.where(is_pushed)).select("source", "ending", arrived, arrived)
-            kept = state.withColumn("pending", F.when(is_pushed, 0).otherwise(F.col("pending")))
-            sums = (F.sum(name).alias(name) for name in ("score", "pending"))
-            earlier = state
-            state = materialize(kept.union(pushed).groupBy("node", "ending").agg(*sums))
-            discard(earlier)
-    likely = state.where((F.col("node") != F.col("ending")) & (F.col("score") >= min_score))
+    node_count, finished = ids.count(), []
+    links_per_node = links.count() / max(node_count, 1)
+    tasks, lineage = 0, []
+    with sharded_by(steps_back, "node") as steps, ExitStack() as cache:
+        while True:
+            held, moving, unsettled = state.agg(
+                F.count("*"), F.count_if(is_pushed), F.count_if(F.col("pending") > max_pending)
+            ).first()
+            if not unsettled:
+                break
+            front = materialize(state.where(is_pushed).drop("settled"))
+            flagged = flag_nodes(state, front.select("ending"), node_count, "is_open")
+            finished.append(materialize(flagged.where(is_likely & ~F.col("is_open"))))
+            kept = flagged.where("is_open").drop("is_open").withColumns(after_push)
+            needed = grouping_tasks(links.sparkSession, held + moving * links_per_node)
+            if needed > tasks or len(lineage) > _PUSHES_PER_LAYOUT:
+                kept = materialize(kept)
+                discard(*lineage)
+                # The state gets room to grow before it has to be laid out again.
+                tasks, lineage = needed * 3 // 2, [kept]
+                kept = kept.repartition(tasks, *_ENTRY)
+            lineage.append(front)
+            pushed = steps.join(front).selectExpr("source node", "ending", "0D", "pending * chance")
+            entries = kept.union(pushed.repartition(tasks, *_ENTRY)).groupBy(*_ENTRY)
+            sums = (F.sum(name).alias(name) for name in after_push)
+            with cache.pop_all():
+                state = cache.enter_context(cached(entries.agg(*sums)))
+        finished.append(materialize(state.where(is_likely)))
+    discard(*lineage)
+    parts = (part.select(*_ENTRY, score.alias("score")) for part in finished)
+    likely = reduce(DataFrame.union, parts)
     keyed = with_key(with_key(likely, ids, "node", "asin"), ids, "ending", "rec_asin")
     return keyed.select("asin", "rec_asin", "score")
 

@@ -14,6 +14,8 @@ from cartweave.workspace import materialize
 # A task gets at least enough rows to be worth starting, and no more than it can sort in memory.
 MIN_TASK_ROWS = 20_000
 MAX_TASK_ROWS = 4_000_000
+# Rows that are mostly groups of their own take several times their size in hash tables.
+GROUPED_TASK_ROWS = 1_000_000
 # The most tasks for a stage whose tasks stream their work rather than hold it.
 MAX_TASKS = 100_000
 
@@ -24,6 +26,11 @@ def task_count(spark: SparkSession, rows: int, at_least: int = 2) -> int:
     return max(at_least, one_per_core, math.ceil(rows / MAX_TASK_ROWS))
 
 
+def grouping_tasks(spark: SparkSession, rows: float) -> int:
+    """How many tasks should aggregate ``rows`` rows into nearly as many groups."""
+    return task_count(spark, math.ceil(rows), at_least=max(2, math.ceil(rows / GROUPED_TASK_ROWS)))
+
+
 @dataclass(frozen=True)
 class ShardedTable:
     """``rows`` partitioned and sorted by ``key``, with each hot key spread over several shards.

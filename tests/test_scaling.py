@@ -8,10 +8,12 @@ import pyarrow as pa
 
 from cartweave import workspace
 from cartweave.functions.kernels import from_matrix
+from cartweave.graph import walks
 from cartweave.models import als, tuning
 from cartweave.models.candidate_block import CandidateBlock
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
+from cartweave.sources.tables import small_table
 from tests.support import assert_rows, shuffled_columns
 
 
@@ -80,3 +82,19 @@ def test_equal_queries_do_not_each_list_their_tied_candidates():
     tracemalloc.stop()
     assert_rows(found, [(q, 2000 - n, 1.0, n) for q in range(2000) for n in range(1, 11)])
     assert peak < 50 * 2**20
+
+
+def test_finished_endings_leave_the_walk(spark, monkeypatch):
+    links = [(f"from{n}", f"to{n}") for n in range(200)] + [("x", "y"), ("y", "x")]
+    stored = []
+
+    def counted(rows):
+        table = workspace.materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(walks, "materialize", counted)
+    table = small_table(spark, links, "source_asin string, target_asin string")
+    found = walks.walk_endings(table, max_error=0.1, min_score=0.5)
+    assert_rows(found, [(*link, 0.7) for link in links[:200]])
+    assert sum(stored) < 1500
