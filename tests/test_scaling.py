@@ -2,6 +2,7 @@
 
 import time
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from cartweave.models import als, tuning
 from cartweave.models.candidate_block import CandidateBlock
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
+from cartweave.operators import journeys
 from cartweave.sources.tables import small_table
 from tests.support import assert_rows, shuffled_columns
 
@@ -98,3 +100,16 @@ def test_finished_endings_leave_the_walk(spark, monkeypatch):
     found = walks.walk_endings(table, max_error=0.1, min_score=0.5)
     assert_rows(found, [(*link, 0.7) for link in links[:200]])
     assert sum(stored) < 1500
+
+
+def test_lists_are_expanded_only_for_busy_customers(spark, monkeypatch):
+    rows = [(n, "busy", "AB"[n % 2], n) for n in range(100)]
+    rows += [(100, "calm", "A", 0), (101, "calm", "B", 0), (102, "calm", "B", 5)]
+    schema = "purchase_id bigint, customer_code string, asin string, time bigint"
+    served = small_table(spark, [("A", 3, "B")], "asin string, position int, rec_asin string")
+    monkeypatch.setattr(journeys, "greatest_before", Mock(wraps=journeys.greatest_before))
+    found = journeys.conversions(small_table(spark, rows, schema), served)
+    expected = [(n, "busy", n, n - 1, 3) for n in range(1, 100, 2)]
+    assert_rows(found, [*expected, (102, "calm", 5, 100, 3)])
+    timelines = journeys.greatest_before.call_args.args[0]
+    assert_rows(timelines.select("customer_code").distinct(), [("busy",)])
