@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartweave.operators.hubs import Hubs, add_hub_paths
+from cartweave.functions.numbers import ceil_div, hash_bucket, total
+from cartweave.operators.hubs import Hubs, hub_shortlists, masks
 from cartweave.operators.joins import lookup
 from cartweave.operators.journeys import sequenced_orders
 from cartweave.operators.ordering import top_per_group
+from cartweave.operators.sharding import grouping_tasks
 from cartweave.workspace import materialize
 
 # A shortlist saves nothing on a product with fewer links than this, however many own it.
@@ -55,32 +57,57 @@ def _unowned_votes(owned: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """Exact ``(owner, target, paths)`` for every unowned target that can be in a top ``k``."""
     owned, links = owned.toDF("owner", "via"), links.toDF("via", "target")
     # Each owned product may take up one place of the shortlist.
-    counts = _votes(owned, links, depth=F.count("*") + k)
-    return counts.join(owned.toDF("owner", "target"), ["owner", "target"], "left_anti")
+    return _votes(owned, links, depth=F.count("*") + k, unowned=True)
 
 
-def _votes(owned: DataFrame, links: DataFrame, depth: Column) -> DataFrame:
+def _votes(owned: DataFrame, links: DataFrame, depth: Column, unowned: bool = False) -> DataFrame:
     """Exact ``(owner, target, paths)`` for every target that can be in an owner's top ``depth``.
 
-    ``depth`` is an aggregate over the owner's rows of ``owned``.
+    ``depth`` is an aggregate over the owner's rows of ``owned``. The paths are shuffled once, to
+    as many tasks as their number needs. Only a busy owner is split over lanes, so ranking cuts
+    most owners to their best targets where they were counted.
     """
-    hubs = _find_hubs(owned, links)
-    if not hubs:
-        return _count_paths(owned, links)
-    depths = owned.groupBy("owner").agg(depth.alias("depth"))
-    return add_hub_paths(
-        _count_paths(hubs.outside(owned), links),
-        owners=lookup(hubs.members(owned), depths, "owner"),
-        targets=hubs.members(links),
+    loads = materialize(_loads(owned, links))
+    hubs = Hubs.find(loads.where(F.col("fan_out") >= MIN_HUB_LINKS), "via")
+    sizes = F.count("*").alias("size"), depth.alias("depth")
+    owners = materialize(owned.groupBy("owner").agg(*sizes))
+    rows = _paths(owned, links, hubs, owners.select("owner", "depth"))
+    rows = rows.withColumn("is_owned", F.lit(False))
+    if unowned:
+        rows = rows.union(owned.selectExpr("owner", "via", "0", "0", "true"))
+
+    (path_count,) = hubs.outside(loads).agg(total("paths")).first()
+    owned_count, places = owners.agg(total("size"), total("depth")).first()
+    tasks = grouping_tasks(owned.sparkSession, path_count + owned_count + places)
+    lanes = ceil_div(F.col("size"), owned_count // (4 * tasks) + 1).alias("lanes")
+    busy = owners.select("owner", lanes).where("lanes > 1")
+    return (
+        rows.join(F.broadcast(busy), "owner", "left")
+        .withColumn("lane", hash_bucket(F.coalesce("lanes", F.lit(1)), "target"))
+        .repartition(tasks, "owner", "lane")
+        .groupBy("owner", "lane", "target")
+        .agg(F.expr("sum(paths) + max(hub_paths) AS paths"), F.expr("any(is_owned) AS is_owned"))
+        .where("NOT is_owned")
+        .select("owner", "target", "paths")
     )
 
 
-def _count_paths(owned: DataFrame, links: DataFrame) -> DataFrame:
-    return lookup(owned, links, "via").groupBy("owner", "target").agg(F.count("*").alias("paths"))
-
-
-def _find_hubs(owned: DataFrame, links: DataFrame) -> Hubs:
+def _paths(owned: DataFrame, links: DataFrame, hubs: Hubs, depths: DataFrame) -> DataFrame:
+    """A row ``(owner, target, paths, hub_paths)`` per path outside hubs and shortlisted pair."""
+    one_path = ("owner", "target", "1 AS paths")
+    if not hubs:
+        return lookup(owned, links, "via").selectExpr(*one_path, "0 AS hub_paths")
+    targets = hubs.members(links)
+    owner_masks, shortlisted = hub_shortlists(lookup(hubs.members(owned), depths, "owner"), targets)
+    target_masks = masks(targets, "target").toDF("target", "target_mask")
+    starts = lookup(hubs.outside(owned), owner_masks, "owner", "left")
+    ends = lookup(hubs.outside(links), target_masks, "target", "left")
+    shared = "coalesce(array_size(array_intersect(mask, target_mask)), 0) AS hub_paths"
+    outside = lookup(starts, ends, "via").selectExpr(*one_path, shared)
+    return outside.union(shortlisted.selectExpr("owner", "target", "0", "hub_paths"))
+
+
+def _loads(owned: DataFrame, links: DataFrame) -> DataFrame:
     fan_in = owned.groupBy("via").agg(F.count("*").cast("double").alias("fan_in"))
     fan_out = links.groupBy("via").agg(F.count("*").alias("fan_out"))
-    loads = fan_out.where(F.col("fan_out") >= MIN_HUB_LINKS).join(fan_in, "via")
-    return Hubs.find(loads.withColumn("paths", F.col("fan_in") * F.col("fan_out")), "via")
+    return fan_out.join(fan_in, "via").withColumn("paths", F.col("fan_in") * F.col("fan_out"))

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cartweave import workspace
 from cartweave.functions.kernels import from_matrix
@@ -14,7 +15,7 @@ from cartweave.models import als, tuning
 from cartweave.models.candidate_block import CandidateBlock
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
-from cartweave.operators import journeys
+from cartweave.operators import journeys, neighbors, sharding
 from cartweave.sources.tables import small_table
 from tests.support import assert_rows, shuffled_columns
 
@@ -113,3 +114,15 @@ def test_lists_are_expanded_only_for_busy_customers(spark, monkeypatch):
     assert_rows(found, [*expected, (102, "calm", 5, 100, 3)])
     timelines = journeys.greatest_before.call_args.args[0]
     assert_rows(timelines.select("customer_code").distinct(), [("busy",)])
+
+
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_votes_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "GROUPED_TASK_ROWS", 500)
+    owned = spark.range(2000).selectExpr("if(id < 1000, 0, id) AS owner", "id AS via")
+    links = spark.range(20_000).selectExpr("id % 2000 AS via", "-1 - id AS target")
+    sizes = rows_per_task(neighbors._unowned_votes(owned, links, 1))
+    assert sum(sizes) == 20_000 and max(sizes) < 1500
