@@ -12,7 +12,7 @@ from cartweave import workspace
 from cartweave.functions.kernels import from_matrix
 from cartweave.graph import walks
 from cartweave.models import als, tuning
-from cartweave.models.candidate_block import CandidateBlock
+from cartweave.models.candidate_block import CandidateBlock, Region
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
 from cartweave.operators import journeys, neighbors, sharding
@@ -126,3 +126,18 @@ def test_votes_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     links = spark.range(20_000).selectExpr("id % 2000 AS via", "-1 - id AS target")
     sizes = rows_per_task(neighbors._unowned_votes(owned, links, 1))
     assert sum(sizes) == 20_000 and max(sizes) < 1500
+
+
+def test_queries_along_a_narrow_axis_pass_over_most_leaves(monkeypatch):
+    rng = np.random.default_rng(0)
+    rotation = np.linalg.qr(rng.normal(size=(4, 4)))[0]
+    items = rng.normal(size=(100_000, 4)) * [1, 1, 1, 0.01] @ rotation
+    users = (rng.normal(size=(20, 4)) / 1000 + [0, 0, 0, 1]) @ rotation
+    reachable, tested = Region.reachable, []
+    monkeypatch.setattr(Region, "reachable", lambda *terms: tested.append(1) or reachable(*terms))
+    block = block_of(items, requests_for(users))
+    found = pa.Table.from_batches(block.search(requests_for(users)))
+    best = np.argsort(-users @ items.T)[:, :10]
+    expected = [(user, item, n + 1) for (user, n), item in np.ndenumerate(best)]
+    assert_rows(found.drop_columns("score"), expected)
+    assert len(tested) < len(block.leaves) / 5
