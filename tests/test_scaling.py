@@ -6,12 +6,13 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cartweave import workspace
 from cartweave.functions.kernels import from_matrix
 from cartweave.graph import walks
-from cartweave.models import als, tuning
+from cartweave.models import als, search, tuning
 from cartweave.models.candidate_block import CandidateBlock, Region
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
@@ -141,3 +142,18 @@ def test_queries_along_a_narrow_axis_pass_over_most_leaves(monkeypatch):
     expected = [(user, item, n + 1) for (user, n), item in np.ndenumerate(best)]
     assert_rows(found.drop_columns("score"), expected)
     assert len(tested) < len(block.leaves) / 5
+
+
+def test_broadcast_candidates_stay_out_of_the_task_closure(spark, monkeypatch):
+    vectors = spark.range(20_000).selectExpr("id", "array(float(id), 1F)")
+    map_in_arrow, sizes = type(vectors).mapInArrow, []
+
+    def measured(rows, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(type(vectors), "mapInArrow", measured)
+    queries = vectors.where("id < 300").toDF("query", "features")
+    found = search.top_matches(queries, vectors.toDF("candidate", "features"), 1)
+    assert_rows(found, [(n, 1, 19_999, n * 19_999 + 1.0) for n in range(300)])
+    assert max(sizes) < 100_000
