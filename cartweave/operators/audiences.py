@@ -13,6 +13,9 @@ from cartweave.workspace import materialize
 # A sketch is exact up to 2**13 customers, and off by about 1% beyond that.
 SKETCH_BITS = 13
 
+# The 64-bit words of an audience's signature.
+_WORDS = [f"word_{number}" for number in range(4)]
+
 
 def quarterly_sketches(purchases: DataFrame) -> DataFrame:
     """One theta ``sketch`` of the customers per product and UTC quarter.
@@ -69,6 +72,7 @@ def sharing_a_rare_customer(
     With each audience in order of rarest customer first, two that must share n customers share
     one before their last n - 1. So those who buy everything come last, and make no candidates.
     Equally rare customers are taken together, which spares sorting a best seller's audience.
+    Pairs whose signatures prove them too different are dropped as they are formed.
     """
     rarities = audience.groupBy("customer_code").agg(F.count("*").alias("products"))
     members = materialize(lookup(audience, rarities, "customer_code"))
@@ -83,11 +87,33 @@ def sharing_a_rare_customer(
     )
     # The smaller audience of a pair must share a greater part of itself.
     leads = F.col("remaining") >= 2 * min_jaccard / (1 + min_jaccard) * F.col("size")
-    prefixes = lookup(members, levels, ["asin", "products"]).select(
-        "customer_code", F.struct("size", "asin").alias("product"), leads.alias("leads")
-    )
-    prefixes = materialize(prefixes)
+    prefixes = lookup(members, levels, ["asin", "products"])
+    prefixes = materialize(prefixes.select("customer_code", "size", "asin", leads.alias("leads")))
     with_a_lead = prefixes.where("leads").select("customer_code").distinct()
     useful = lookup(prefixes, with_a_lead, "customer_code", "left_semi")
-    pairs = pairs_within(useful, ["customer_code"], "product").select("first.*", "second.*")
-    return pairs.toDF("smaller_size", "smaller", "larger_size", "larger")
+    signed = lookup(useful, _signatures(audience), "asin").select(
+        "customer_code", F.struct("size", "asin", *_WORDS).alias("product"), "leads"
+    )
+    pairs = pairs_within(materialize(signed), ["customer_code"], "product")
+    differing = F.expr(" + ".join(f"bit_count(first.{word} ^ second.{word})" for word in _WORDS))
+    allowed = (1 - min_jaccard) / (1 + min_jaccard) * F.expr("first.size + second.size") + 1e-6
+    return pairs.where(differing <= allowed).selectExpr(
+        "first.size AS smaller_size",
+        "first.asin AS smaller",
+        "second.size AS larger_size",
+        "second.asin AS larger",
+    )
+
+
+def _signatures(audience: DataFrame) -> DataFrame:
+    """Per product, a bit string in which each of its customers flips one bit.
+
+    Shared customers cancel out, so two signatures differ in no more bits than their audiences
+    differ in customers (Sandes, Teodoro and Melo, 2020).
+    """
+    bit = f"int(pmod(xxhash64(customer_code), {64 * len(_WORDS)})) AS bit"
+    words = (
+        F.expr(f"bit_xor(if(bit div 64 = {number}, shiftleft(1L, bit % 64), 0L)) AS {word}")
+        for number, word in enumerate(_WORDS)
+    )
+    return audience.selectExpr("asin", bit).groupBy("asin").agg(*words)

@@ -16,7 +16,7 @@ from cartweave.models import als, search, tuning
 from cartweave.models.candidate_block import CandidateBlock, Region
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
-from cartweave.operators import journeys, neighbors, sharding
+from cartweave.operators import audiences, journeys, neighbors, sharding
 from cartweave.sources.tables import small_table
 from tests.support import assert_rows, shuffled_columns
 
@@ -166,3 +166,10 @@ def test_single_precision_candidates_are_held_narrow_and_scored_wide():
     narrow, wide = block_of(items), block_of(items.astype(float))
     assert list(narrow.search(asking)) == list(wide.search(asking))
     assert len(cloudpickle.dumps(narrow)) < 1.6 * items.nbytes
+
+
+def test_one_shared_customer_seldom_makes_a_candidate(spark):
+    rows = [(f"P{a}", f"C{min(a, b)}-{max(a, b)}") for a in range(30) for b in range(30) if a != b]
+    rows += [(twin, f"D{n}") for twin in "XY" for n in range(5)]
+    audience = small_table(spark, rows, "asin string, customer_code string")
+    assert_rows(audiences.sharing_a_rare_customer(audience, 0.4, 5).distinct(), [(5, "X", 5, "Y")])
