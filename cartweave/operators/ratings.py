@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartweave.functions.numbers import DEFAULT_SEED, is_finite, seeded_uniform
+from cartweave.operators.joins import lookup
+from cartweave.operators.sharding import grouping_tasks
 
 CELL = ("user_id", "item_id")
 TRAIN = "train"
@@ -25,10 +27,10 @@ def unit_ratings(encoded_links: DataFrame) -> DataFrame:
 def from_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Rate a customer's product by their number of order lines for it, and count those orders."""
     customers = orders.where(F.isnotnull("o_custkey")).withColumnRenamed("o_orderkey", "l_orderkey")
-    # Counting within orders reuses the join's partitioning, so the lines are shuffled once.
+    # Nearly every line is a pair of its own, so both counts share tasks sized by the lines.
     return (
-        lines.where(F.isnotnull("l_partkey"))
-        .join(customers, "l_orderkey")
+        lookup(lines.where(F.isnotnull("l_partkey")), customers, "l_orderkey")
+        .repartition(grouping_tasks(lines.sparkSession, lines.count()), "o_custkey", "l_partkey")
         .groupBy("l_orderkey", "o_custkey", "l_partkey")
         .count()
         .groupBy(F.col("o_custkey").alias("user_id"), F.col("l_partkey").alias("item_id"))

@@ -16,7 +16,7 @@ from cartweave.models import als, search, tuning
 from cartweave.models.candidate_block import CandidateBlock, Region
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
-from cartweave.operators import audiences, journeys, neighbors, sharding
+from cartweave.operators import audiences, journeys, neighbors, ratings, sharding
 from cartweave.sources.tables import small_table
 from tests.support import assert_rows, shuffled_columns
 
@@ -173,3 +173,11 @@ def test_one_shared_customer_seldom_makes_a_candidate(spark):
     rows += [(twin, f"D{n}") for twin in "XY" for n in range(5)]
     audience = small_table(spark, rows, "asin string, customer_code string")
     assert_rows(audiences.sharing_a_rare_customer(audience, 0.4, 5).distinct(), [(5, "X", 5, "Y")])
+
+
+def test_order_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "GROUPED_TASK_ROWS", 500)
+    orders = spark.range(5000).selectExpr("id AS o_orderkey", "id % 3 AS o_custkey")
+    lines = spark.range(20_000).selectExpr("id % 5000 AS l_orderkey", "id AS l_partkey")
+    sizes = rows_per_task(ratings.from_orders(orders, lines))
+    assert sum(sizes) == 20_000 and max(sizes) < 750
