@@ -113,17 +113,13 @@ def walk_endings(
     move_chance = 1 - stop_chance
     max_pending = max_error * stop_chance / move_chance
     ends_here = F.when(F.col("is_user"), stop_chance).otherwise(1.0)
-    state = ids.select("product_id", "product_id", F.lit(0.0), ends_here)
-    state = state.toDF("node", "ending", "settled", "pending")
-    score = F.col("settled") + F.col("pending")
-    is_likely = (F.col("node") != F.col("ending")) & (score >= min_score)
+    state = ids.select("product_id", "product_id", ends_here, ends_here)
+    state = state.toDF("node", "ending", "score", "pending")
+    is_likely = (F.col("node") != F.col("ending")) & (F.col("score") >= min_score)
 
     # Pushing somewhat more than strictly needed spares a long tail of nearly idle iterations.
     is_pushed = F.col("pending") > max_pending / 2
-    after_push = {
-        "settled": F.when(is_pushed, score).otherwise(F.col("settled")),
-        "pending": F.when(is_pushed, 0).otherwise(F.col("pending")),
-    }
+    unpushed = F.when(is_pushed, 0).otherwise(F.col("pending"))
     steps_back = _step_chances(links, move_chance).withColumnRenamed("target", "node")
     node_count, finished = ids.count(), []
     links_per_node = links.count() / max(node_count, 1)
@@ -135,10 +131,10 @@ def walk_endings(
             ).first()
             if not unsettled:
                 break
-            front = materialize(state.where(is_pushed).drop("settled"))
+            front = materialize(state.where(is_pushed).drop("score"))
             flagged = flag_nodes(state, front.select("ending"), node_count, "is_open")
             finished.append(materialize(flagged.where(is_likely & ~F.col("is_open"))))
-            kept = flagged.where("is_open").drop("is_open").withColumns(after_push)
+            kept = flagged.where("is_open").drop("is_open").withColumn("pending", unpushed)
             needed = grouping_tasks(links.sparkSession, held + moving * links_per_node)
             if needed > tasks or len(lineage) > _PUSHES_PER_LAYOUT:
                 kept = materialize(kept)
@@ -147,14 +143,15 @@ def walk_endings(
                 tasks, lineage = needed * 3 // 2, [kept]
                 kept = kept.repartition(tasks, *_ENTRY)
             lineage.append(front)
-            pushed = steps.join(front).selectExpr("source node", "ending", "0D", "pending * chance")
-            entries = kept.union(pushed.repartition(tasks, *_ENTRY)).groupBy(*_ENTRY)
-            sums = (F.sum(name).alias(name) for name in after_push)
+            pushed = steps.join(front).selectExpr("source node", "ending", "pending * chance score")
+            pushed = pushed.repartition(tasks, *_ENTRY).withColumn("pending", F.col("score"))
+            entries = kept.union(pushed).groupBy(*_ENTRY)
+            sums = (F.sum(name).alias(name) for name in ("score", "pending"))
             with cache.pop_all():
                 state = cache.enter_context(cached(entries.agg(*sums)))
         finished.append(materialize(state.where(is_likely)))
     discard(*lineage)
-    parts = (part.select(*_ENTRY, score.alias("score")) for part in finished)
+    parts = (part.select(*_ENTRY, "score") for part in finished)
     likely = reduce(DataFrame.union, parts)
     keyed = with_key(with_key(likely, ids, "node", "asin"), ids, "ending", "rec_asin")
     return keyed.select("asin", "rec_asin", "score")
