@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartweave.operators.sharding import MAX_TASK_ROWS
 from cartweave.sources.versioned_table import Merge, VersionedTable, upsert_by
 from cartweave.workspace import materialize, scratch_scope
 
@@ -30,6 +31,9 @@ _starting = threading.Lock()
 class StreamJob(ABC):
     """A job that keeps its checkpoint and tables in ``folder``, and resumes from what is there."""
 
+    # The most input rows that one task should get from one micro-batch.
+    task_rows = MAX_TASK_ROWS
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartweave.functions.numbers import total
 from cartweave.functions.times import utc_day
+from cartweave.operators import sharding
 from cartweave.operators.baskets import PAIR, basket_lines
 from cartweave.operators.joins import lookup
 from cartweave.operators.ordering import top_per_group
@@ -85,6 +86,8 @@ class TrendingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = 10):
         super().__init__(spark, folder)
         self.days, self.k = days, k
+        # A task holds a count for each window of each of its lines.
+        self.task_rows = sharding.GROUPED_TASK_ROWS // days
         self.shelves = self._table(
             "trending",
             "window_start date, rank int, asin string, purchase_lines bigint",

@@ -24,9 +24,12 @@ def replay_rows(
 ) -> DataFrame:
     """Stream a table through ``job``, and return the job's result.
 
-    There are at least ``batches`` micro-batches, each of one file or at most ``max_bytes``.
+    There are at least ``batches`` micro-batches, each of one file or at most ``max_bytes``, and
+    enough of them to give a task about the job's ``task_rows`` or fewer.
     """
     spark, inbox, count = job.spark, f"{job.folder}/inbox", rows.count()
+    partitions = task_count(spark, count)
+    batches = max(batches, math.ceil(count / (partitions * job.task_rows)))
     writer = rows.write.option("maxRecordsPerFile", math.ceil(count / batches))
     filesystem.write_once(spark, inbox, writer.mode("overwrite").parquet)
 
@@ -34,7 +37,7 @@ def replay_rows(
     largest = stored.select(F.max("_metadata.file_size")).first()[0] or 1
     files = min(len(stored.inputFiles()) // batches, max_bytes // largest)
     reader = spark.readStream.option("maxFilesPerTrigger", max(1, files))
-    job.catch_up(reader.schema(rows.schema).parquet(inbox), task_count(spark, count))
+    job.catch_up(reader.schema(rows.schema).parquet(inbox), partitions)
     return job.result()
 
 

@@ -18,6 +18,8 @@ from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
 from cartweave.operators import audiences, journeys, neighbors, ratings, sharding
 from cartweave.sources.tables import small_table
+from cartweave.streaming.counts import TrendingJob
+from cartweave.streaming.replay import replay_rows
 from tests.support import assert_rows, shuffled_columns
 
 
@@ -144,6 +146,17 @@ def test_queries_along_a_narrow_axis_pass_over_most_leaves(monkeypatch):
     assert len(tested) < len(block.leaves) / 5
 
 
+def test_trending_batches_are_sized_by_their_window_counts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(sharding, "GROUPED_TASK_ROWS", 70)
+    lines = spark.range(0, 100, 1, 1).selectExpr(
+        "id AS purchase_id", "'A' AS asin", "timestamp_seconds(0) AS ordered_at"
+    )
+    job = TrendingJob(spark, tmp_path)
+    monkeypatch.setattr(job, "apply_batch", Mock(wraps=job.apply_batch))
+    assert_rows(replay_rows(job, lines).drop("window_start"), [(1, "A", 100)] * 7)
+    assert job.apply_batch.call_count == 5
+
+
 def test_broadcast_candidates_stay_out_of_the_task_closure(spark, monkeypatch):
     vectors = spark.range(20_000).selectExpr("id", "array(float(id), 1F)")
     map_in_arrow, sizes = type(vectors).mapInArrow, []
