@@ -55,20 +55,13 @@ def _inflow(messages: DataFrame) -> DataFrame:
 
 
 def _flow_history(pass_on: Combine, state: DataFrame) -> DataFrame:
-    """Pass the residual along the links several times, listing each node's ``flows`` in turn.
-
-    Adding a flow to the score lowers the residual by that flow less the next: its ``reliefs``.
-    """
+    """Pass the residual along the links several times, listing each node's ``flows`` in turn."""
     passes = [state.selectExpr("source", "0 AS step", "residual AS flow")]
     for _ in range(_STEPS_PER_CYCLE):
         passes.append(pass_on(passes[-1]))
     flows = [f"sum(if(step = {step}, flow, 0))" for step in range(_STEPS_PER_CYCLE + 1)]
-    reliefs = (f"{before} - {after}" for before, after in zip(flows, [*flows[1:], 0]))
     by_node = reduce(DataFrame.union, passes).groupBy("source")
-    history = by_node.agg(
-        F.expr(f"array({', '.join(flows)}) AS flows"),
-        F.expr(f"array({', '.join(reliefs)}) AS reliefs"),
-    )
+    history = by_node.agg(F.expr(f"array({', '.join(flows)}) AS flows"))
     history = materialize(history.join(state, "source"))
     discard(*passes)
     return history
@@ -83,6 +76,9 @@ def _improve_scores(history: DataFrame) -> DataFrame:
     by the damping factor with each pass. So the scores converge on every graph.
     """
     size = _STEPS_PER_CYCLE
+    # Adding a flow to the score lowers the residual by that flow less the next: its relief.
+    reliefs = ", ".join(f"flows[{step}] - flows[{step + 1}]" for step in range(size))
+    history = history.withColumn("reliefs", F.expr(f"array({reliefs}, flows[{size}])"))
     gram = gram_matrix(history, "reliefs", size + 1)
     scale = np.sqrt(np.diag(gram)[:size])
     scale[scale == 0] = 1

@@ -194,3 +194,11 @@ def test_order_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     lines = spark.range(20_000).selectExpr("id % 5000 AS l_orderkey", "id AS l_partkey")
     sizes = rows_per_task(ratings.from_orders(orders, lines))
     assert sum(sizes) == 20_000 and max(sizes) < 750
+
+
+def test_pagerank_stores_one_array_per_product(spark, monkeypatch):
+    monkeypatch.setattr(walks, "materialize", Mock(wraps=walks.materialize))
+    links = small_table(spark, [("A", "B")], "source_asin string, target_asin string")
+    assert_rows(walks.pagerank(links), [("A", 2 / 2.85), ("B", 3.7 / 2.85)])
+    (history,) = walks.materialize.call_args.args
+    assert [name for name, kind in history.dtypes if kind.startswith("array")] == ["flows"]
