@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartweave.functions import kernels
-from cartweave.functions.kernels import from_matrix, sum_runs, to_matrix, unpack_symmetric
+from cartweave.functions.kernels import Batches, from_matrix, sum_runs, to_matrix, unpack_symmetric
 from cartweave.functions.numbers import hash_bucket, seeded_uniform
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import DEFAULT_SETTINGS, AlsSettings
@@ -38,7 +38,7 @@ class RatingBlocks:
 
     key: str
     count: int
-    has_split_keys: bool
+    split_keys: list
     rows: DataFrame
     routes: DataFrame
 
@@ -55,11 +55,12 @@ def rating_blocks(ratings: DataFrame, key: str) -> Iterator[RatingBlocks]:
     )
     placed = rows.repartitionById(table.partitions, F.col("block"))
     needed = rows.select("other", F.col("block").alias("route")).distinct()
+    split_keys = [] if table.hot_keys is None else [row[key] for row in table.hot_keys.collect()]
     with (
         cached(placed.sortWithinPartitions("block", "key")) as held,
         cached(needed.repartition(table.partitions, "other")) as routes,
     ):
-        yield RatingBlocks(key, table.partitions, table.hot_keys is not None, held, routes)
+        yield RatingBlocks(key, table.partitions, split_keys, held, routes)
 
 
 def fold_in(
@@ -149,30 +150,44 @@ def solve(rated: RatingBlocks, fixed: DataFrame, settings: AlsSettings) -> DataF
 
     key = f"key {rated.rows.schema['key'].dataType.simpleString()}"
     schema = f"{key}, rating_count bigint, features array<double>"
-    is_final = not rated.has_split_keys
-    block_schema = StructType.fromDDL(schema if is_final else f"{key}, sums array<double>")
+    split_keys = rated.split_keys
+    block_schema = StructType.fromDDL(f"{schema}, sums array<double>")
     arrow_schema = to_arrow_schema(block_schema)
 
+    def settle(summed: pa.RecordBatch) -> Iterator[pa.Table]:
+        """Solve the keys that lie wholly in this block, and pass on the sums of the others."""
+        is_split = pc.is_in(summed["key"], pa.array(split_keys, summed["key"].type))
+        yield pa.table(summed.filter(is_split))
+        if len(whole := summed.filter(pc.invert(is_split))):
+            yield pa.table(solution(whole))
+
+    def merge(batches: Batches) -> Batches:
+        """Solve the split keys, whose few rows of sums lie among the solved rows."""
+        parts = []
+        for batch in batches:
+            yield batch.filter(batch["sums"].is_null()).drop_columns("sums")
+            parts.append(batch.select(["key", "sums"]).drop_null())
+        if parts := list(filter(len, parts)):
+            ordered = pa.concat_batches(parts).sort_by("key")
+            solved_schema = batch.drop_columns("sums").schema
+            yield from (solution(summed).cast(solved_schema) for summed in sum_runs([ordered]))
+
     def add_up(ratings: pa.Table, vectors: pa.Table) -> pa.Table:
         features = vectors["features"].combine_chunks()
         found = ratings.append_column("vector", pc.index_in(ratings["other"], vectors["id"]))
         batches = filter(len, found.drop_null().sort_by("key").to_batches(_RATINGS_AT_ONCE))
         joined = (part.append_column("features", features.take(part["vector"])) for part in batches)
-        sums = sum_runs(map(terms, joined))
-        results = map(solution, sums) if is_final else sums
-        return pa.Table.from_batches((batch.cast(arrow_schema) for batch in results), arrow_schema)
+        results = [part for summed in sum_runs(map(terms, joined)) for part in settle(summed)]
+        tables = [arrow_schema.empty_table(), *filter(len, results)]
+        return pa.concat_tables(tables, promote_options="default").cast(arrow_schema)
 
     sent = rated.routes.join(fixed.toDF("other", "features"), "other")
     sent = sent.withColumnRenamed("other", "id").repartitionById(rated.count, F.col("route"))
     blocks = rated.rows.groupBy("block").cogroup(sent.groupBy("route"))
     solved = blocks.applyInArrow(add_up, block_schema)
-    if not is_final:
-        solved = (
-            solved.repartition(rated.count, "key")
-            .sortWithinPartitions("key")
-            .mapInArrow(lambda batches: map(solution, sum_runs(batches)), schema)
-        )
-    return solved.withColumnRenamed("key", rated.key)
+    if split_keys:
+        solved = solved.repartition(rated.count, "key").mapInArrow(merge, schema)
+    return solved.drop("sums").withColumnRenamed("key", rated.key)
 
 
 def _step(rated: RatingBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartweave import workspace
 from cartweave.functions.kernels import from_matrix
 from cartweave.graph import walks
-from cartweave.models import als, search, tuning
+from cartweave.models import als, least_squares, search, tuning
 from cartweave.models.candidate_block import CandidateBlock, Region
 from cartweave.models.factors import FactorModel
 from cartweave.models.settings import AlsSettings
@@ -202,3 +202,19 @@ def test_pagerank_stores_one_array_per_product(spark, monkeypatch):
     assert_rows(walks.pagerank(links), [("A", 2 / 2.85), ("B", 3.7 / 2.85)])
     (history,) = walks.materialize.call_args.args
     assert [name for name, kind in history.dtypes if kind.startswith("array")] == ["flows"]
+
+
+def test_only_a_split_key_shuffles_its_normal_equations(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "MIN_TASK_ROWS", 50)
+    rows = spark.range(400).selectExpr("if(id < 200, 0, id) user_id", "id item_id", "1D rating")
+    items = spark.range(400).selectExpr("id AS item_id", "array(1D) AS features")
+    map_in_arrow, shuffled = type(rows).mapInArrow, []
+
+    def recorded(table, *arguments):
+        shuffled.extend(table.where("sums IS NOT NULL").select("key").distinct().collect())
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", recorded)
+    solved = least_squares.fold_in(rows, items, AlsSettings(rank=1))
+    assert_rows(solved, [(0, 200, [1 / 1.1]), *((n, 1, [1 / 1.1]) for n in range(200, 400))])
+    assert shuffled == [(0,)]
