@@ -6,10 +6,12 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from cartweave import workspace
+from cartweave.functions import shared_arrays
 from cartweave.functions.kernels import from_matrix
 from cartweave.graph import walks
 from cartweave.models import als, least_squares, search, tuning
@@ -172,6 +174,42 @@ def test_broadcast_candidates_stay_out_of_the_task_closure(spark, monkeypatch):
     assert max(sizes) < 100_000
 
 
+def test_a_worker_holds_no_copy_of_the_broadcast_candidates(spark, monkeypatch):
+    vectors = spark.range(100_000).selectExpr("id", "array_repeat(double(id), 20)")
+    map_in_arrow = type(vectors).mapInArrow
+
+    def traced(rows, function, schema):
+        def run(batches):
+            tracemalloc.start()
+            found = list(function(batches))
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 8 * 2**20:
+                raise MemoryError(f"a task allocated {peak} bytes")
+            return iter(found)
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(vectors), "mapInArrow", traced)
+    queries = vectors.where("id < 300").toDF("query", "features")
+    found = search.top_matches(queries, vectors.toDF("candidate", "features"), 1)
+    assert_rows(found, [(n, 1, 99_999, n * 99_999 * 20.0) for n in range(300)])
+
+
+@pytest.mark.parametrize("file", ["mapped", "laid out otherwise", "absent"])
+def test_shared_arrays_arrive_whole_with_or_without_their_file(spark, monkeypatch, file):
+    if file == "laid out otherwise":
+        monkeypatch.setattr(shared_arrays, "_LEAD_IN", b"")
+    ids, vectors = pa.array(["a", "bc", ""]), np.arange(30_000.0).reshape(3, -1)
+    shared = shared_arrays.SharedArrays(spark.sparkContext, (ids, np.empty(0), vectors))
+    if file == "absent":
+        shared._payload = Mock(spec=["value"], value=shared._payload.value)
+    held_ids, nothing, held = shared.read()
+    assert held_ids == ids and nothing.size == 0 and np.array_equal(held, vectors)
+    assert held.flags.aligned and not held.flags.writeable
+    assert isinstance(shared._payload.view.obj, bytes) == (file != "mapped")
+
+
 def test_single_precision_candidates_are_held_narrow_and_scored_wide():
     rng = np.random.default_rng(0)
     items = rng.normal(size=(20_000, 10)).astype(np.float32)
