@@ -92,6 +92,24 @@ def test_equal_queries_do_not_each_list_their_tied_candidates():
     assert peak < 50 * 2**20
 
 
+def test_nearly_parallel_items_are_ranked_without_holding_all_their_pairs():
+    rng = np.random.default_rng(0)
+    parallel = np.outer(rng.uniform(1, 5, 1500), rng.normal(size=10))
+    items = parallel.astype(np.float32).astype(float)
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    block, asking = block_of(items), requests_for(items)
+    tracemalloc.start()
+    found = pa.Table.from_batches(block.search(asking))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = []
+    for query, vector in enumerate(items):
+        best = sorted(zip(sum((items * vector).T).tolist(), range(1500)), reverse=True)[:10]
+        expected += [(query, item, score, place) for place, (score, item) in enumerate(best, 1)]
+    assert list(zip(*found.to_pydict().values())) == expected
+    assert peak < 50 * 2**20
+
+
 def test_finished_endings_leave_the_walk(spark, monkeypatch):
     links = [(f"from{n}", f"to{n}") for n in range(200)] + [("x", "y"), ("y", "x")]
     stored = []
